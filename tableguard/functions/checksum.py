@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +59,25 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when a and b hold the same multiset of rows."""
     return multiset_difference(a, b).first()["differing_rows"] == 0
+
+
+def compare_tables(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per named pair (a, b): a_rows, b_rows and differing_rows, in a single job.
+
+    ``differing_rows`` is the size of the multiset symmetric difference (all
+    columns, NULL equal to NULL).
+    """
+    parts = []
+    for name, (a, b) in pairs.items():
+        cols = a.columns
+        tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(-1).alias("_side")))
+        per_row = tagged.groupBy(*cols).agg(
+            F.sum(F.when(F.col("_side") == 1, 1).otherwise(0)).alias("_a"),
+            F.sum(F.when(F.col("_side") == -1, 1).otherwise(0)).alias("_b"),
+        )
+        parts.append(per_row.agg(
+            F.coalesce(F.sum("_a"), F.lit(0)).cast("long").alias("a_rows"),
+            F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("b_rows"),
+            F.coalesce(F.sum(F.abs(F.col("_a") - F.col("_b"))), F.lit(0)).cast("long").alias("differing_rows"),
+        ).select(F.lit(name).alias("table_name"), "a_rows", "b_rows", "differing_rows"))
+    return reduce(DataFrame.unionByName, parts)
