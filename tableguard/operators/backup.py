@@ -123,24 +123,37 @@ def verify_snapshot(spark: SparkSession, folder: str, min_tables: int = 8, min_b
     """Readable, complete and plausibly sized? One (check, status) row per check.
 
     ``rows:<table>`` passes when the stored rows are readable and their count
-    and content checksum equal the manifest.
+    and content checksum equal the manifest.  All tables are checked in one
+    job; only if that fails is each table checked alone, so one unreadable
+    table fails its own check instead of the whole report.
     """
+    entries = store.manifest_entries(spark, folder)
+
+    def measure(batch: list[dict]) -> dict[str, dict]:
+        digests = content_checksums({e["table_name"]: store.read_stored(spark, folder, e) for e in batch})
+        sizes = reduce(DataFrame.unionByName, [
+            stored_file_stats(spark, folder, e).select(F.lit(e["table_name"]).alias("table_name"), "bytes")
+            for e in batch]).collect()
+        for r in sizes:
+            digests[r["table_name"]]["bytes"] = r["bytes"]
+        return digests
+
+    try:
+        found = measure(entries)
+    except Exception:  # fall back to one table at a time to isolate unreadable ones
+        found = {}
+        for e in entries:
+            try:
+                found.update(measure([e]))
+            except Exception:  # an unreadable table is a failed check, not a crash
+                pass
     checks = []
-    readable = 0
-    total_bytes = 0
-    for e in store.manifest_entries(spark, folder):
-        ok = False
-        try:
-            stored = store.read_stored(spark, folder, e)
-            digest = content_checksum(stored).first()
-            stats = stored_file_stats(spark, folder, e).first()
-            readable += 1
-            total_bytes += stats["bytes"]
-            ok = digest["row_count"] == e["row_count"] and digest["content_checksum"] == e["content_checksum"]
-        except Exception:  # an unreadable table is a failed check, not a crash
-            ok = False
+    for e in entries:
+        m = found.get(e["table_name"])
+        ok = m is not None and m["row_count"] == e["row_count"] and m["content_checksum"] == e["content_checksum"]
         checks.append((f"rows:{e['table_name']}", "pass" if ok else "fail"))
-    checks = [("table_count", "pass" if readable >= min_tables else "fail"),
+    total_bytes = sum(m["bytes"] for m in found.values())
+    checks = [("table_count", "pass" if len(found) >= min_tables else "fail"),
               ("size", "pass" if total_bytes > min_bytes else "fail")] + checks
     return spark.createDataFrame(checks, "check string, status string")
 
@@ -279,3 +292,72 @@ def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str, schema: T.Struc
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
+
+
+def repair_column(damaged: DataFrame, snapshot: DataFrame, key: str, col: str, keep_from_snapshot,
+                  stage_path: str | None = None) -> DataFrame:
+    """Undo a bad mass update of ``col`` from a snapshot.
+
+    Snapshot rows passing ``keep_from_snapshot`` are staged (written to
+    ``stage_path`` when given) and joined back by key: matched rows take the
+    snapshot value, all others keep the damaged one.  Adds ``repaired``.
+    """
+    from tableguard.operators.mutate import update_from
+
+    extract = snapshot.filter(F.coalesce(keep_from_snapshot, F.lit(False))).select(key, col)
+    if stage_path:
+        extract = store.write_parquet(extract, stage_path)
+    return update_from(damaged, extract, key, [col]).withColumnRenamed("matched", "repaired")
+
+
+def archive_increment(spark: SparkSession, log: DataFrame, archive_path: str, key: str = "log_id") -> DataFrame:
+    """Incremental backup of a change log: append the rows not yet archived.
+
+    The archive is a Parquet folder partitioned by ``increment``.  Rows whose
+    ``key`` is already archived are skipped (de-duplication by log position,
+    not by file), so a rerun or a restart after a crash adds nothing twice:
+    the append is committed atomically as one job.  Returns one row:
+    first_log_id, last_log_id (NULL when nothing was added) and rows_added.
+    """
+    try:
+        existing = spark.read.parquet(archive_path)
+        archived = existing.select(key)
+        last = existing.agg(F.max("increment")).first()[0]
+    except Exception:  # no archive yet: the first run archives everything
+        archived = None
+        last = None
+    increment = 0 if last is None else int(last) + 1
+    new = log.dropDuplicates([key])
+    if archived is not None:
+        new = new.join(archived, key, "left_anti")
+    new.withColumn("increment", F.lit(increment)).write.mode("append").partitionBy("increment").parquet(archive_path)
+    added = spark.read.parquet(archive_path).filter(F.col("increment") == increment)
+    return added.agg(F.min(key).alias(f"first_{key}"), F.max(key).alias(f"last_{key}"),
+                     F.count(F.lit(1)).alias("rows_added"))
+
+
+def restore_dropped(spark: SparkSession, folder: str, live: dict[str, DataFrame], names: list[str], mode: str,
+                    target: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Bring back dropped tables from a committed snapshot folder.
+
+    Schemas come from the manifest; ``schema`` mode restores an empty table,
+    ``data`` appends rows into an existing table, ``both`` restores schema and
+    rows.  Returns (new database, report of table_name, restored_rows, column_count).
+    """
+    entries = {e["table_name"]: e for e in store.manifest_entries(spark, folder)}
+    missing = [n for n in names if n not in entries]
+    if missing:
+        raise KeyError(f"not in the snapshot: {missing}")
+    snap = {n: store.read_stored(spark, folder, entries[n]) for n in names}
+    new, _ = restore_tables(live, snap, names, mode)
+    written = write_many({f"{target}/{n}": new[n] for n in names})
+    new.update({n: written[f"{target}/{n}"] for n in names})
+    parts = []
+    for n in names:
+        restored = 0 if mode == "schema" else None
+        cnt = F.lit(0).cast("long") if restored == 0 else F.count(F.lit(1))
+        src = snap[n] if mode != "schema" else new[n]
+        parts.append(src.agg(cnt.alias("restored_rows")).select(
+            F.lit(n).alias("table_name"), F.col("restored_rows").cast("long"),
+            F.lit(entries[n]["column_count"]).cast("int").alias("column_count")))
+    return new, reduce(DataFrame.unionByName, parts)
