@@ -22,16 +22,19 @@ from pyspark.sql import types as T
 
 ENCRYPTED_FLAG = "tableguard.encrypted"
 KEY_COLUMN = "_column_key"
-# Fixed derivation salt: the passphrase alone determines the key, so any job
-# holding the passphrase can decrypt.
-KEY_DERIVATION_SALT = b"tableguard column key v1"
-KEY_DERIVATION_ROUNDS = 200_000
 
 
 def derive_key(passphrase: str) -> bytes:
-    """A 32-byte AES-256 key from a passphrase (PBKDF2-HMAC-SHA256)."""
-    return hashlib.pbkdf2_hmac("sha256", passphrase.encode("utf-8"), KEY_DERIVATION_SALT,
-                               KEY_DERIVATION_ROUNDS, dklen=32)
+    """The 32-byte AES-256 key of a passphrase: its SHA-256 digest.
+
+    The same derivation is available in SQL (``unhex(sha2(p, 256))``), so the
+    SQL functions ``encrypt_field`` / ``decrypt_field`` and the DataFrame
+    operators read each other's ciphertexts.  Use a high-entropy passphrase.
+    """
+    return hashlib.sha256(passphrase.encode("utf-8")).digest()
+
+
+SQL_KEY = "unhex(sha2({p}, 256))"
 
 
 def with_key(df: DataFrame, passphrase: str) -> DataFrame:
