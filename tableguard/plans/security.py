@@ -207,3 +207,38 @@ SELECT coalesce(a.day, l.day) AS day,
        coalesce(audit_deletes, 0) AS audit_deletes
 FROM a FULL OUTER JOIN l ON a.day = l.day
 """
+
+
+def shared_ip_clusters_report(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts grouped transitively by successful logins from shared addresses."""
+    from tableguard.operators.graph import shared_address_clusters
+    from tableguard.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return shared_address_clusters(_attempts(spark, root), min_size=2)
+
+
+SHARED_IP_CLUSTERS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT username, ip_address FROM login_attempts
+  WHERE success = true AND username IS NOT NULL AND ip_address IS NOT NULL
+), uu AS (
+  SELECT DISTINCT a.username AS u, b.username AS v FROM e a JOIN e b ON a.ip_address = b.ip_address
+), reach(u, v) AS (
+  SELECT u, v FROM uu
+  UNION
+  SELECT r.u, uu.v FROM reach r JOIN uu ON r.v = uu.u
+), c AS (SELECT u AS username, min(v) AS cluster FROM reach GROUP BY u),
+s AS (SELECT username, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM c)
+SELECT username, cluster, cluster_size FROM s WHERE cluster_size >= 2
+"""
+
+# History before this time trains the login profiles; later attempts are scored.
+ANOMALY_SPLIT = _dt.datetime(2026, 6, 1)
+
+
+def login_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Score June's attempts against each account's login profile learned before June."""
+    from tableguard.operators.anomaly import score_attempts
+
+    return score_attempts(_attempts(spark, root), ANOMALY_SPLIT)
