@@ -277,7 +277,7 @@ def _drill_sql() -> str:
 
     counts = "\n  UNION ALL ".join(f"SELECT 'count:{t}' AS \"check\", 'pass' AS status" for t in catalog.HOSPITAL_TABLES)
     edges = ", ".join(f"('{fk.child}', '{fk.column}')" for fk in catalog.HOSPITAL_FKS)
-    rule_tables = ", ".join(f"('{t}')" for t in catalog.hospital_rules())
+    rule_tables = ", ".join(f"('{t}')" for t in catalog.RULE_TABLES)
     return f"""
 WITH o AS ({H.ORPHAN_ROWS_SQL}),
 c AS ({H.CONSTRAINT_VIOLATIONS_SQL}),

@@ -22,7 +22,13 @@ from tableguard.sources.store import write_manifest, write_parquet
 
 AS_OF = _dt.datetime(2026, 7, 1)
 SCHEDULE_DAY = _dt.date(2026, 3, 16)
-ROOT_PATIENTS = F.col("id") % 5 == 0
+
+
+def root_patients():
+    """The patients chosen as roots of the delete drills: ids divisible by 5."""
+    return F.col("id") % 5 == 0
+
+
 PATIENT_TREE = ["patients", "appointments", "stays", "treatments", "prescriptions"]
 
 
@@ -362,7 +368,7 @@ def _patient_db(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def dependent_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Children and grandchildren of the chosen patients (ids divisible by 5)."""
-    return mutate.dependent_rows(_patient_db(spark, root), catalog.HOSPITAL_FKS, "patients", ROOT_PATIENTS)
+    return mutate.dependent_rows(_patient_db(spark, root), catalog.HOSPITAL_FKS, "patients", root_patients())
 
 
 _DEPENDENTS = """
@@ -384,7 +390,7 @@ def reachable_closure_report(spark: SparkSession, root: str) -> DataFrame:
 
     ensure_checkpoint_dir(spark)
     return mutate.reachable_closure(_patient_db(spark, root), catalog.HOSPITAL_FKS, "patients",
-                                    ROOT_PATIENTS).select("table_name", "id", F.col("depth").cast("int"))
+                                    root_patients()).select("table_name", "id", F.col("depth").cast("int"))
 
 
 FK_CLOSURE_SQL = _DEPENDENTS + """
@@ -414,7 +420,7 @@ def cascade_delete_report(spark: SparkSession, root: str) -> DataFrame:
     The five new table versions are written together under one manifest.
     """
     db = _patient_db(spark, root)
-    new, report = mutate.cascade_delete(db, catalog.HOSPITAL_FKS, "patients", ROOT_PATIENTS)
+    new, report = mutate.cascade_delete(db, catalog.HOSPITAL_FKS, "patients", root_patients())
     write_version(spark, "cascade_delete_patients", {t: new[t] for t in PATIENT_TREE})
     return report
 
@@ -422,7 +428,7 @@ def cascade_delete_report(spark: SparkSession, root: str) -> DataFrame:
 def cascade_blockers_report(spark: SparkSession, root: str) -> DataFrame:
     """Restrict mode: rows that block deleting the chosen patients."""
     db = _patient_db(spark, root)
-    return mutate.cascade_delete(db, catalog.HOSPITAL_FKS, "patients", ROOT_PATIENTS, mode="restrict")[1]
+    return mutate.cascade_delete(db, catalog.HOSPITAL_FKS, "patients", root_patients(), mode="restrict")[1]
 
 
 CASCADE_DELETE_SQL = _DEPENDENTS + """

@@ -130,6 +130,10 @@ BED_STATUSES = ["free", "occupied", "maintenance"]
 APPOINTMENT_STATUSES = ["pending", "done", "cancelled", "no_show"]
 
 
+# Hospital tables that carry value rules.
+RULE_TABLES = ["departments", "patients", "beds", "appointments", "stays", "prescriptions"]
+
+
 def hospital_rules() -> dict[str, list[Rule]]:
     """Declared value rules of the hospital tables."""
     return {
