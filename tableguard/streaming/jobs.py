@@ -62,8 +62,8 @@ def employee_changes(log: DataFrame) -> DataFrame:
     """Normalised, validated employee images from INSERT and UPDATE log rows."""
     rows = log.filter((F.col("table_name") == "employees") & F.col("operation").isin("INSERT", "UPDATE"))
     img = rows.select("log_id", "operation", F.from_json("new_data", EMPLOYEE_IMAGE).alias("r"))
-    amount = parse_decimal_text(F.col("r.salary"))
-    valid = F.coalesce(is_decimal_text(F.col("r.salary")) & (amount > 0), F.col("r.salary").isNull())
+    amount = parse_decimal_text(F.col("r.salary"), 38, 2)
+    valid = F.coalesce(is_decimal_text(F.col("r.salary"), 38, 2) & (amount > 0), F.col("r.salary").isNull())
     return img.select("log_id", "operation", F.col("r.employee_id").alias("employee_id"),
                       normalize_email(F.col("r.email")).alias("email"), valid.alias("salary_valid"))
 
