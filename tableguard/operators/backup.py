@@ -31,18 +31,21 @@ JSON_DUMP_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# CSV settings that keep NULL, empty string, quotes, commas and newlines apart:
-# every value is quoted, quotes are doubled, NULL is an unquoted empty field.
-CSV_OPTIONS = {
+# CSV settings that keep NULL, empty string, quotes, commas, blanks and
+# newlines apart.  Values are quoted when needed with quotes doubled; NULL is
+# written as an unquoted empty field and the empty string as "".  Spark's
+# reader turns a value equal to its null marker into NULL, so the reader's
+# marker is a NUL character (which text columns here never hold) and an
+# unquoted empty field maps to it, while "" stays the empty string.
+CSV_COMMON = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_WRITE = {**CSV_COMMON, "nullValue": "", "emptyValue": '""'}
+CSV_READ = {**CSV_COMMON, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def snapshot_name(prefix: str, at: _dt.datetime) -> str:
@@ -289,8 +292,8 @@ def export_inserts(df: DataFrame, table: str, key: str, path: str | None = None)
 
 def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     """Write ``df`` as CSV and load it back into a typed staging table."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_WRITE).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ).csv(path)
 
 
 
