@@ -45,7 +45,7 @@ def login_profiles(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
 def score_attempts(attempts: DataFrame, split: _dt.datetime, alpha: float = 1.0, prior_fail: float = 0.1,
                    prior_weight: float = 10.0, address_weight: float = 4.0) -> DataFrame:
     """Score every distinct attempt at or after ``split`` against profiles learned before it."""
-    rows = attempts.dropDuplicates(["attempt_id"])
+    rows = attempts.distinct()
     history = rows.filter(F.col("attempted_at") < ntz(split))
     new = rows.filter((F.col("attempted_at") >= ntz(split)) & F.col("username").isNotNull())
     hours, known, outcomes = login_profiles(history)

@@ -77,8 +77,10 @@ def summary_label() -> Column:
 
 
 def distinct_log(log: DataFrame) -> DataFrame:
-    """One row per log_id (copies are identical)."""
-    return log.dropDuplicates(["log_id"])
+    """One row per log_id: copies are identical rows, so a hash ``distinct`` collapses them."""
+    if "log_id" not in log.columns:
+        raise ValueError("log_id is needed to collapse redelivered copies")
+    return log.distinct()
 
 
 def audit_summary(log: DataFrame) -> DataFrame:

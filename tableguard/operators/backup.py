@@ -330,7 +330,7 @@ def archive_increment(spark: SparkSession, log: DataFrame, archive_path: str, ke
         archived = None
         last = None
     increment = 0 if last is None else int(last) + 1
-    new = log.dropDuplicates([key])
+    new = log.distinct()
     if archived is not None:
         new = new.join(archived, key, "left_anti")
     new.withColumn("increment", F.lit(increment)).write.mode("append").partitionBy("increment").parquet(archive_path)

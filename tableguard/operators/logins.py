@@ -6,7 +6,7 @@ attempt_id; every operator collapses them before counting.  A failure is
 ``success = false``; a NULL success is neither failure nor success.
 
 Scale notes: filters come first so Parquet pushes them down, copies are
-collapsed with one shuffle on attempt_id (uniform), and grouped counts rely on
+collapsed by one hash distinct on the row (uniform), and grouped counts rely on
 Spark's partial aggregation, so a hot user or address is pre-counted
 map-side before it is shuffled.
 """
@@ -25,8 +25,16 @@ ATTEMPT_COLUMNS = ["attempt_id", "username", "ip_address", "success", "attempted
 
 
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per attempt_id (copies are identical)."""
-    return attempts.dropDuplicates(["attempt_id"])
+    """One row per attempt_id.
+
+    Redelivered rows are identical copies, so any projection that keeps
+    attempt_id is de-duplicated by a plain ``distinct``: a hash aggregate
+    on the row, cheaper than keeping the first of each attempt_id (which
+    needs a sort-based aggregate over the text columns).
+    """
+    if "attempt_id" not in attempts.columns:
+        raise ValueError("attempt_id is needed to collapse redelivered copies")
+    return attempts.distinct()
 
 
 def is_failure() -> Column:
@@ -249,7 +257,7 @@ def daily_security_summary(attempts: DataFrame, audit_log: DataFrame) -> DataFra
     audits = (
         audit_log.filter(F.col("changed_at").isNotNull())
         .select("log_id", "operation", "changed_at")
-        .dropDuplicates(["log_id"])
+        .distinct()
         .groupBy(F.to_date("changed_at").alias("day"))
         .agg(
             F.count_if(F.col("operation") == "INSERT").alias("audit_inserts"),

@@ -491,7 +491,7 @@ def update_from_source_report(spark: SparkSession, root: str) -> DataFrame:
     appts = read_table(spark, root, "appointments")
     log = read_table(spark, root, "audit_log")
     upd = log.filter((F.col("table_name") == "appointments") & (F.col("operation") == "UPDATE"))
-    upd = upd.select("log_id", "new_data").dropDuplicates(["log_id"])
+    upd = upd.select("log_id", "new_data").distinct()
     src = (
         upd.withColumn("id", F.get_json_object("new_data", "$.id").cast("long"))
         .groupBy("id").agg(F.max_by("new_data", "log_id").alias("image"))

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tableguard.functions.checksum import compare_tables
 from tableguard.functions.ordering import consecutive_ids, running_max_before
 from tableguard.functions.text import normalize_email, parse_decimal_text, sql_literal
 from tableguard.operators import logins, mutate, reports, rules
@@ -177,7 +178,8 @@ def test_weighted_draw_is_stable_and_close_to_the_odds(spark):
     df = spark.range(0, 20000)
     odds = [("free", 0.60), ("occupied", 0.34), ("maintenance", 0.06)]
     a = reports.weighted_category(df, "id", odds, seed=11)
-    assert a.exceptAll(reports.weighted_category(df, "id", odds, seed=11)).count() == 0
+    b = reports.weighted_category(df, "id", odds, seed=11)
+    assert compare_tables({"t": (a, b)}).first()["differing_rows"] == 0
     share = {r.status: r["count"] / 20000 for r in a.groupBy("status").count().collect()}
     for label, p in odds:
         assert abs(share[label] - p) < 0.01 + 3 * (p * (1 - p) / 20000) ** 0.5
