@@ -20,14 +20,20 @@ def _bucket_count(spark: SparkSession, buckets: int | None) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def range_bucket(df: DataFrame, col: str, buckets: int | None = None) -> DataFrame:
-    """Add ``_bucket``: the quantile bucket of numeric ``col`` (monotone in ``col``)."""
+def range_bucket(df: DataFrame, col: str, buckets: int | None = None, sample: DataFrame | None = None) -> DataFrame:
+    """Add ``_bucket``: the quantile bucket of numeric ``col`` (monotone in ``col``).
+
+    Split points come from ``sample`` (any DataFrame with ``col``, such as the
+    raw input before de-duplication) when given; they only decide balance,
+    never correctness.
+    """
     n = _bucket_count(df.sparkSession, buckets)
     keyed = df.withColumn("_k", F.col(col).cast("double"))
     if n == 1:
         return keyed.withColumn("_bucket", F.lit(0.0)).drop("_k")
     probs = [i / n for i in range(1, n)]
-    splits = sorted(set(keyed.approxQuantile("_k", probs, 1.0 / (10 * n))))
+    source = (sample if sample is not None else df).select(F.col(col).cast("double").alias("_k"))
+    splits = sorted(set(source.approxQuantile("_k", probs, 1.0 / (10 * n))))
     splits = [float("-inf")] + [s for s in splits if s not in (float("-inf"), float("inf"))] + [float("inf")]
     if len(splits) < 3:
         return keyed.withColumn("_bucket", F.lit(0.0)).drop("_k")
@@ -36,13 +42,13 @@ def range_bucket(df: DataFrame, col: str, buckets: int | None = None) -> DataFra
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str,
-                       buckets: int | None = None) -> DataFrame:
+                       buckets: int | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Add ``_prev_max``: max of ``value_col`` over rows with a smaller ``order_col``.
 
     ``order_col`` must be an integral column.  NULL values are ignored, and a
     row with no earlier value gets NULL.
     """
-    b = range_bucket(df, order_col, buckets)
+    b = range_bucket(df, order_col, buckets, sample)
     per_bucket = b.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_prefix"))

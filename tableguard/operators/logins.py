@@ -205,7 +205,9 @@ def flag_late_rows(attempts: DataFrame) -> DataFrame:
     """Distinct attempts with ``is_late``: attempted_at earlier than the latest
     attempted_at of any smaller attempt_id (arrival order)."""
     rows = distinct_attempts(attempts)
-    prev = running_max_before(rows, order_col="attempt_id", value_col="attempted_at")
+    # Split points from the raw id column: one cheap column scan, no de-duplication.
+    prev = running_max_before(rows, order_col="attempt_id", value_col="attempted_at",
+                              sample=attempts.select("attempt_id"))
     return prev.select(
         *ATTEMPT_COLUMNS,
         F.coalesce(F.col("attempted_at") < F.col("_prev_max"), F.lit(False)).alias("is_late"),

@@ -19,7 +19,7 @@ from tableguard.operators.logins import latest_n
 from tableguard.session import new_run_dir, use_utc
 from tableguard.sources import catalog
 from tableguard.sources.catalog import read_table
-from tableguard.sources.store import write_manifest, write_parquet
+from tableguard.sources.store import write_parquet, write_tables
 
 AS_OF = _dt.datetime(2026, 7, 1)
 AS_OF_DATE = _dt.date(2026, 7, 1)
@@ -191,12 +191,7 @@ def append_rules_report(spark: SparkSession, root: str) -> DataFrame:
     new_version = emp.unionByName(appended.select(*emp.columns))
     trail = audit.audit_changes(appended, "employees", "employee_id", "INSERT", emp.columns, "app_service", AS_OF,
                                 old_prefix=None, new_prefix="")
-    n_emp = write_parquet(new_version, f"{out}/employees").count()
-    n_audit = write_parquet(trail, f"{out}/audit_rows").count()
-    write_manifest(spark, out, [
-        {"table_name": "employees", "row_count": n_emp, "column_count": len(emp.columns), "schema_json": emp.schema.json()},
-        {"table_name": "audit_rows", "row_count": n_audit, "column_count": 7, "schema_json": trail.schema.json()},
-    ])
+    write_tables(spark, out, {"employees": new_version, "audit_rows": trail})
     return stored.select("log_id", "employee_id", "email", "hire_date", "outcome")
 
 
@@ -409,10 +404,5 @@ def audit_trail_report(spark: SparkSession, root: str, actor: str = "app_service
     trail = trail.unionByName(audit.audit_changes(deleted, "appointments", "id", "DELETE", cols, actor, AS_OF,
                                                   new_prefix=None, exclude=exclude))
     out = new_run_dir(spark, "audit_trail_from_changes")
-    n_rows = write_parquet(remaining, f"{out}/appointments").count()
-    stored = write_parquet(trail, f"{out}/audit_rows")
-    write_manifest(spark, out, [
-        {"table_name": "appointments", "row_count": n_rows, "column_count": len(cols), "schema_json": appts.schema.json()},
-        {"table_name": "audit_rows", "row_count": stored.count(), "column_count": 7, "schema_json": trail.schema.json()},
-    ])
+    stored = write_tables(spark, out, {"appointments": remaining, "audit_rows": trail})["audit_rows"]
     return stored

@@ -18,7 +18,7 @@ from tableguard.operators import mutate, reports, rules
 from tableguard.session import new_run_dir, use_utc
 from tableguard.sources import catalog
 from tableguard.sources.catalog import read_table, read_tables
-from tableguard.sources.store import write_manifest, write_parquet
+from tableguard.sources.store import write_parquet, write_tables
 
 AS_OF = _dt.datetime(2026, 7, 1)
 SCHEDULE_DAY = _dt.date(2026, 3, 16)
@@ -307,25 +307,35 @@ FROM patients GROUP BY national_id HAVING count(*) >= 2
 def validated_load_report(spark: SparkSession, root: str) -> DataFrame:
     """Load the hospital tables, split valid from quarantined rows, and report counts.
 
-    Valid rows go to ``valid/<table>``, quarantined rows with their reasons to
-    ``quarantine/<table>``; the report is written last.  Counts are read from
-    the stored files, so the report describes what was written.
+    Each table is written once, partitioned by ``status`` (``valid`` rows and
+    ``quarantined`` rows with their reasons), all tables concurrently; the
+    report is counted from the stored files in one job and written last.
+    Rows are never dropped: valid plus quarantined equals read.
     """
     db = _db(spark, root, catalog.HOSPITAL_TABLES)
     out = new_run_dir(spark, "validated_hospital_load")
     table_rules = catalog.hospital_rules()
-    report = []
+    tagged = {}
     for t in catalog.HOSPITAL_TABLES:
-        tagged = rules.quarantine_reasons(db, t, table_rules.get(t, []), catalog.HOSPITAL_FKS)
-        tagged = tagged.withColumn("_valid", F.size("reasons") == 0)
-        stored = write_parquet(tagged, f"{out}/_tagged/{t}")
-        valid = write_parquet(stored.filter("_valid").drop("_valid", "reasons"), f"{out}/valid/{t}")
-        bad = write_parquet(stored.filter(~F.col("_valid")).drop("_valid"), f"{out}/quarantine/{t}")
-        n_valid, n_bad = valid.count(), bad.count()
-        report.append({"table_name": t, "rows_read": n_valid + n_bad, "rows_valid": n_valid,
-                       "rows_quarantined": n_bad})
-    rep = spark.createDataFrame(report, "table_name string, rows_read long, rows_valid long, rows_quarantined long")
-    return write_parquet(rep.coalesce(1), f"{out}/report")
+        rows = rules.quarantine_reasons(db, t, table_rules.get(t, []), catalog.HOSPITAL_FKS)
+        tagged[t] = rows.withColumn("status", F.when(F.size("reasons") == 0, "valid").otherwise("quarantined"))
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for f in [pool.submit(write_parquet, df, f"{out}/tables/table_name={t}", "zstd", ["status"])
+                  for t, df in tagged.items()]:
+            f.result()
+    stored = spark.read.parquet(f"{out}/tables")
+    counts = stored.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("status") == "valid").alias("rows_valid"),
+        F.count_if(F.col("status") == "quarantined").alias("rows_quarantined"),
+    )
+    names = spark.createDataFrame([(t,) for t in catalog.HOSPITAL_TABLES], "table_name string")
+    report = names.join(counts, "table_name", "left").select(
+        "table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                        for c in ("rows_read", "rows_valid", "rows_quarantined")])
+    return write_parquet(report.coalesce(1), f"{out}/report")
 
 
 VALIDATED_LOAD_SQL = """
@@ -403,14 +413,9 @@ UNION ALL SELECT 'prescriptions', id, 2 FROM prescriptions WHERE treatment_id IN
 
 
 def write_version(spark: SparkSession, job: str, tables: dict[str, DataFrame], extra: dict | None = None) -> str:
-    """Write tables side by side and commit them with one manifest."""
+    """Write tables side by side under a fresh folder and commit them with one manifest."""
     out = new_run_dir(spark, job)
-    entries = []
-    for name, df in tables.items():
-        stored = write_parquet(df, f"{out}/{name}")
-        entries.append({"table_name": name, "row_count": stored.count(), "column_count": len(df.columns),
-                        "schema_json": df.schema.json(), **(extra or {})})
-    write_manifest(spark, out, entries)
+    write_tables(spark, out, tables, extra=extra)
     return out
 
 

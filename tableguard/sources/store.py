@@ -81,3 +81,31 @@ def with_source_file(df: DataFrame) -> DataFrame:
     """Add the stored file path and size of every row (hidden file metadata)."""
     return df.select("*", F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.file_size").alias("_file_size"))
+
+
+def count_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in a single job."""
+    from functools import reduce
+
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
+    return {r["t"]: r["n"] for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
+def write_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame], codec: str = "zstd",
+                 extra: dict | None = None, workers: int = 8) -> dict[str, DataFrame]:
+    """Write several tables side by side and commit them with one manifest.
+
+    Writes run concurrently (one Spark job each), counts come from the stored
+    files in one job, and the manifest is written last.  Returns name ->
+    stored rows.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+        futures = {n: pool.submit(write_parquet, df, f"{folder}/{n}", codec) for n, df in tables.items()}
+        stored = {n: f.result() for n, f in futures.items()}
+    counts = count_rows(stored)
+    write_manifest(spark, folder, [
+        {"table_name": n, "row_count": counts[n], "column_count": len(df.columns), "schema_json": df.schema.json(),
+         **(extra or {})} for n, df in tables.items()])
+    return stored
