@@ -120,3 +120,25 @@ def equals_setting(col: str, setting: str):
 def everything(settings: dict) -> Column:
     return F.lit(True)
 
+
+
+def privilege_matrix(grants: DataFrame) -> DataFrame:
+    """Sorted, comma-separated privileges per (grantee, object)."""
+    return grants.filter("allowed").groupBy("grantee", "object").agg(
+        F.array_join(F.sort_array(F.collect_set("action")), ", ").alias("privileges"))
+
+
+def privilege_usage(requests: DataFrame, grants: DataFrame, actor: str, obj: str, action: str) -> DataFrame:
+    """Per (actor, object) seen in the requests: granted privileges and the actions used.
+
+    The grant matrix is catalog-sized (grantees x tables x actions), so it is
+    broadcast; the requests are reduced to distinct (actor, object, action)
+    before anything is joined.
+    """
+    used = requests.select(F.col(actor).alias("grantee"), F.col(obj).alias("object"), F.col(action).alias("action")) \
+        .distinct().groupBy("grantee", "object").agg(
+            F.array_join(F.sort_array(F.collect_set("action")), ", ").alias("used_actions"))
+    matrix = F.broadcast(privilege_matrix(grants))
+    out = used.join(matrix, ["grantee", "object"], "left")
+    return out.select(F.col("grantee").alias("actor"), F.col("object").alias("table_name"),
+                      F.coalesce(F.col("privileges"), F.lit("")).alias("granted_privileges"), "used_actions")

@@ -305,3 +305,37 @@ FROM (VALUES ('pass'), ('fail'), ('warn')) s(status)
 
 
 RESTORE_DRILL_SQL = _drill_sql()
+
+
+def retention_plan_report(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly full snapshots due for expiry as of the run time.
+
+    The inventory is the nightly snapshot (02:00) of every day on which the
+    change log recorded writes; snapshots more than 30 whole days old are due,
+    except the newest full snapshot, which later deltas still need.
+    """
+    use_utc(spark)
+    log = read_table(spark, root, "audit_log")
+    days = log.select(F.to_date("changed_at").alias("day")).distinct()
+    inventory = days.select(
+        F.concat(F.lit("full_"), F.date_format("day", "yyyyMMdd"), F.lit("_020000")).alias("snapshot_name"),
+        (F.col("day").cast("timestamp") + F.expr("INTERVAL 2 HOURS")).alias("created_at"))
+    newest = inventory.filter(F.col("created_at") <= F.lit(SNAPSHOT_TIME).cast("timestamp")).agg(
+        F.max("snapshot_name").alias("snapshot_name"))
+    return backup.retention_plan(inventory, SNAPSHOT_TIME, RETENTION_DAYS, pattern="^full_", needed=newest)
+
+
+RETENTION_PLAN_SQL = """
+WITH inv AS (
+  SELECT DISTINCT 'full_' || strftime(CAST(changed_at AS DATE), '%Y%m%d') || '_020000' AS snapshot_name,
+         CAST(CAST(changed_at AS DATE) AS TIMESTAMP) + INTERVAL 2 HOUR AS created_at
+  FROM audit_log
+), aged AS (
+  SELECT snapshot_name, created_at,
+         CAST(floor(date_diff('second', created_at, TIMESTAMP '2026-07-01 02:00:00') / 86400.0) AS BIGINT) AS age_days
+  FROM inv
+)
+SELECT snapshot_name, created_at::TIMESTAMPTZ AS created_at, age_days FROM aged
+WHERE age_days > 30
+  AND snapshot_name <> (SELECT max(snapshot_name) FROM inv WHERE created_at <= TIMESTAMP '2026-07-01 02:00:00')
+"""

@@ -406,3 +406,9 @@ def audit_trail_report(spark: SparkSession, root: str, actor: str = "app_service
     out = new_run_dir(spark, "audit_trail_from_changes")
     stored = write_tables(spark, out, {"appointments": remaining, "audit_rows": trail})["audit_rows"]
     return stored
+
+
+def privilege_usage_report(spark: SparkSession, root: str) -> DataFrame:
+    """For each actor and table written in the audit log: privileges granted and actions used."""
+    grants = access.expand_grants(spark, GRANTS, catalog.ALL_TABLES)
+    return access.privilege_usage(_requests(spark, root), grants, "changed_by", "table_name", "operation")

@@ -512,3 +512,12 @@ SELECT a.id, CASE WHEN src.id IS NOT NULL THEN json_extract_string(src.nd, '$.st
        src.id IS NOT NULL AS matched
 FROM appointments a LEFT JOIN src ON a.id = src.id
 """
+
+
+CASCADE_BLOCKERS_SQL = """
+WITH r AS (SELECT id FROM patients WHERE id % 5 = 0)
+SELECT 'appointments' AS table_name, 'patient_id' AS fk_column, count(*) AS blocking_rows
+FROM appointments WHERE patient_id IN (SELECT id FROM r)
+UNION ALL SELECT 'stays', 'patient_id', count(*) FROM stays WHERE patient_id IN (SELECT id FROM r)
+UNION ALL SELECT 'treatments', 'patient_id', count(*) FROM treatments WHERE patient_id IN (SELECT id FROM r)
+"""

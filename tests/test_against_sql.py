@@ -71,6 +71,8 @@ CASES = [
     ("backup", "csv_roundtrip_report", "CSV_ROUNDTRIP_SQL"),
     ("backup", "encrypted_snapshot_report", "ENCRYPTED_SNAPSHOT_SQL"),
     ("backup", "restore_drill_report", "RESTORE_DRILL_SQL"),
+    ("backup", "retention_plan_report", "RETENTION_PLAN_SQL"),
+    ("hospital", "cascade_blockers_report", "CASCADE_BLOCKERS_SQL"),
     ("streams", "continuous_archive_report", "CONTINUOUS_ARCHIVE_SQL"),
     ("streams", "streaming_audit_report", "STREAMING_AUDIT_SQL"),
     ("streams", "suspicious_stream_report", "SUSPICIOUS_STREAM_SQL"),

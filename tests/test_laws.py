@@ -243,3 +243,15 @@ def test_archive_increment_rerun_adds_nothing(spark):
     second = backup.archive_increment(spark, log, path).first()
     assert second.rows_added == 0 and second.first_log_id is None
     assert spark.read.parquet(path).groupBy("log_id").count().filter("count > 1").count() == 0
+
+
+def test_privilege_matrix_and_usage(spark):
+    grants = access.expand_grants(spark, [access.Grant("hr", ("employees",), ("UPDATE", "INSERT")),
+                                          access.Grant("hr", ("employees",), ("INSERT",), revoke=True)], ["employees"])
+    m = {(r.grantee, r.object): r.privileges for r in access.privilege_matrix(grants).collect()}
+    assert m == {("hr", "employees"): "UPDATE"}
+    req = spark.createDataFrame([("hr", "employees", "INSERT"), ("hr", "employees", "UPDATE"), ("x", "t", "DELETE")],
+                                "a string, o string, op string")
+    out = {(r.actor, r.table_name): (r.granted_privileges, r.used_actions)
+           for r in access.privilege_usage(req, grants, "a", "o", "op").collect()}
+    assert out == {("hr", "employees"): ("UPDATE", "INSERT, UPDATE"), ("x", "t"): ("", "DELETE")}
