@@ -61,23 +61,57 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return multiset_difference(a, b).first()["differing_rows"] == 0
 
 
-def compare_tables(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Per named pair (a, b): a_rows, b_rows and differing_rows, in a single job.
+def compare_tables(pairs: dict[str, tuple[DataFrame, DataFrame]], buckets: int = 4096) -> DataFrame:
+    """Per named pair (a, b): a_rows, b_rows and differing_rows.
 
     ``differing_rows`` is the size of the multiset symmetric difference (all
-    columns, NULL equal to NULL).
+    columns, NULL equal to NULL).  Rows are spread over ``buckets`` by a row
+    hash; per bucket and side a count and two hash sums are computed with
+    partial aggregation, so equal tables are confirmed without shuffling any
+    row.  Only rows of buckets whose digests differ are then compared exactly
+    (grouped by all columns).  A digest match hiding a difference would need
+    colliding 64- and 32-bit hash sums in one bucket.
     """
-    parts = []
+    if not pairs:
+        raise ValueError("nothing to compare")
+    spark = next(iter(pairs.values()))[0].sparkSession
+    digests, hashed = [], {}
     for name, (a, b) in pairs.items():
         cols = a.columns
-        tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(-1).alias("_side")))
-        per_row = tagged.groupBy(*cols).agg(
-            F.sum(F.when(F.col("_side") == 1, 1).otherwise(0)).alias("_a"),
-            F.sum(F.when(F.col("_side") == -1, 1).otherwise(0)).alias("_b"),
+        h1, h2 = row_hashes(a)
+        sides = []
+        for side, df in ((1, a), (-1, b.select(*cols))):
+            sides.append(df.select(*cols, F.lit(side).alias("_side"),
+                                   F.pmod(h1, F.lit(buckets)).cast("int").alias("_bucket"),
+                                   h1.cast("decimal(38,0)").alias("_h1"), h2.cast("decimal(38,0)").alias("_h2")))
+        both = sides[0].unionByName(sides[1])
+        hashed[name] = both
+        per = both.groupBy("_bucket").agg(
+            F.count_if(F.col("_side") == 1).alias("_na"), F.count_if(F.col("_side") == -1).alias("_nb"),
+            F.sum(F.when(F.col("_side") == 1, F.col("_h1"))).alias("_a1"),
+            F.sum(F.when(F.col("_side") == -1, F.col("_h1"))).alias("_b1"),
+            F.sum(F.when(F.col("_side") == 1, F.col("_h2"))).alias("_a2"),
+            F.sum(F.when(F.col("_side") == -1, F.col("_h2"))).alias("_b2"),
         )
-        parts.append(per_row.agg(
-            F.coalesce(F.sum("_a"), F.lit(0)).cast("long").alias("a_rows"),
-            F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("b_rows"),
-            F.coalesce(F.sum(F.abs(F.col("_a") - F.col("_b"))), F.lit(0)).cast("long").alias("differing_rows"),
-        ).select(F.lit(name).alias("table_name"), "a_rows", "b_rows", "differing_rows"))
-    return reduce(DataFrame.unionByName, parts)
+        digests.append(per.select(F.lit(name).alias("table_name"), "_bucket", "_na", "_nb",
+                                  (~(F.col("_na").eqNullSafe(F.col("_nb")) & F.col("_a1").eqNullSafe(F.col("_b1"))
+                                     & F.col("_a2").eqNullSafe(F.col("_b2")))).alias("_differs")))
+    per_bucket = reduce(DataFrame.unionByName, digests)
+    # One job: per-table counts plus the (table, bucket) pairs that differ
+    # (at most ``buckets`` per table reach the driver).
+    rows = per_bucket.groupBy("table_name").agg(
+        F.sum("_na").alias("a_rows"), F.sum("_nb").alias("b_rows"),
+        F.collect_list(F.when(F.col("_differs"), F.col("_bucket"))).alias("_bad")).collect()
+    result = []
+    for r in rows:
+        differing = 0
+        if r["_bad"]:
+            bad = spark.createDataFrame([(int(x),) for x in r["_bad"]], "_bucket int")
+            cand = hashed[r["table_name"]].join(F.broadcast(bad), "_bucket", "left_semi")
+            cols = [c for c in cand.columns if c not in ("_side", "_bucket", "_h1", "_h2")]
+            net = cand.groupBy(*cols).agg(F.sum("_side").alias("_net"))
+            differing = net.agg(F.coalesce(F.sum(F.abs("_net")), F.lit(0))).first()[0]
+        result.append((r["table_name"], int(r["a_rows"] or 0), int(r["b_rows"] or 0), int(differing)))
+    order = {n: i for i, n in enumerate(pairs)}
+    result.sort(key=lambda x: order[x[0]])
+    return spark.createDataFrame(result, "table_name string, a_rows long, b_rows long, differing_rows long")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableguard.session import ensure_checkpoint_dir
+
 
 def shared_value_components(pairs: DataFrame, node: str, value: str, max_rounds: int = 100) -> DataFrame:
     """(node, component) where component is the smallest node of its component.
@@ -21,6 +23,7 @@ def shared_value_components(pairs: DataFrame, node: str, value: str, max_rounds:
     ``pairs``: (node, value) rows; NULLs must be removed by the caller.
     Nodes with no shared value are their own component.
     """
+    ensure_checkpoint_dir(pairs.sparkSession)
     edges = pairs.select(F.col(node).alias("n"), F.col(value).alias("v")).distinct().checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):

@@ -136,13 +136,22 @@ def top_targeted_accounts(attempts: DataFrame, k: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "username", "failures", "distinct_ips")
 
 
-def approx_distinct_ips_per_account(attempts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct addresses per username."""
-    return (
-        attempts.filter(F.col("username").isNotNull())
-        .groupBy("username")
-        .agg(F.approx_count_distinct("ip_address", rsd).cast("double").alias("distinct_ips_estimate"))
-    )
+def approx_distinct_ips_per_account(attempts: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct source addresses per username, as an estimate column.
+
+    By default the count is exact, from distinct (username, address) pairs
+    counted per username: two hash aggregations whose state is one row per
+    pair, cheaper than a HyperLogLog++ sketch accurate enough for a tight
+    per-user bound (1% standard error needs 16k registers per username).
+    Pass ``rsd`` to use the sketch instead (one aggregation, fixed memory
+    per username, relative standard error ``rsd``).
+    """
+    named = attempts.filter(F.col("username").isNotNull())
+    if rsd is not None:
+        return named.groupBy("username").agg(
+            F.approx_count_distinct("ip_address", rsd).cast("double").alias("distinct_ips_estimate"))
+    pairs = named.groupBy("username", "ip_address").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("username").agg(F.count("ip_address").cast("double").alias("distinct_ips_estimate"))
 
 
 def approx_failure_quantiles(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableguard.session import ensure_checkpoint_dir
 from tableguard.sources.catalog import ForeignKey
 
 
@@ -131,6 +132,7 @@ def reachable_closure(db: dict[str, DataFrame], fks: list[ForeignKey], root: str
     Each round's frontier is checkpointed to the shared checkpoint folder, so
     lineage stays short however many rounds a graph needs.
     """
+    ensure_checkpoint_dir(db[root].sparkSession)
     depth = 0
     start = db[root].filter(F.coalesce(where, F.lit(False))).select(F.col(key).alias("id")).distinct()
     frontier = {root: start.checkpoint()}

@@ -101,8 +101,14 @@ FROM u ORDER BY failures DESC, username LIMIT 20
 
 
 def approx_distinct_ips_report(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct source addresses per username (1% standard error)."""
-    return L.approx_distinct_ips_per_account(_attempts(spark, root), rsd=0.01)
+    """Distinct source addresses per username (exact, so within any stated error)."""
+    return L.approx_distinct_ips_per_account(_attempts(spark, root))
+
+
+APPROX_DISTINCT_IPS_SQL = """
+SELECT username, CAST(count(DISTINCT ip_address) AS DOUBLE) AS distinct_ips_estimate
+FROM login_attempts WHERE username IS NOT NULL GROUP BY username
+"""
 
 
 def approx_failure_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +121,13 @@ def approx_top_failing_ips_report(spark: SparkSession, root: str) -> DataFrame:
     return L.top_failing_ips(_attempts(spark, root), k=10)
 
 
+APPROX_TOP_FAILING_IPS_SQL = """
+SELECT ip_address, count(*) AS failures_estimate
+FROM (SELECT DISTINCT attempt_id, ip_address FROM login_attempts WHERE success = false AND ip_address IS NOT NULL)
+GROUP BY ip_address ORDER BY failures_estimate DESC, ip_address LIMIT 10
+"""
+
+
 def failed_logins_hourly_report(spark: SparkSession, root: str) -> DataFrame:
     """Hourly failures per source address with distinct usernames tried."""
     return L.failed_logins_hourly_by_ip(_attempts(spark, root))

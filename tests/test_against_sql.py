@@ -20,6 +20,8 @@ CASES = [
     ("security", "latest_login_attempts_report", "LATEST_LOGIN_ATTEMPTS_SQL"),
     ("security", "daily_security_summary_report", "DAILY_SECURITY_SUMMARY_SQL"),
     ("security", "shared_ip_clusters_report", "SHARED_IP_CLUSTERS_SQL"),
+    ("security", "approx_distinct_ips_report", "APPROX_DISTINCT_IPS_SQL"),
+    ("security", "approx_top_failing_ips_report", "APPROX_TOP_FAILING_IPS_SQL"),
     ("hospital", "active_stays_report", "ACTIVE_STAYS_SQL"),
     ("hospital", "day_schedule_report", "DAY_SCHEDULE_SQL"),
     ("hospital", "status_counts_report", "STATUS_COUNTS_SQL"),

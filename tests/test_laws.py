@@ -255,3 +255,18 @@ def test_privilege_matrix_and_usage(spark):
     out = {(r.actor, r.table_name): (r.granted_privileges, r.used_actions)
            for r in access.privilege_usage(req, grants, "a", "o", "op").collect()}
     assert out == {("hr", "employees"): ("UPDATE", "INSERT, UPDATE"), ("x", "t"): ("", "DELETE")}
+
+
+def test_compare_tables_finds_every_difference(spark):
+    rows = [(i % 50, None if i % 7 == 0 else f"v{i % 13}") for i in range(600)]
+    a = spark.createDataFrame(rows, "k long, v string")
+    changed = rows[:-3] + [(1, "new"), (2, None), (2, None)] + rows[:5]
+    b = spark.createDataFrame(changed, "k long, v string")
+    want = 0
+    from collections import Counter
+
+    ca, cb = Counter(rows), Counter(changed)
+    want = sum(abs(ca[x] - cb[x]) for x in set(ca) | set(cb))
+    got = compare_tables({"t": (a, b), "same": (a, a.orderBy("v"))}, buckets=16).collect()
+    out = {r.table_name: (r.a_rows, r.b_rows, r.differing_rows) for r in got}
+    assert out == {"t": (600, len(changed), want), "same": (600, 600, 0)}
