@@ -76,26 +76,31 @@ def compare_tables(pairs: dict[str, tuple[DataFrame, DataFrame]], buckets: int =
         raise ValueError("nothing to compare")
     spark = next(iter(pairs.values()))[0].sparkSession
     digests, hashed = [], {}
+    mask = F.lit(0xFFFFFFFF)
     for name, (a, b) in pairs.items():
         cols = a.columns
         h1, h2 = row_hashes(a)
         sides = []
         for side, df in ((1, a), (-1, b.select(*cols))):
-            sides.append(df.select(*cols, F.lit(side).alias("_side"),
-                                   F.pmod(h1, F.lit(buckets)).cast("int").alias("_bucket"),
-                                   h1.cast("decimal(38,0)").alias("_h1"), h2.cast("decimal(38,0)").alias("_h2")))
-        both = sides[0].unionByName(sides[1])
+            sides.append(df.select(*cols, F.lit(side).alias("_side"), h1.alias("_h1"), h2.alias("_h2")))
+        both = sides[0].unionByName(sides[1]).withColumn("_bucket", F.pmod(F.col("_h1"), F.lit(buckets)).cast("int"))
         hashed[name] = both
-        per = both.groupBy("_bucket").agg(
-            F.count_if(F.col("_side") == 1).alias("_na"), F.count_if(F.col("_side") == -1).alias("_nb"),
-            F.sum(F.when(F.col("_side") == 1, F.col("_h1"))).alias("_a1"),
-            F.sum(F.when(F.col("_side") == -1, F.col("_h1"))).alias("_b1"),
-            F.sum(F.when(F.col("_side") == 1, F.col("_h2"))).alias("_a2"),
-            F.sum(F.when(F.col("_side") == -1, F.col("_h2"))).alias("_b2"),
-        )
-        digests.append(per.select(F.lit(name).alias("table_name"), "_bucket", "_na", "_nb",
-                                  (~(F.col("_na").eqNullSafe(F.col("_nb")) & F.col("_a1").eqNullSafe(F.col("_b1"))
-                                     & F.col("_a2").eqNullSafe(F.col("_b2")))).alias("_differs")))
+        # 32-bit pieces summed as longs: exact unless a bucket holds billions
+        # of rows, in which case try_sum gives NULL and the bucket is compared
+        # row by row below.
+        hi = F.shiftrightunsigned(F.col("_h1"), 32)
+        lo = F.col("_h1").bitwiseAND(mask)
+        m32 = F.col("_h2").cast("long").bitwiseAND(mask)
+        aggs = [F.count_if(F.col("_side") == 1).alias("_na"), F.count_if(F.col("_side") == -1).alias("_nb")]
+        for tag, piece in (("hi", hi), ("lo", lo), ("m", m32)):
+            aggs.append(F.try_sum(F.when(F.col("_side") == 1, piece)).alias(f"_a_{tag}"))
+            aggs.append(F.try_sum(F.when(F.col("_side") == -1, piece)).alias(f"_b_{tag}"))
+        per = both.groupBy("_bucket").agg(*aggs)
+        same = F.col("_na") == F.col("_nb")
+        for tag in ("hi", "lo", "m"):
+            same = same & F.coalesce(F.col(f"_a_{tag}") == F.col(f"_b_{tag}"),
+                                     F.col(f"_a_{tag}").isNull() & F.col(f"_b_{tag}").isNull() & (F.col("_na") == 0))
+        digests.append(per.select(F.lit(name).alias("table_name"), "_bucket", "_na", "_nb", (~same).alias("_differs")))
     per_bucket = reduce(DataFrame.unionByName, digests)
     # One job: per-table counts plus the (table, bucket) pairs that differ
     # (at most ``buckets`` per table reach the driver).

@@ -28,9 +28,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", work)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(f"{work}/lineage")
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(work)
     yield session
     session.stop()

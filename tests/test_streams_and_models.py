@@ -167,3 +167,21 @@ def test_no_test_data_path_in_library():
         for f in files:
             if f.endswith(".py"):
                 assert "/root/testdata" not in open(os.path.join(folder, f)).read(), f
+
+
+def test_failure_quantiles_within_rank_error(spark):
+    from tableguard.plans import security
+
+    root = data_dir("sf0.01")
+    got = security.approx_failure_quantiles_report(spark, root).first()
+    import duckdb
+
+    values = sorted(r[0] for r in duckdb.sql(
+        f"SELECT count(*) FROM (SELECT DISTINCT attempt_id, username, attempted_at FROM '{root}/login_attempts.parquet' "
+        "WHERE success = false AND username IS NOT NULL AND attempted_at IS NOT NULL) "
+        "GROUP BY username, CAST(attempted_at AS DATE)").fetchall())
+    n = len(values)
+    assert got.pairs == n
+    for q, v in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
+        ranks = [i + 1 for i, x in enumerate(values) if x == v]
+        assert ranks and any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (q, v)
