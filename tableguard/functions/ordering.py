@@ -20,36 +20,50 @@ def _bucket_count(spark: SparkSession, buckets: int | None) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def range_bucket(df: DataFrame, col: str, buckets: int | None = None, sample: DataFrame | None = None) -> DataFrame:
-    """Add ``_bucket``: the quantile bucket of numeric ``col`` (monotone in ``col``).
-
-    Split points come from ``sample`` (any DataFrame with ``col``, such as the
-    raw input before de-duplication) when given; they only decide balance,
-    never correctness.
-    """
+def bucket_splits(df: DataFrame, col: str, buckets: int | None = None) -> list[float] | None:
+    """Quantile split points of numeric ``col`` (None when one bucket suffices)."""
     n = _bucket_count(df.sparkSession, buckets)
-    keyed = df.withColumn("_k", F.col(col).cast("double"))
     if n == 1:
-        return keyed.withColumn("_bucket", F.lit(0.0)).drop("_k")
+        return None
     probs = [i / n for i in range(1, n)]
-    source = (sample if sample is not None else df).select(F.col(col).cast("double").alias("_k"))
+    source = df.select(F.col(col).cast("double").alias("_k"))
     splits = sorted(set(source.approxQuantile("_k", probs, 1.0 / (10 * n))))
     splits = [float("-inf")] + [s for s in splits if s not in (float("-inf"), float("inf"))] + [float("inf")]
-    if len(splits) < 3:
+    return splits if len(splits) >= 3 else None
+
+
+def with_bucket(df: DataFrame, col: str, splits: list[float] | None) -> DataFrame:
+    """Add ``_bucket`` for ``col`` given split points (monotone in ``col``)."""
+    keyed = df.withColumn("_k", F.col(col).cast("double"))
+    if splits is None:
         return keyed.withColumn("_bucket", F.lit(0.0)).drop("_k")
     bucketizer = Bucketizer(splits=splits, inputCol="_k", outputCol="_bucket", handleInvalid="keep")
     return bucketizer.transform(keyed).drop("_k")
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str,
-                       buckets: int | None = None, sample: DataFrame | None = None) -> DataFrame:
+def range_bucket(df: DataFrame, col: str, buckets: int | None = None, sample: DataFrame | None = None) -> DataFrame:
+    """Add ``_bucket``: the quantile bucket of numeric ``col`` (monotone in ``col``).
+
+    Split points come from ``sample`` (any DataFrame with ``col``, such as the
+    raw input before de-duplication) when given; they only decide balance,
+    never correctness.
+    """
+    return with_bucket(df, col, bucket_splits(sample if sample is not None else df, col, buckets))
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, buckets: int | None = None,
+                       sample: DataFrame | None = None, summary: DataFrame | None = None) -> DataFrame:
     """Add ``_prev_max``: max of ``value_col`` over rows with a smaller ``order_col``.
 
     ``order_col`` must be an integral column.  NULL values are ignored, and a
-    row with no earlier value gets NULL.
+    row with no earlier value gets NULL.  ``summary`` may supply the per-bucket
+    maxima from other rows holding the same (order, value) pairs, such as the
+    input before its copies were collapsed, so ``df`` itself is computed once.
     """
-    b = range_bucket(df, order_col, buckets, sample)
-    per_bucket = b.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
+    splits = bucket_splits(sample if sample is not None else df, order_col, buckets)
+    b = with_bucket(df, order_col, splits)
+    summary_rows = with_bucket(summary, order_col, splits) if summary is not None else b
+    per_bucket = summary_rows.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_prefix"))
     inside = (

@@ -105,11 +105,10 @@ def success_after_failures(attempts: DataFrame, minutes: int = 30,
             & F.col("ip_address").isNotNull() & F.col("attempted_at").isNotNull()
         )
     ).withColumn("t_us", F.unix_micros(F.col("attempted_at").cast("timestamp")))
-    base = base.withColumn("bucket", F.floor(F.col("t_us") / F.lit(width_us)))
-    fails = base.filter(~F.col("success"))
-    fails = fails.withColumn("bucket", F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)))
-    succ = base.filter(F.col("success"))
-    both = succ.withColumn("f", F.lit(0)).unionByName(fails.withColumn("f", F.lit(1)))
+    b = F.floor(F.col("t_us") / F.lit(width_us))
+    # One pass: a failure lands in its own bucket and the next, a success in its own.
+    both = base.withColumn("f", F.when(F.col("success"), F.lit(0)).otherwise(F.lit(1))).withColumn(
+        "bucket", F.explode(F.when(F.col("success"), F.array(b)).otherwise(F.array(b, b + 1))))
     w = (
         Window.partitionBy("username", "ip_address", "bucket")
         .orderBy("t_us")
@@ -214,9 +213,11 @@ def flag_late_rows(attempts: DataFrame) -> DataFrame:
     """Distinct attempts with ``is_late``: attempted_at earlier than the latest
     attempted_at of any smaller attempt_id (arrival order)."""
     rows = distinct_attempts(attempts)
-    # Split points from the raw id column: one cheap column scan, no de-duplication.
+    # Split points and per-bucket maxima come from the raw rows: copies share
+    # their values, so neither needs the de-duplicated table.
     prev = running_max_before(rows, order_col="attempt_id", value_col="attempted_at",
-                              sample=attempts.select("attempt_id"))
+                              sample=attempts.select("attempt_id"),
+                              summary=attempts.select("attempt_id", "attempted_at"))
     return prev.select(
         *ATTEMPT_COLUMNS,
         F.coalesce(F.col("attempted_at") < F.col("_prev_max"), F.lit(False)).alias("is_late"),
