@@ -143,7 +143,9 @@ def _sql_value(name: str, dtype) -> str:
         v = f"CASE WHEN {name} THEN 'true' ELSE 'false' END"
     elif isinstance(dtype, T.DateType):
         v = f"'''' || strftime({name}, '%Y-%m-%d') || ''''"
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    elif isinstance(dtype, T.TimestampType):
+        v = f"'''' || strftime({name} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') || ''''"
+    elif isinstance(dtype, T.TimestampNTZType):
         v = f"'''' || strftime({name}, '%Y-%m-%d %H:%M:%S.%f') || ''''"
     else:
         v = f"'''' || replace({name}, '''', '''''') || ''''"
@@ -335,7 +337,7 @@ WITH inv AS (
          CAST(floor(date_diff('second', created_at, TIMESTAMP '2026-07-01 02:00:00') / 86400.0) AS BIGINT) AS age_days
   FROM inv
 )
-SELECT snapshot_name, created_at::TIMESTAMPTZ AS created_at, age_days FROM aged
+SELECT snapshot_name, timezone('UTC', created_at) AS created_at, age_days FROM aged
 WHERE age_days > 30
   AND snapshot_name <> (SELECT max(snapshot_name) FROM inv WHERE created_at <= TIMESTAMP '2026-07-01 02:00:00')
 """

@@ -109,8 +109,8 @@ WITH p AS (SELECT id, row_number() OVER (ORDER BY id) AS k FROM patients),
      d AS (SELECT id, row_number() OVER (ORDER BY id) AS k FROM doctors),
      n AS (SELECT count(*) AS np FROM patients), m AS (SELECT count(*) AS nd FROM doctors)
 SELECT CAST(s.k AS BIGINT) AS s, pp.id AS patient_id, dd.id AS doctor_id,
-       TIMESTAMPTZ '2026-07-01 12:00:00+00' - to_days(CAST(s.k % 90 AS INTEGER))
-         + to_hours(CAST(s.k % 8 AS INTEGER)) AS scheduled_at,
+       to_timestamp(epoch(TIMESTAMPTZ '2026-07-01 12:00:00+00') - (s.k % 90) * 86400 + (s.k % 8) * 3600)
+         AS scheduled_at,
        CASE s.k % 6 WHEN 0 THEN 'pending' WHEN 4 THEN 'cancelled' WHEN 5 THEN 'no_show' ELSE 'done' END AS status
 FROM p s, n, m
 JOIN p pp ON pp.k = 1 + s.k % n.np

@@ -12,9 +12,9 @@ import pandas as pd
 from tableguard.sources.catalog import ALL_TABLES
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(root: str, sql: str, zone: str = "UTC") -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{zone}'")
     for t in ALL_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
@@ -53,9 +53,9 @@ def normalized(rows) -> list[tuple]:
     return sorted(out, key=_key)
 
 
-def assert_same_rows(df, root: str, sql: str) -> None:
+def assert_same_rows(df, root: str, sql: str, zone: str = "UTC") -> None:
     """The Spark DataFrame and the SQL give the same multiset of rows and columns."""
-    cols, expected = duckdb_rows(root, sql)
+    cols, expected = duckdb_rows(root, sql, zone)
     assert list(df.columns) == cols, (list(df.columns), cols)
     got = normalized([tuple(r) for r in df.collect()])
     exp = normalized(expected)

@@ -96,3 +96,17 @@ def test_sql_detector_matches_batch_detector(spark):
 
     root = data_dir("sf0.001")
     assert_same_rows(streams.sql_detector_report(spark, root), root, security.SUSPICIOUS_LOGINS_SQL)
+
+
+# Timestamp-bearing statements give the same rows whatever DuckDB's session zone.
+ZONED = ["seed_series_report", "insert_export_report", "recent_export_report", "current_state_report",
+         "point_in_time_report", "retention_plan_report", "active_stays_report", "day_schedule_report",
+         "double_booked_beds_report", "differential_report"]
+
+
+@pytest.mark.parametrize("module,job,sql", [c for c in CASES if c[1] in ZONED],
+                         ids=[c[1] for c in CASES if c[1] in ZONED])
+def test_sql_is_zone_independent(spark, module, job, sql):
+    mod = importlib.import_module(f"tableguard.plans.{module}")
+    root = data_dir("sf0.001")
+    assert_same_rows(getattr(mod, job)(spark, root), root, getattr(mod, sql), zone="America/New_York")
