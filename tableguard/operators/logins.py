@@ -188,7 +188,7 @@ def failed_logins_hourly_by_ip(attempts: DataFrame) -> DataFrame:
     """Failures per (address, hour) with the number of distinct usernames tried."""
     fails = failures(attempts.filter(F.col("attempted_at").isNotNull()),
                      "username", "ip_address", "attempted_at")
-    fails = fails.withColumn("hour", F.date_trunc("hour", "attempted_at"))
+    fails = fails.withColumn("hour", F.date_trunc("hour", "attempted_at").cast("timestamp_ntz"))
     per_user = fails.groupBy("ip_address", "hour", "username").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("ip_address", "hour").agg(
         F.sum("n").alias("failures"), F.count("username").alias("distinct_usernames")
