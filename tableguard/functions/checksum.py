@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +19,21 @@ def row_hashes(df: DataFrame) -> tuple[Column, Column]:
     return F.xxhash64(*parts), F.hash(*parts)
 
 
+def checksum_parts(df: DataFrame) -> list[Column]:
+    """Aggregates behind ``content_checksum``: row count and the two hash sums."""
+    h1, h2 = row_hashes(df)
+    return [
+        F.count(F.lit(1)).alias("row_count"),
+        F.coalesce(F.sum(h1.cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("_s1"),
+        F.coalesce(F.sum(h2.cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("_s2"),
+    ]
+
+
+def checksum_text(row_count, s1, s2) -> str:
+    """The digest text of a row count and two hash sums."""
+    return f"xx64:{row_count}:{s1}:{s2}"
+
+
 def content_checksum(df: DataFrame) -> DataFrame:
     """One row with ``row_count`` and ``content_checksum`` of ``df``.
 
@@ -28,12 +41,7 @@ def content_checksum(df: DataFrame) -> DataFrame:
     would overflow, and XOR would cancel repeated rows), so it ignores row
     order, counts repeats and is computed with partial aggregation.
     """
-    h1, h2 = row_hashes(df)
-    agg = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.coalesce(F.sum(h1.cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("_s1"),
-        F.coalesce(F.sum(h2.cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("_s2"),
-    )
+    agg = df.agg(*checksum_parts(df))
     return agg.select(
         "row_count",
         F.concat_ws(":", F.lit("xx64"), F.col("row_count").cast("string"), F.col("_s1").cast("string"),
@@ -61,62 +69,60 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return multiset_difference(a, b).first()["differing_rows"] == 0
 
 
-def compare_tables(pairs: dict[str, tuple[DataFrame, DataFrame]], buckets: int = 4096) -> DataFrame:
+def _compare_pair(a: DataFrame, b: DataFrame, buckets: int) -> tuple[int, int, int]:
+    """(a_rows, b_rows, differing_rows) of one pair, digest first."""
+    spark = a.sparkSession
+    cols = a.columns
+    h1, h2 = row_hashes(a)
+    sides = [df.select(*cols, F.lit(side).alias("_side"), h1.alias("_h1"), h2.alias("_h2"))
+             for side, df in ((1, a), (-1, b.select(*cols)))]
+    both = sides[0].unionByName(sides[1]).withColumn("_bucket", F.pmod(F.col("_h1"), F.lit(buckets)).cast("int"))
+    # 32-bit pieces summed as longs: exact unless a bucket holds billions of
+    # rows, in which case try_sum gives NULL and the bucket is compared row
+    # by row below.
+    mask = F.lit(0xFFFFFFFF)
+    pieces = {"hi": F.shiftrightunsigned(F.col("_h1"), 32), "lo": F.col("_h1").bitwiseAND(mask),
+              "m": F.col("_h2").cast("long").bitwiseAND(mask)}
+    aggs = [F.count_if(F.col("_side") == 1).alias("_na"), F.count_if(F.col("_side") == -1).alias("_nb")]
+    for tag, piece in pieces.items():
+        aggs.append(F.try_sum(F.when(F.col("_side") == 1, piece)).alias(f"_a_{tag}"))
+        aggs.append(F.try_sum(F.when(F.col("_side") == -1, piece)).alias(f"_b_{tag}"))
+    same = F.col("_na") == F.col("_nb")
+    for tag in pieces:
+        same = same & F.coalesce(F.col(f"_a_{tag}") == F.col(f"_b_{tag}"),
+                                 F.col(f"_a_{tag}").isNull() & F.col(f"_b_{tag}").isNull() & (F.col("_na") == 0))
+    per = both.groupBy("_bucket").agg(*aggs).select("_bucket", "_na", "_nb", (~same).alias("_differs"))
+    # At most ``buckets`` bucket ids reach the driver.
+    r = per.agg(F.sum("_na").alias("a"), F.sum("_nb").alias("b"),
+                F.collect_list(F.when(F.col("_differs"), F.col("_bucket"))).alias("bad")).first()
+    differing = 0
+    if r["bad"]:
+        bad = spark.createDataFrame([(int(x),) for x in r["bad"]], "_bucket int")
+        cand = both.join(F.broadcast(bad), "_bucket", "left_semi")
+        net = cand.groupBy(*cols).agg(F.sum("_side").alias("_net"))
+        differing = net.agg(F.coalesce(F.sum(F.abs("_net")), F.lit(0))).first()[0]
+    return int(r["a"] or 0), int(r["b"] or 0), int(differing)
+
+
+def compare_tables(pairs: dict[str, tuple[DataFrame, DataFrame]], buckets: int = 4096,
+                   workers: int = 8) -> DataFrame:
     """Per named pair (a, b): a_rows, b_rows and differing_rows.
 
     ``differing_rows`` is the size of the multiset symmetric difference (all
     columns, NULL equal to NULL).  Rows are spread over ``buckets`` by a row
-    hash; per bucket and side a count and two hash sums are computed with
-    partial aggregation, so equal tables are confirmed without shuffling any
-    row.  Only rows of buckets whose digests differ are then compared exactly
+    hash; per bucket and side a count and hash sums are computed with partial
+    aggregation, so equal tables are confirmed without shuffling any row.
+    Only rows of buckets whose digests differ are then compared exactly
     (grouped by all columns).  A digest match hiding a difference would need
-    colliding 64- and 32-bit hash sums in one bucket.
+    colliding 64- and 32-bit hash sums in one bucket.  Pairs are compared as
+    separate, concurrently submitted jobs.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     if not pairs:
         raise ValueError("nothing to compare")
     spark = next(iter(pairs.values()))[0].sparkSession
-    digests, hashed = [], {}
-    mask = F.lit(0xFFFFFFFF)
-    for name, (a, b) in pairs.items():
-        cols = a.columns
-        h1, h2 = row_hashes(a)
-        sides = []
-        for side, df in ((1, a), (-1, b.select(*cols))):
-            sides.append(df.select(*cols, F.lit(side).alias("_side"), h1.alias("_h1"), h2.alias("_h2")))
-        both = sides[0].unionByName(sides[1]).withColumn("_bucket", F.pmod(F.col("_h1"), F.lit(buckets)).cast("int"))
-        hashed[name] = both
-        # 32-bit pieces summed as longs: exact unless a bucket holds billions
-        # of rows, in which case try_sum gives NULL and the bucket is compared
-        # row by row below.
-        hi = F.shiftrightunsigned(F.col("_h1"), 32)
-        lo = F.col("_h1").bitwiseAND(mask)
-        m32 = F.col("_h2").cast("long").bitwiseAND(mask)
-        aggs = [F.count_if(F.col("_side") == 1).alias("_na"), F.count_if(F.col("_side") == -1).alias("_nb")]
-        for tag, piece in (("hi", hi), ("lo", lo), ("m", m32)):
-            aggs.append(F.try_sum(F.when(F.col("_side") == 1, piece)).alias(f"_a_{tag}"))
-            aggs.append(F.try_sum(F.when(F.col("_side") == -1, piece)).alias(f"_b_{tag}"))
-        per = both.groupBy("_bucket").agg(*aggs)
-        same = F.col("_na") == F.col("_nb")
-        for tag in ("hi", "lo", "m"):
-            same = same & F.coalesce(F.col(f"_a_{tag}") == F.col(f"_b_{tag}"),
-                                     F.col(f"_a_{tag}").isNull() & F.col(f"_b_{tag}").isNull() & (F.col("_na") == 0))
-        digests.append(per.select(F.lit(name).alias("table_name"), "_bucket", "_na", "_nb", (~same).alias("_differs")))
-    per_bucket = reduce(DataFrame.unionByName, digests)
-    # One job: per-table counts plus the (table, bucket) pairs that differ
-    # (at most ``buckets`` per table reach the driver).
-    rows = per_bucket.groupBy("table_name").agg(
-        F.sum("_na").alias("a_rows"), F.sum("_nb").alias("b_rows"),
-        F.collect_list(F.when(F.col("_differs"), F.col("_bucket"))).alias("_bad")).collect()
-    result = []
-    for r in rows:
-        differing = 0
-        if r["_bad"]:
-            bad = spark.createDataFrame([(int(x),) for x in r["_bad"]], "_bucket int")
-            cand = hashed[r["table_name"]].join(F.broadcast(bad), "_bucket", "left_semi")
-            cols = [c for c in cand.columns if c not in ("_side", "_bucket", "_h1", "_h2")]
-            net = cand.groupBy(*cols).agg(F.sum("_side").alias("_net"))
-            differing = net.agg(F.coalesce(F.sum(F.abs("_net")), F.lit(0))).first()[0]
-        result.append((r["table_name"], int(r["a_rows"] or 0), int(r["b_rows"] or 0), int(differing)))
-    order = {n: i for i, n in enumerate(pairs)}
-    result.sort(key=lambda x: order[x[0]])
-    return spark.createDataFrame(result, "table_name string, a_rows long, b_rows long, differing_rows long")
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(pairs)))) as pool:
+        futures = {n: pool.submit(_compare_pair, a, b, buckets) for n, (a, b) in pairs.items()}
+        rows = [(n, *f.result()) for n, f in futures.items()]
+    return spark.createDataFrame(rows, "table_name string, a_rows long, b_rows long, differing_rows long")

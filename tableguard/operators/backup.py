@@ -69,8 +69,8 @@ def write_snapshot(spark: SparkSession, db: dict[str, DataFrame], target: str, p
     if unknown:
         raise KeyError(f"not tables of this database: {unknown}")
     folder = f"{target.rstrip('/')}/{snapshot_name(prefix, at)}"
-    stored = write_many({f"{folder}/{n}": db[n] for n in names}, codec)
-    digests = content_checksums({n: stored[f"{folder}/{n}"] for n in names})
+    digests = write_observed({f"{folder}/{n}": db[n] for n in names}, codec)
+    digests = {n: digests[f"{folder}/{n}"] for n in names}
     entries = []
     for n in names:
         entries.append({
@@ -93,6 +93,31 @@ def write_many(items: dict[str, DataFrame], codec: str = "zstd", workers: int =
         return {p: f.result() for p, f in futures.items()}
 
 
+def write_observed(items: dict[str, DataFrame], codec: str = "zstd", workers: int = 8) -> dict[str, dict]:
+    """Write tables concurrently and take each one's row count and content
+    checksum in the same pass, as observed metrics of the write job.
+
+    The metrics come from the tasks that wrote the files (a retried task is
+    counted once), so no second read is needed.  Returns path ->
+    {row_count, content_checksum}.
+    """
+    from pyspark.sql import Observation
+
+    from tableguard.functions.checksum import checksum_parts, checksum_text
+
+    def one(path: str, df: DataFrame) -> dict:
+        obs = Observation(f"digest_{abs(hash(path))}")
+        observed = df.observe(obs, *checksum_parts(df))
+        observed.write.mode("errorifexists").option("compression", codec).parquet(path)
+        m = obs.get
+        return {"row_count": int(m["row_count"]),
+                "content_checksum": checksum_text(m["row_count"], m["_s1"], m["_s2"])}
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        futures = {p: pool.submit(one, p, df) for p, df in items.items()}
+        return {p: f.result() for p, f in futures.items()}
+
+
 def content_checksums(tables: dict[str, DataFrame]) -> dict[str, dict]:
     """Row count and content checksum of several tables in a single job."""
     parts = [content_checksum(df).select(F.lit(n).alias("table_name"), "row_count", "content_checksum")

@@ -230,8 +230,10 @@ def drill_checks(spark: SparkSession, source: dict[str, DataFrame], restored: di
     from tableguard.plans.hospital import AS_OF as H_AS_OF, SCHEDULE_DAY
 
     checks = []
+    src_counts = store.count_rows({t: source[t] for t in catalog.HOSPITAL_TABLES})
+    got_counts = store.count_rows({t: restored[t] for t in catalog.HOSPITAL_TABLES if t in restored})
     for t in catalog.HOSPITAL_TABLES:
-        ok = t in restored and restored[t].count() == source[t].count()
+        ok = t in got_counts and got_counts[t] == src_counts[t]
         checks.append((f"count:{t}", "pass" if ok else "fail"))
     orphans = rules.orphan_rows(restored, catalog.HOSPITAL_FKS).groupBy("child_table", "fk_column").count().collect()
     bad = {(r["child_table"], r["fk_column"]) for r in orphans}
