@@ -65,6 +65,20 @@ def test_replay_to_a_position_and_before_the_base(spark):
     assert replay.replay(base, log, "appointments", "id", upto=0).count() == 3
 
 
+def test_one_pass_replay_of_several_tables_equals_replay_per_table(spark):
+    base, rows = small_log(spark)
+    patients = spark.createDataFrame([(3, "a"), (4, "b")], "id long, name string")
+    log = spark.createDataFrame(rows, LOG)
+    bases = {"appointments": base, "patients": patients}
+    keys = {"appointments": "id", "patients": "id"}
+    for upto in (None, 11, 0):
+        got = replay.replay_tables(bases, log, keys, f"{run_dir()}/changes", upto)
+        for t in bases:
+            want = replay.replay(bases[t], log, t, "id", upto)
+            assert compare_tables({t: (want, got[t])}).first()["differing_rows"] == 0
+    assert {r.id for r in replay.replay_tables(bases, log, keys, f"{run_dir()}/changes")["patients"].collect()} == {4}
+
+
 def test_base_plus_diff_equals_current(spark):
     base, rows = small_log(spark)
     current = replay.replay(base, spark.createDataFrame(rows, LOG), "appointments", "id")
