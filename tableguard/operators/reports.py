@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableguard.functions.ordering import consecutive_ids
+from tableguard.functions.sizing import broadcast_if_small
 from tableguard.functions.text import full_name, mask_preview, strip_white_space, utc
 
 
@@ -21,8 +22,8 @@ def active_stays(stays: DataFrame, patients: DataFrame, doctors: DataFrame, beds
     p = patients.select(F.col("id").alias("patient_id"), full_name("first_name", "last_name").alias("patient"))
     d = doctors.select(F.col("id").alias("doctor_id"), full_name("first_name", "last_name").alias("doctor"))
     b = beds.select(F.col("id").alias("bed_id"), F.col("department_id"), F.col("number").alias("bed"))
-    # departments is a fixed, small dimension (one row per department).
-    dep = F.broadcast(departments.select(F.col("id").alias("department_id"), F.col("name").alias("department")))
+    dep = broadcast_if_small(departments.select(F.col("id").alias("department_id"),
+                                                F.col("name").alias("department")))
     joined = open_stays.join(p, "patient_id").join(d, "doctor_id").join(b, "bed_id").join(dep, "department_id")
     elapsed = F.floor((F.unix_micros(utc(as_of)) - F.unix_micros("admitted_at")) / F.lit(1_000_000))
     return joined.select("stay_id", "patient", "doctor", "department", "bed",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.checksum import compare_tables
 from tableguard.functions.ordering import consecutive_ids, running_max_before
+from tableguard.functions.sizing import broadcast_if_small
 from tableguard.functions.text import normalize_email, parse_decimal_text, sql_literal
 from tableguard.operators import logins, mutate, reports, rules
 from tableguard.sources.catalog import ForeignKey, Rule
@@ -192,3 +193,12 @@ def test_pick_nth_drops_requests_without_a_pool_row(spark):
     pool = spark.createDataFrame([(100,), (101,), (102,)], "id long")
     out = {r.id: r.picked for r in reports.pick_nth(req, "id", pool, "id", 10).collect()}
     assert out == {1: 101, 2: 102, 10: 100, 11: 101, 12: 102}
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    dim = spark.createDataFrame([(i, f"d{i}") for i in range(3)], "id long, name string")
+    facts = spark.range(10).select((F.col("id") % 3).alias("id"))
+    assert broadcast_if_small(dim, max_rows=2) is dim
+    marked = broadcast_if_small(dim, max_rows=3)
+    assert marked is not dim
+    assert facts.join(marked, "id").count() == 10
