@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableguard.functions.checksum import compare_tables, content_checksum
+from tableguard.functions.checksum import checksum_text, compare_tables, row_hashes
 from tableguard.functions.crypto import ENCRYPTED_FLAG
 from tableguard.functions.text import insert_statement
 from tableguard.sources import store
@@ -118,13 +118,6 @@ def write_observed(items: dict[str, DataFrame], codec: str = "zstd", workers: in
         return {p: f.result() for p, f in futures.items()}
 
 
-def content_checksums(tables: dict[str, DataFrame]) -> dict[str, dict]:
-    """Row count and content checksum of several tables in a single job."""
-    parts = [content_checksum(df).select(F.lit(n).alias("table_name"), "row_count", "content_checksum")
-             for n, df in tables.items()]
-    return {r["table_name"]: r.asDict() for r in reduce(DataFrame.unionByName, parts).collect()}
-
-
 def stored_file_stats(spark: SparkSession, folder: str, entry: dict) -> DataFrame:
     """(row_count, file_count, bytes) of one stored table, from its files."""
     df = store.with_source_file(store.read_stored(spark, folder, entry).select(F.lit(1).alias("_one")))
@@ -136,6 +129,35 @@ def stored_file_stats(spark: SparkSession, folder: str, entry: dict) -> DataFram
     )
 
 
+def stored_digests(spark: SparkSession, folder: str, entries: list[dict]) -> dict[str, dict]:
+    """Row count, content checksum and stored bytes of several stored tables.
+
+    One job reads each table once: rows are counted and hashed per file,
+    with the file's size taken once, and the per-file sums are added up per
+    table.  Returns table -> {row_count, content_checksum, bytes}.
+    """
+    parts = []
+    for e in entries:
+        df = store.read_stored(spark, folder, e)
+        h1, h2 = row_hashes(df)
+        per_file = df.select(h1.cast("decimal(38,0)").alias("_h1"), h2.cast("decimal(38,0)").alias("_h2"),
+                             F.col("_metadata.file_path").alias("_file"),
+                             F.col("_metadata.file_size").alias("_size")).groupBy("_file").agg(
+            F.count(F.lit(1)).alias("_n"), F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2"),
+            F.first("_size").alias("_size"))
+        parts.append(per_file.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
+            F.coalesce(F.sum("_s1"), F.lit(0).cast("decimal(38,0)")).alias("_s1"),
+            F.coalesce(F.sum("_s2"), F.lit(0).cast("decimal(38,0)")).alias("_s2"),
+            F.coalesce(F.sum("_size"), F.lit(0)).cast("long").alias("bytes"),
+        ).select(F.lit(e["table_name"]).alias("table_name"), "*"))
+    found = {}
+    for r in reduce(DataFrame.unionByName, parts).collect():
+        found[r["table_name"]] = {"row_count": r["row_count"], "bytes": r["bytes"],
+                                  "content_checksum": checksum_text(r["row_count"], r["_s1"], r["_s2"])}
+    return found
+
+
 def describe_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Tables, schemas, row counts, files and bytes of a snapshot, read from its files."""
     parts = []
@@ -156,23 +178,13 @@ def verify_snapshot(spark: SparkSession, folder: str, min_tables: int = 8, min_b
     table fails its own check instead of the whole report.
     """
     entries = store.manifest_entries(spark, folder)
-
-    def measure(batch: list[dict]) -> dict[str, dict]:
-        digests = content_checksums({e["table_name"]: store.read_stored(spark, folder, e) for e in batch})
-        sizes = reduce(DataFrame.unionByName, [
-            stored_file_stats(spark, folder, e).select(F.lit(e["table_name"]).alias("table_name"), "bytes")
-            for e in batch]).collect()
-        for r in sizes:
-            digests[r["table_name"]]["bytes"] = r["bytes"]
-        return digests
-
     try:
-        found = measure(entries)
+        found = stored_digests(spark, folder, entries)
     except Exception:  # fall back to one table at a time to isolate unreadable ones
         found = {}
         for e in entries:
             try:
-                found.update(measure([e]))
+                found.update(stored_digests(spark, folder, [e]))
             except Exception:  # an unreadable table is a failed check, not a crash
                 pass
     checks = []
