@@ -111,16 +111,18 @@ SCHEDULED_BACKUP_SQL = "\nUNION ALL\n".join(
 
 
 def gzip_export_report(spark: SparkSession, root: str) -> DataFrame:
-    """gzip JSON-lines dump of every table, read back with the declared schemas and compared."""
+    """gzip JSON-lines dump of every table, read back with the declared schemas and compared.
+
+    ``row_count`` is the number of records read back (one JSON line each; the
+    strict reader fails on a malformed line), so the dump is decompressed
+    once, by the comparison.
+    """
     db = _all(spark, root)
     paths = backup.export_json_gzip(db, new_run_dir(spark, "gzip_text_export"))
     cmp = compare_tables({t: (db[t], backup.read_json_dump(spark, p, catalog.SCHEMAS[t])) for t, p in paths.items()})
-    lines = reduce(DataFrame.unionByName, [
-        spark.read.text(p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
-        for t, p in paths.items()])
-    return lines.join(cmp, "table_name").select(
-        "table_name", "row_count", ((F.col("a_rows") == F.col("b_rows")) & (F.col("differing_rows") == 0)).alias(
-            "readback_equal"))
+    return cmp.select(
+        "table_name", F.col("b_rows").alias("row_count"),
+        ((F.col("a_rows") == F.col("b_rows")) & (F.col("differing_rows") == 0)).alias("readback_equal"))
 
 
 GZIP_EXPORT_SQL = _count_sql(catalog.ALL_TABLES, ", true AS readback_equal")
