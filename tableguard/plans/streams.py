@@ -25,12 +25,12 @@ def continuous_archive_report(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "continuous_log_archive")
     schema = catalog.SCHEMAS["audit_log"]
     jobs.archive_log(spark, table_path(root, "audit_log"), schema, f"{run}/archive", f"{run}/checkpoint")
-    return spark.read.schema(schema).parquet(f"{run}/archive")
+    return jobs.read_batches(spark, f"{run}/archive", schema).drop("batch_id")
 
 
 CONTINUOUS_ARCHIVE_SQL = "SELECT DISTINCT * FROM audit_log"
 
-AUDIT_RESULT_SCHEMA = "log_id long, operation string, employee_id long, email string, salary_valid boolean"
+AUDIT_RESULT_SCHEMA = jobs.AUDIT_RESULT_SCHEMA
 
 
 def streaming_audit_report(spark: SparkSession, root: str) -> DataFrame:

@@ -5,15 +5,18 @@ last committed micro-batch ended: the file sink and batch-keyed overwrites
 make the output exactly-once.  ``available_now`` drains what is there and
 stops (a one-off catch-up); without it the query keeps running.
 
-State: de-duplication by log position or attempt id keeps one entry per key
-in the state store; for large logs configure the RocksDB state store
-provider on the session.
+State: copies of a log row are collapsed without streaming state.  Each
+micro-batch is de-duplicated by log position and anti-joined with the
+positions earlier batches wrote in the same range (a pushed-down range
+filter, so files outside it are skipped), so memory does not grow with the
+log.  Copies of a login attempt are dropped within the event-time watermark.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,20 +43,51 @@ def _run(writer, available_now: bool):
     return q
 
 
+def not_yet_written(rows: DataFrame, folder: str, schema: str | T.StructType, key: str, batch_id: int) -> DataFrame:
+    """Rows of a micro-batch whose ``key`` no earlier batch under ``folder`` wrote.
+
+    Only keys written within this batch's key range are read (a range filter
+    pushed to the Parquet scan), and this batch's own output is ignored, so a
+    replayed batch rewrites all of it.  No per-key state is kept.
+    """
+    bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    if bounds["lo"] is None:
+        return rows
+    try:
+        written = read_batches(rows.sparkSession, folder, schema)
+    except AnalysisException:  # nothing written yet
+        return rows
+    earlier = written.filter((F.col("batch_id") != F.lit(batch_id))
+                             & F.col(key).between(bounds["lo"], bounds["hi"])).select(key)
+    return rows.join(earlier, key, "left_anti")
+
+
 def archive_log(spark: SparkSession, source: str, schema: T.StructType, archive: str, checkpoint: str,
                 key: str = "log_id", available_now: bool = True):
     """Continuously archive a change log to Parquet, one row per log position.
 
-    Repeated deliveries collapse by ``key`` (streaming de-duplication state);
-    the checkpointed file sink commits each micro-batch once, so restarts
-    neither lose nor repeat rows.
+    Repeated deliveries collapse by ``key`` within a micro-batch and against
+    what earlier batches archived (``not_yet_written``).  Each batch is
+    written under ``batch_id=<n>`` with overwrite, so with the checkpoint a
+    restart neither loses nor repeats rows.  Read the archive with
+    ``read_batches``.
     """
-    stream = read_stream(spark, source, schema).dropDuplicates([key])
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("path", archive).option("checkpointLocation", checkpoint))
+    stream = read_stream(spark, source, schema)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates([key]).persist()
+        try:
+            new = not_yet_written(rows, archive, schema, key, batch_id)
+            new.write.mode("overwrite").parquet(f"{archive}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+AUDIT_RESULT_SCHEMA = "log_id long, operation string, employee_id long, email string, salary_valid boolean"
+
 EMPLOYEE_IMAGE = ("employee_id long, first_name string, last_name string, email string, department string, "
                   "job_title string, salary string, hire_date date")
 
@@ -74,22 +108,29 @@ def audit_ingest(spark: SparkSession, source: str, schema: T.StructType, out: st
 
     Each micro-batch is written under ``batch_id=<n>`` with overwrite, so a
     replayed batch replaces its own output; invalid rows also go to a
-    quarantine folder keyed the same way.
+    quarantine folder keyed the same way.  Copies of a log row are written
+    once (``not_yet_written``).
     """
-    stream = read_stream(spark, source, schema).dropDuplicates(["log_id"])
-    changes = employee_changes(stream)
+    stream = read_stream(spark, source, schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
-        batch.filter(~F.col("salary_valid")).write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch_id={batch_id}")
-
-    writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        changes = employee_changes(batch.dropDuplicates(["log_id"])).persist()
+        try:
+            new = not_yet_written(changes, f"{out}/results", AUDIT_RESULT_SCHEMA, "log_id", batch_id)
+            new.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
+            new.filter(~F.col("salary_valid")).write.mode("overwrite").parquet(
+                f"{out}/quarantine/batch_id={batch_id}")
+        finally:
+            changes.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, folder: str, schema: str | T.StructType) -> DataFrame:
     """All batch outputs under ``folder`` (``batch_id=<n>`` subfolders)."""
+    if isinstance(schema, T.StructType):
+        return spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(folder)
     return spark.read.schema(f"{schema}, batch_id long").parquet(folder)
 
 

@@ -34,7 +34,7 @@ def test_archive_restart_adds_no_duplicates(spark):
     log.write.parquet(f"{src}/part=2")  # the whole log arrives again, with every row redelivered
     jobs.archive_log(spark, src, schema, f"{run}/archive", f"{run}/cp")
     jobs.archive_log(spark, src, schema, f"{run}/archive", f"{run}/cp")  # a restart with nothing new
-    archived = spark.read.schema(schema).parquet(f"{run}/archive")
+    archived = jobs.read_batches(spark, f"{run}/archive", schema).drop("batch_id")
     assert archived.count() == log.select("log_id").distinct().count()
     assert compare_tables({"t": (archived, log.distinct())}).first()["differing_rows"] == 0
 
@@ -185,3 +185,16 @@ def test_failure_quantiles_within_rank_error(spark):
     for q, v in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
         ranks = [i + 1 for i, x in enumerate(values) if x == v]
         assert ranks and any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (q, v)
+
+
+def test_not_yet_written_skips_earlier_batches_but_not_its_own(spark):
+    out = f"{run_dir()}/out"
+    spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string").write.parquet(f"{out}/batch_id=0")
+    spark.createDataFrame([(3, "c")], "k long, v string").write.parquet(f"{out}/batch_id=1")
+    rows = spark.createDataFrame([(2, "b"), (3, "c"), (4, "d")], "k long, v string")
+    replayed = jobs.not_yet_written(rows, out, "k long, v string", "k", batch_id=1)
+    assert sorted(r.k for r in replayed.collect()) == [3, 4]
+    later = jobs.not_yet_written(rows, out, "k long, v string", "k", batch_id=2)
+    assert sorted(r.k for r in later.collect()) == [4]
+    first = jobs.not_yet_written(rows, f"{run_dir()}/none", "k long, v string", "k", batch_id=0)
+    assert first.count() == 3
