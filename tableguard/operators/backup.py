@@ -361,14 +361,17 @@ def archive_increment(spark: SparkSession, log: DataFrame, archive_path: str, ke
     """
     try:
         existing = spark.read.parquet(archive_path)
-        archived = existing.select(key)
         last = existing.agg(F.max("increment")).first()[0]
     except Exception:  # no archive yet: the first run archives everything
-        archived = None
+        existing = None
         last = None
     increment = 0 if last is None else int(last) + 1
     new = log.distinct()
-    if archived is not None:
+    if existing is not None:
+        # Only archived keys within the incoming key range can match; the
+        # range filter reaches the Parquet scan and skips older files.
+        lo, hi = log.agg(F.min(key), F.max(key)).first()
+        archived = existing.filter(F.col(key).between(lo, hi)).select(key)
         new = new.join(archived, key, "left_anti")
     new.withColumn("increment", F.lit(increment)).write.mode("append").partitionBy("increment").parquet(archive_path)
     added = spark.read.parquet(archive_path).filter(F.col("increment") == increment)
