@@ -204,6 +204,12 @@ def restore_snapshot(spark: SparkSession, folder: str, target: str, names: list[
     A folder without a manifest is refused.  Returns name -> restored table
     (read back from the new location).
     """
+    entries = _chosen_entries(spark, folder, names)
+    stored = write_many({f"{target}/{e['table_name']}": store.read_stored(spark, folder, e) for e in entries})
+    return {e["table_name"]: stored[f"{target}/{e['table_name']}"] for e in entries}
+
+
+def _chosen_entries(spark: SparkSession, folder: str, names: list[str] | None) -> list[dict]:
     entries = store.manifest_entries(spark, folder)
     if names is not None:
         known = {e["table_name"] for e in entries}
@@ -211,8 +217,31 @@ def restore_snapshot(spark: SparkSession, folder: str, target: str, names: list[
         if missing:
             raise KeyError(f"not in the snapshot: {missing}")
         entries = [e for e in entries if e["table_name"] in names]
-    stored = write_many({f"{target}/{e['table_name']}": store.read_stored(spark, folder, e) for e in entries})
-    return {e["table_name"]: stored[f"{target}/{e['table_name']}"] for e in entries}
+    return entries
+
+
+def restore_checked(spark: SparkSession, folder: str, target: str,
+                    names: list[str] | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """``restore_snapshot`` that also checks every table against its manifest entry.
+
+    The restored rows' count and content checksum are observed while they
+    are written and compared with the digests the snapshot recorded from its
+    source, so neither side is read again.  Returns (name -> restored table,
+    report of table_name, source_rows, restored_rows, content_equal), where
+    source_rows is the row count the snapshot recorded.
+    """
+    entries = _chosen_entries(spark, folder, names)
+    sources = {e["table_name"]: store.read_stored(spark, folder, e) for e in entries}
+    paths = {n: f"{target}/{n}" for n in sources}
+    digests = write_observed({paths[n]: df for n, df in sources.items()})
+    restored = {n: spark.read.schema(df.schema).parquet(paths[n]) for n, df in sources.items()}
+    rows = []
+    for e in entries:
+        got = digests[paths[e["table_name"]]]
+        rows.append((e["table_name"], int(e["row_count"]), got["row_count"],
+                     got["row_count"] == e["row_count"] and got["content_checksum"] == e["content_checksum"]))
+    report = spark.createDataFrame(rows, "table_name string, source_rows long, restored_rows long, content_equal boolean")
+    return restored, report
 
 
 def restore_report(source: dict[str, DataFrame], restored: dict[str, DataFrame]) -> DataFrame:

@@ -63,12 +63,17 @@ def snapshot_manifest_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restore_full_report(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot, then rebuild every table from the snapshot in a fresh location."""
+    """Snapshot, then rebuild every table from the snapshot in a fresh location.
+
+    The snapshot records each source table's digest as it is written and the
+    restore observes the restored rows' digest as they are written; the
+    report compares the two, so the check reads no table a second time.
+    """
     db = _all(spark, root)
     run = new_run_dir(spark, "restore_full_snapshot")
     folder, _ = backup.write_snapshot(spark, db, run, "full", SNAPSHOT_TIME)
-    restored = backup.restore_snapshot(spark, folder, f"{run}/restored")
-    return backup.restore_report(db, restored)
+    _, report = backup.restore_checked(spark, folder, f"{run}/restored")
+    return report
 
 
 RESTORE_FULL_SQL = "\nUNION ALL\n".join(

@@ -135,6 +135,21 @@ def test_snapshot_restore_is_identity_and_checksum_counts_repeats(spark):
         store.manifest_entries(spark, f"{target}/no_such_snapshot")
 
 
+def test_checked_restore_matches_the_manifest_and_catches_a_changed_file(spark):
+    df = spark.createDataFrame(TRICKY + TRICKY[:2], "id long, status string")
+    other = spark.createDataFrame([(1, "x"), (2, None)], "id long, status string")
+    target = run_dir()
+    folder, _ = backup.write_snapshot(spark, {"t": df, "u": other}, target, "full", dt.datetime(2026, 7, 1, 2))
+    restored, report = backup.restore_checked(spark, folder, f"{target}/restored")
+    assert compare_tables({"t": (df, restored["t"])}).first()["differing_rows"] == 0
+    rows = {r.table_name: (r.source_rows, r.restored_rows, r.content_equal) for r in report.collect()}
+    assert rows == {"t": (len(TRICKY) + 2, len(TRICKY) + 2, True), "u": (2, 2, True)}
+    # One stored row is changed after the snapshot was committed.
+    spark.createDataFrame([(1, "x"), (2, "y")], "id long, status string").write.mode("overwrite").parquet(f"{folder}/u")
+    _, report = backup.restore_checked(spark, folder, f"{target}/again", names=["u"])
+    assert [(r.table_name, r.restored_rows, r.content_equal) for r in report.collect()] == [("u", 2, False)]
+
+
 def test_encryption_round_trip_and_refusals(spark):
     df = spark.createDataFrame([(1, "100.00"), (2, None), (3, "")], "k long, salary string")
     # made-up passphrases for the test
