@@ -228,17 +228,24 @@ UNION ALL SELECT 'user_accounts', count(*), '' FROM user_accounts
 DRILL_VIEWS = ["active_stays", "day_schedule"]
 
 
-def drill_checks(spark: SparkSession, source: dict[str, DataFrame], restored: dict[str, DataFrame]) -> DataFrame:
+def drill_checks(spark: SparkSession, source: dict[str, DataFrame], restored: dict[str, DataFrame],
+                 counts: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Restore-drill checks on a restored hospital copy, with totals.
 
     count:<table> pass/fail, orphans:<child>.<fk> pass/fail, rules:<table>
     pass/warn, view:<name> pass/warn; then total:pass, total:fail, total:warn.
+    ``counts`` (table -> (source rows, restored rows)), when the restore
+    already measured them, saves counting both sides again.
     """
     from tableguard.plans.hospital import AS_OF as H_AS_OF, SCHEDULE_DAY
 
     checks = []
-    src_counts = store.count_rows({t: source[t] for t in catalog.HOSPITAL_TABLES})
-    got_counts = store.count_rows({t: restored[t] for t in catalog.HOSPITAL_TABLES if t in restored})
+    if counts is None:
+        src_counts = store.count_rows({t: source[t] for t in catalog.HOSPITAL_TABLES})
+        got_counts = store.count_rows({t: restored[t] for t in catalog.HOSPITAL_TABLES if t in restored})
+    else:
+        src_counts = {t: n for t, (n, _) in counts.items()}
+        got_counts = {t: m for t, (_, m) in counts.items() if t in restored}
     for t in catalog.HOSPITAL_TABLES:
         ok = t in got_counts and got_counts[t] == src_counts[t]
         checks.append((f"count:{t}", "pass" if ok else "fail"))
@@ -268,8 +275,9 @@ def restore_drill_report(spark: SparkSession, root: str) -> DataFrame:
     db = _all(spark, root, catalog.HOSPITAL_TABLES)
     run = new_run_dir(spark, "restore_drill_report")
     folder, _ = backup.write_snapshot(spark, db, run, "full", SNAPSHOT_TIME)
-    restored = backup.restore_snapshot(spark, folder, f"{run}/restored")
-    report = drill_checks(spark, db, restored)
+    restored, checked = backup.restore_checked(spark, folder, f"{run}/restored")
+    counts = {r["table_name"]: (r["source_rows"], r["restored_rows"]) for r in checked.collect()}
+    report = drill_checks(spark, db, restored, counts)
     return store.write_parquet(report.coalesce(1), f"{run}/report")
 
 
