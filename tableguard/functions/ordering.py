@@ -13,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableguard.session import ensure_checkpoint_dir
+
 
 def _bucket_count(spark: SparkSession, buckets: int | None) -> int:
     if buckets:
@@ -81,16 +83,17 @@ def consecutive_ids(df: DataFrame, order_cols: list[str], out_col: str = "new_id
     """Number rows ``start, start+1, ...`` in ``order_cols`` order, with no gaps.
 
     ``order_cols`` must make a total order (end with a unique key).  Rows are
-    range-partitioned on the order, sorted inside each partition and numbered
-    there; each partition's offset is the row count of the partitions before
-    it.  The range exchange is shared by both uses (exchange reuse), and the
-    numbering is deterministic, so a retried task gets the same ids.
+    range-partitioned on the order and sorted inside each partition; each
+    partition's offset is the row count of the partitions before it.  The
+    partitioned rows are checkpointed to the shared folder first: split points
+    are sampled, so a second evaluation could cut the rows elsewhere.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = _bucket_count(df.sparkSession, buckets)
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
-    )
+    ).checkpoint()
     per_part = tagged.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")
     )

@@ -124,7 +124,7 @@ def dependent_rows(db: dict[str, DataFrame], fks: list[ForeignKey], root: str, w
 
 
 def reachable_closure(db: dict[str, DataFrame], fks: list[ForeignKey], root: str, where: Column,
-                      key: str = "id", max_rounds: int = 1000) -> DataFrame:
+                      key: str = "id") -> DataFrame:
     """Rows reachable from the roots through foreign keys, with their smallest depth.
 
     Breadth-first rounds: a row joins at depth k + 1 when its key points to a
@@ -138,7 +138,7 @@ def reachable_closure(db: dict[str, DataFrame], fks: list[ForeignKey], root: str
     frontier = {root: start.checkpoint()}
     reached = [start.select(F.lit(root).alias("table_name"), "id", F.lit(0).alias("depth"))]
     seen: dict[str, list[DataFrame]] = {root: [start]}
-    while frontier and depth < max_rounds:
+    while frontier:
         depth += 1
         nxt: dict[str, list[DataFrame]] = {}
         for parent, pk in frontier.items():
