@@ -12,6 +12,8 @@ members can have a partner at all, and only their full sets are compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,8 +31,13 @@ BLOCK_SETS = 2048
 
 
 def counts(members: np.ndarray) -> np.ndarray:
-    """How many of the shingles fall into each group, at most 255 for each."""
-    return np.minimum(np.bincount((members >> np.uint64(32)).astype(np.int64) % GROUPS, minlength=GROUPS), 255).astype(np.uint8)
+    """How many of the shingles fall into each group: a power of two of groups, of four shingles or fewer on average."""
+    groups = GROUPS
+    while 4 * groups < len(members):
+        groups *= 2
+    while (point := np.bincount((members >> np.uint64(32)).astype(np.int64) % groups, minlength=groups)).max() > 255:
+        groups *= 2
+    return point.astype(np.uint8)
 
 
 def least_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -39,33 +46,43 @@ def least_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class CountTree:
-    """An R-tree over count vectors, packed in order of set size; ``spare`` is what the counts leave out above 255."""
+    """An R-tree over count vectors, packed in order of set size. Finer vectors are folded to the coarsest one's groups."""
 
-    def __init__(self, sizes: np.ndarray, points: np.ndarray):
+    def __init__(self, sizes: np.ndarray, points: list[np.ndarray]):
+        self.groups = min(map(len, points))
         self.order = np.argsort(sizes, kind="stable")
-        self.sizes, self.points = sizes[self.order], points[self.order].astype(np.int32)
-        self.spare = self.sizes - self.points.sum(1)
-        self.levels = [(self.points, self.sizes, self.sizes, self.spare)]
+        sizes, points = sizes[self.order], np.array([self.folded(points[k]) for k in self.order])
+        self.levels = [(points, sizes, sizes)]
         while len(self.levels[-1][0]) > LEAF:
-            corners, least, most, spare = self.levels[-1]
+            corners, least, most = self.levels[-1]
             cuts = np.arange(0, len(corners), LEAF)
-            self.levels.append((np.maximum.reduceat(corners, cuts), np.minimum.reduceat(least, cuts),
-                                np.maximum.reduceat(most, cuts), np.maximum.reduceat(spare, cuts)))
+            self.levels.append((np.maximum.reduceat(corners, cuts), np.minimum.reduceat(least, cuts), np.maximum.reduceat(most, cuts)))
+
+    def folded(self, point: np.ndarray) -> np.ndarray:
+        return point.reshape(-1, self.groups).sum(0, dtype=np.int32)
 
     def partners(self, size: int, point: np.ndarray) -> np.ndarray:
         """Positions of the sets that may be similar, itself included, from the top boxes down."""
-        spare, at = size - int(point.sum()), np.arange(len(self.levels[-1][0]))
+        point, at = self.folded(point), np.arange(len(self.levels[-1][0]))
         for depth in range(len(self.levels) - 1, -1, -1):
-            corners, least, most, more = self.levels[depth]
+            corners, least, most = self.levels[depth]
             at = at[(5 * most[at] >= 4 * size) & (4 * least[at] <= 5 * size)]
-            shared = np.minimum(corners[at], point).sum(1) + np.minimum(more[at], spare)
-            at = at[shared >= least_shared(size, least[at])]
+            at = at[np.minimum(corners[at], point).sum(1) >= least_shared(size, least[at])]
             if depth:
                 at = (at[:, None] * LEAF + np.arange(LEAF)).ravel()
                 at = at[at < len(self.levels[depth - 1][0])]
         return self.order[at]
 
 
+def trees(sizes: np.ndarray, points: list[np.ndarray]) -> Iterator[tuple[np.ndarray, CountTree]]:
+    """(positions, tree) for ranges of size that overlap so that sizes within a factor of 1.25 share one."""
+    steps = np.floor(np.log(sizes) / np.log(1.26)).astype(np.int64)
+    for step in np.unique(steps):
+        run = np.flatnonzero((steps == step) | (steps == step + 1))
+        if len(run) > 1:
+            yield run, CountTree(sizes[run], [points[k] for k in run])
+
+
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """Shingles of at least one document in FREQUENT_SHARE, ascending; so at most that many times a document's mean number.
 
@@ -102,9 +119,9 @@ def profiles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return mapped(docs, work, "doc_id long, n_shingles long, set_id long, point binary, first array<long>")
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
+def _in_blocks(members: DataFrame, nears: DataFrame) -> DataFrame:
     """Add part: neighbourhoods of more than BLOCK_SETS sets are cut into blocks, and each pair of blocks is a part."""
-    many = stored(members.groupBy("near").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks")).filter("blocks > 1"))
+    many = stored(nears.groupBy("near").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks")).filter("blocks > 1"))
     block = F.pmod(F.xxhash64("set_id"), F.coalesce("blocks", F.lit(1)))
     other = F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)).cast("long") - 1)
     part = F.transform(other, lambda o: F.least(o, block) * F.lit(1 << 31) + F.greatest(o, block))
@@ -116,34 +133,38 @@ def _gathered(members: DataFrame, *columns: str) -> DataFrame:
     return members.groupBy("near", "part").agg(rows.alias("sets")).filter(F.size("sets") > 1)
 
 
-def neighbourhoods(reps: DataFrame) -> DataFrame:
+def neighbourhoods(held: DataFrame) -> DataFrame:
     """(near, set_id): every set with the smallest set that shares one of its first shingles, if another does."""
     same = Window.partitionBy("shingle")
-    held = reps.select("set_id", F.explode("first").alias("shingle"))
-    met = held.select("set_id", F.min("set_id").over(same).alias("near"), F.max("set_id").over(same).alias("last"))
+    first = held.filter("set_id is not null").select("set_id", F.explode("first").alias("shingle"))
+    met = first.select("set_id", F.min("set_id").over(same).alias("near"), F.max("set_id").over(same).alias("last"))
     return met.filter("near != last").select("near", "set_id").distinct()
 
 
-def with_possible_partner(members: DataFrame) -> DataFrame:
-    """(near, set_id) of the members that the count vectors leave a partner, from (near, set_id, n_shingles, point)."""
+def with_possible_partner(members: DataFrame, nears: DataFrame) -> DataFrame:
+    """(near, set_id) of the members that the count vectors leave a partner, from (near, set_id, n_shingles, point).
+
+    ``nears``: the same (near, set_id), which are cheaper to count.
+    """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
         for near, sets in zip(batch["near"].to_pylist(), batch["sets"], strict=True):
             rows = sets.values
             sizes = rows.field("n_shingles").to_numpy(zero_copy_only=False)
-            points = np.frombuffer(b"".join(rows.field("point").to_pylist()), np.uint8).reshape(len(sizes), GROUPS)
-            ids, tree = rows.field("set_id").to_pylist(), CountTree(sizes, points)
-            found += [(near, i) for i, n, p in zip(ids, sizes.tolist(), points.astype(np.int32), strict=True) if len(tree.partners(n, p)) > 1]
+            points = [np.frombuffer(p, np.uint8) for p in rows.field("point").to_pylist()]
+            ids = rows.field("set_id").to_pylist()
+            found += [(near, ids[k]) for run, tree in trees(sizes, points) for k in run.tolist()
+                      if len(tree.partners(int(sizes[k]), points[k])) > 1]
         return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["near", "set_id"]) if found else None
 
-    return mapped(_gathered(_in_blocks(members), "n_shingles", "point"), work, "near long, set_id long").distinct()
+    return mapped(_gathered(_in_blocks(members, nears), "n_shingles", "point"), work, "near long, set_id long").distinct()
 
 
-def links(members: DataFrame) -> DataFrame:
+def links(members: DataFrame, nears: DataFrame) -> DataFrame:
     """(a, b): enough similar pairs to connect all sets of a neighbourhood that similar pairs connect.
 
-    ``members``: (near, set_id, members). Each set is first compared with the earliest one that its
+    ``members``: (near, set_id, members); ``nears``: the same without the sets. Each set is first compared with the earliest one that its
     counts allow; sets that are connected already aren't compared again.
     """
 
@@ -152,20 +173,20 @@ def links(members: DataFrame) -> DataFrame:
         for sets in batch["sets"]:
             ids = sets.values.field("set_id").to_pylist()
             full = [np.frombuffer(m, np.uint64) for m in sets.values.field("members").to_pylist()]
-            sizes, points = np.array([len(m) for m in full]), np.array([counts(m) for m in full])
-            tree, top = CountTree(sizes, points), np.arange(len(ids))
-            for k, members in enumerate(full):
-                near = tree.partners(len(members), points[k].astype(np.int32))
-                near = np.sort(near[near < k])
-                while len(near := near[top[near] != top[k]]):
-                    shared = len(np.intersect1d(members, full[near[0]], assume_unique=True))
-                    if 100 * shared >= 80 * (len(members) + len(full[near[0]]) - shared):
-                        found.append((ids[near[0]], ids[k]))
-                        top[top == top[k]] = top[near[0]]
-                    near = near[1:]
+            points, top = [counts(m) for m in full], np.arange(len(ids))
+            for run, tree in trees(np.array([len(m) for m in full]), points):
+                for k in run.tolist():
+                    near = run[tree.partners(len(full[k]), points[k])]
+                    near = np.sort(near[near < k])
+                    while len(near := near[top[near] != top[k]]):
+                        first, near = int(near[0]), near[1:]
+                        shared = len(np.intersect1d(full[k], full[first], assume_unique=True))
+                        if 100 * shared >= 80 * (len(full[k]) + len(full[first]) - shared):
+                            found.append((ids[first], ids[k]))
+                            top[top == top[k]] = top[first]
         return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"]) if found else None
 
-    return mapped(_gathered(_in_blocks(members), "members"), work, "a long, b long").distinct()
+    return mapped(_gathered(_in_blocks(members, nears), "members"), work, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -179,16 +200,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     held = stored(profiles(docs, frequent_shingles(docs)))
     labels = stored(held.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    reps = held.join(labels, ["set_id", "doc_id"]).dropDuplicates(["set_id"])
-    members = stored(neighbourhoods(reps))
-    possible = stored(with_possible_partner(members.join(reps.select("set_id", "n_shingles", "point"), "set_id")))
-    wanted = possible.select("set_id").distinct().join(labels, "set_id")
+    members = stored(neighbourhoods(held))
+    # One document stands for each set from here on.
+    chosen = members.join(labels, "set_id").join(held.select("doc_id", "n_shingles", "point"), "doc_id")
+    possible = stored(with_possible_partner(chosen, members))
+    wanted = possible.groupBy("set_id").agg(F.collect_list("near").alias("nears")).join(labels, "set_id")
 
     def full(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch([batch["set_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], WORDS)], pa.binary())], ["set_id", "members"])
+        members = pa.array([s.tobytes() for s in shingle_sets(batch["text"], WORDS)], pa.binary())
+        return pa.record_batch([batch["set_id"], batch["nears"], members], ["set_id", "nears", "members"])
 
-    sets = mapped(docs.join(wanted, "doc_id").select("set_id", "text"), full, "set_id long, members binary").dropDuplicates(["set_id"])
-    joined = connected_components(links(possible.join(sets, "set_id")), "a", "b")
+    texts = docs.join(wanted, "doc_id").select("set_id", "nears", "text")
+    sets = mapped(texts, full, "set_id long, nears array<long>, members binary").withColumn("near", F.explode("nears")).drop("nears")
+    joined = connected_components(links(sets, possible), "a", "b")
     # A component is named by its smallest document, not its smallest set.
     named = joined.join(labels, joined.node == labels.set_id).select("component", "set_id", "doc_id")
     least = named.groupBy("component").agg(F.min("doc_id").alias("least"))
