@@ -70,8 +70,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(begins, offsets)
 
 
-def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """For each text its distinct shingles' hashes, ascending.
+def ordered_shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """For each text its shingles' hashes in text order.
 
     A text with fewer words has one shingle, the whole sequence; a text without words has none.
     """
@@ -83,11 +83,16 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         total = mixed(total)
         for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
             if end - begin >= words:
-                yield np.unique(total[begin : end - words + 1])
+                yield total[begin : end - words + 1]
             elif end > begin:
-                short = np.uint64(end - begin)
-                for value in hashes[begin:end]:
-                    short = np.uint64((int(short) * int(_STEP) + int(value)) & 0xFFFFFFFFFFFFFFFF)
-                yield mixed(np.array([short]) ^ _STEP)
+                short = end - begin
+                for value in hashes[begin:end].tolist():
+                    short = (short * int(_STEP) + value) & 0xFFFFFFFFFFFFFFFF
+                yield mixed(np.array([short], np.uint64) ^ _STEP)
             else:
                 yield np.zeros(0, np.uint64)
+
+
+def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """For each text its distinct shingles' hashes, ascending."""
+    return map(np.unique, ordered_shingles(texts, words))
