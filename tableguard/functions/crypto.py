@@ -27,22 +27,22 @@ KEY_COLUMN = "_column_key"
 def derive_key(passphrase: str) -> bytes:
     """The 32-byte AES-256 key of a passphrase: its SHA-256 digest.
 
-    The same derivation is available in SQL (``unhex(sha2(p, 256))``), so the
-    SQL functions ``encrypt_field`` / ``decrypt_field`` and the DataFrame
-    operators read each other's ciphertexts.  Use a high-entropy passphrase.
+    The SQL functions ``encrypt_field`` / ``decrypt_field`` and the DataFrame
+    operators share it, so they read each other's ciphertexts.  Use a high-entropy passphrase.
     """
     return hashlib.sha256(passphrase.encode("utf-8")).digest()
 
 
-SQL_KEY = "unhex(sha2({p}, 256))"
+def key_row(spark: SparkSession, passphrase: str) -> DataFrame:
+    """One row with the derived key."""
+    return spark.createDataFrame([(0, bytearray(derive_key(passphrase)))],
+                                T.StructType([T.StructField("_kj", T.IntegerType()),
+                                              T.StructField(KEY_COLUMN, T.BinaryType())]))
 
 
 def with_key(df: DataFrame, passphrase: str) -> DataFrame:
     """Attach the derived key as a column through a broadcast one-row join."""
-    spark: SparkSession = df.sparkSession
-    key = spark.createDataFrame([(0, bytearray(derive_key(passphrase)))],
-                                T.StructType([T.StructField("_kj", T.IntegerType()),
-                                              T.StructField(KEY_COLUMN, T.BinaryType())]))
+    key = key_row(df.sparkSession, passphrase)
     return df.withColumn("_kj", F.lit(0)).join(F.broadcast(key), "_kj").drop("_kj")
 
 

@@ -17,7 +17,8 @@ UNICODE_WHITE_SPACE = (
 )
 
 # Plain decimal text: optional minus, digits, optional point with one or two digits.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# The end is \z: $ would also match before a final line break.
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def strip_white_space(c: Column) -> Column:

@@ -84,8 +84,9 @@ def distinct_log(log: DataFrame) -> DataFrame:
 
 
 def audit_summary(log: DataFrame) -> DataFrame:
-    return distinct_log(log).select("log_id", "table_name", "operation", "changed_by", "changed_at",
-                                    summary_label().alias("summary"))
+    """One labelled row per log_id; the images are read for the label and not shuffled."""
+    return distinct_log(log.select("log_id", "table_name", "operation", "changed_by", "changed_at",
+                                   summary_label().alias("summary")))
 
 
 def field_changes(log: DataFrame) -> DataFrame:

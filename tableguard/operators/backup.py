@@ -12,13 +12,14 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableguard.functions.checksum import checksum_text, compare_tables, row_hashes
 from tableguard.functions.crypto import ENCRYPTED_FLAG
-from tableguard.functions.text import insert_statement
+from tableguard.functions.text import insert_statement, utc
 from tableguard.sources import store
 
 # Text formats of the portable JSON dump: dates as YYYY-MM-DD, instants as
@@ -317,7 +318,7 @@ def retention_plan(inventory: DataFrame, as_of: _dt.datetime, days: int = 30, pa
     ``inventory``: (snapshot_name, created_at).  Snapshots listed in
     ``needed`` (bases that live deltas depend on) are kept.  Nothing is deleted.
     """
-    age_days = F.floor((F.unix_seconds(F.lit(as_of).cast("timestamp")) - F.unix_seconds(F.col("created_at"))) / 86400)
+    age_days = F.floor((F.unix_seconds(utc(as_of)) - F.unix_seconds(F.col("created_at"))) / 86400)
     due = inventory.filter(age_days > days)
     if pattern:
         due = due.filter(F.col("snapshot_name").rlike(pattern))
@@ -385,15 +386,17 @@ def archive_increment(spark: SparkSession, log: DataFrame, archive_path: str, ke
     The archive is a Parquet folder partitioned by ``increment``.  Rows whose
     ``key`` is already archived are skipped (de-duplication by log position,
     not by file), so a rerun or a restart after a crash adds nothing twice:
-    the append is committed atomically as one job.  Returns one row:
+    the append is committed atomically as one job.  An archive that can't be
+    read raises, and nothing is appended.  Returns one row:
     first_log_id, last_log_id (NULL when nothing was added) and rows_added.
     """
     try:
         existing = spark.read.parquet(archive_path)
-        last = existing.agg(F.max("increment")).first()[0]
-    except Exception:  # no archive yet: the first run archives everything
-        existing = None
-        last = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        existing = None  # the first run archives everything
+    last = None if existing is None else existing.agg(F.max("increment")).first()[0]
     increment = 0 if last is None else int(last) + 1
     new = log.distinct()
     if existing is not None:

@@ -106,17 +106,23 @@ def success_after_failures(attempts: DataFrame, minutes: int = 30,
         )
     ).withColumn("t_us", F.unix_micros(F.col("attempted_at").cast("timestamp")))
     b = F.floor(F.col("t_us") / F.lit(width_us))
-    # One pass: a failure lands in its own bucket and the next, a success in its own.
-    both = base.withColumn("f", F.when(F.col("success"), F.lit(0)).otherwise(F.lit(1))).withColumn(
-        "bucket", F.explode(F.when(F.col("success"), F.array(b)).otherwise(F.array(b, b + 1))))
+    # A failure counts from the next microsecond until the window has passed: one event adds it and
+    # one takes it back, so a single running sum serves every success, however many failures precede.
+    # Failures go to their own bucket and the next, successes to their own.
+    def event(bucket: Column, at: Column, change: int) -> Column:
+        return F.struct(bucket.alias("bucket"), at.alias("at"), F.lit(change).alias("change"))
+
+    t = F.col("t_us")
+    failed = F.array(*(event(k, at, change) for k in (b, b + 1) for at, change in ((t + 1, 1), (t + width_us + 1, -1))))
+    both = base.withColumn("event", F.explode(F.when(F.col("success"), F.array(event(b, t, 0))).otherwise(failed)))
     w = (
-        Window.partitionBy("username", "ip_address", "bucket")
-        .orderBy("t_us")
-        .rangeBetween(-width_us, -1)
+        Window.partitionBy("username", "ip_address", "event.bucket")
+        .orderBy("event.at")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    counted = both.withColumn("failures_before", F.sum("f").over(w))
+    counted = both.withColumn("failures_before", F.sum("event.change").over(w))
     return (
-        counted.filter((F.col("f") == 0) & (F.col("failures_before") >= min_failures))
+        counted.filter(F.col("success") & (F.col("failures_before") >= min_failures))
         .select("attempt_id", "username", "ip_address", "attempted_at",
                 F.col("failures_before").cast("long").alias("failures_before"))
     )

@@ -64,14 +64,20 @@ def update_encrypted(df: DataFrame, col: str, where, factor: str, passphrase: st
     return keyed.select(*out, hit.alias("changed"))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Deal few bytes of rows to all cores: hashing takes far longer than moving them."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def hash_secrets(df: DataFrame, col: str, out_col: str, iterations: int) -> DataFrame:
     """Salted PBKDF2 hash of each secret; equal secrets get different hashes."""
-    return df.withColumn(out_col, crypto.hash_udf(iterations)(F.col(col)))
+    return _spread(df).withColumn(out_col, crypto.hash_udf(iterations)(F.col(col)))
 
 
 def verify_pairs(df: DataFrame, secret: str, stored: str, out_col: str = "verified") -> DataFrame:
     """Add whether ``stored`` verifies ``secret``, hashing each distinct pair once."""
     pairs = df.select(secret, stored).filter(F.col(secret).isNotNull() & F.col(stored).isNotNull()).distinct()
+    pairs = _spread(pairs)
     checked = pairs.withColumn(out_col, crypto.verify_udf()(F.col(secret), F.col(stored)))
     out = df.join(checked, [secret, stored], "left")
     return out.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(False)))

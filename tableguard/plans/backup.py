@@ -211,7 +211,7 @@ CSV_ROUNDTRIP_SQL = "SELECT id, status FROM appointments WHERE status <> 'cancel
 def encrypted_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot the company tables with salaries encrypted; encrypted columns are in the manifest."""
     db = _all(spark, root, ["employees", "user_accounts"])
-    protected = {"employees": protect.encrypt_columns(db["employees"], ["salary"], passphrase(spark)),
+    protected = {"employees": protect.encrypt_columns(db["employees"], ["salary"], passphrase()),
                  "user_accounts": db["user_accounts"]}
     _, manifest = backup.write_snapshot(spark, protected, new_run_dir(spark, "encrypted_snapshot"), "full",
                                         SNAPSHOT_TIME)
@@ -339,7 +339,7 @@ def retention_plan_report(spark: SparkSession, root: str) -> DataFrame:
     inventory = days.select(
         F.concat(F.lit("full_"), F.date_format("day", "yyyyMMdd"), F.lit("_020000")).alias("snapshot_name"),
         (F.col("day").cast("timestamp") + F.expr("INTERVAL 2 HOURS")).alias("created_at"))
-    newest = inventory.filter(F.col("created_at") <= F.lit(SNAPSHOT_TIME).cast("timestamp")).agg(
+    newest = inventory.filter(F.col("created_at") <= utc(SNAPSHOT_TIME)).agg(
         F.max("snapshot_name").alias("snapshot_name"))
     return backup.retention_plan(inventory, SNAPSHOT_TIME, RETENTION_DAYS, pattern="^full_", needed=newest)
 

@@ -1,15 +1,16 @@
 """Company-database jobs: write rules, access control, protection and audit.
 
-Encryption jobs take their passphrase from the session setting
-``spark.tableguard.passphrase``; when it is unset a random one is drawn for
-the run, so no secret is ever written in code.
+Encryption jobs take their passphrase from the environment variable
+``TABLEGUARD_PASSPHRASE``; when it is unset a random one is drawn for the
+process, so no secret is ever written in code.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import secrets
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tableguard.sources.store import write_parquet, write_tables
 
 AS_OF = _dt.datetime(2026, 7, 1)
 AS_OF_DATE = _dt.date(2026, 7, 1)
-PASSPHRASE_SETTING = "spark.tableguard.passphrase"
+PASSPHRASE_VARIABLE = "TABLEGUARD_PASSPHRASE"
 PUBLIC_EMPLOYEE_COLUMNS = ["employee_id", "first_name", "last_name", "email", "department", "job_title",
                            "hire_date"]
 HOSPITAL_WRITE_TABLES = ("appointments", "patients", "treatments", "prescriptions", "stays", "doctors")
@@ -60,12 +61,17 @@ POLICY_CASES = [
 ]
 
 
-def passphrase(spark: SparkSession) -> str:
-    value = spark.conf.get(PASSPHRASE_SETTING, None)
-    if not value:
-        value = secrets.token_urlsafe(24)
-        spark.conf.set(PASSPHRASE_SETTING, value)
-    return value
+def passphrase() -> str:
+    """The column passphrase from the environment of the submitting process, or one drawn for this process.
+
+    It never becomes a Spark setting: those are written to the event log.
+    """
+    return os.environ.get(PASSPHRASE_VARIABLE) or _drawn_passphrase()
+
+
+@lru_cache(maxsize=1)
+def _drawn_passphrase() -> str:
+    return secrets.token_urlsafe(24)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -211,13 +217,14 @@ ORDER BY department ASC NULLS LAST, last_name, employee_id LIMIT 10 OFFSET 20
 # --- access control -------------------------------------------------------------------
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
-    return audit.distinct_log(_t(spark, root, "audit_log"))
+    """Each write once, without its row images."""
+    return audit.distinct_log(_t(spark, root, "audit_log").select("log_id", "changed_by", "table_name", "operation"))
 
 
 def authorize_report(spark: SparkSession, root: str) -> DataFrame:
     """Each recorded write labelled allowed or denied under the grants."""
     grants = access.expand_grants(spark, GRANTS, catalog.ALL_TABLES)
-    req = _requests(spark, root).select("log_id", "changed_by", "table_name", "operation")
+    req = _requests(spark, root)
     return access.authorize(req, grants, "changed_by", "table_name", "operation")
 
 
@@ -294,7 +301,7 @@ PROTECTED_PUBLISH_SQL = PUBLIC_VIEW_SQL + " WHERE department = 'Sales'"
 def encrypt_report(spark: SparkSession, root: str) -> DataFrame:
     """Employees with the salary column encrypted (AES-256-GCM, base64)."""
     emp = _t(spark, root, "employees")
-    enc = protect.encrypt_columns(emp, ["salary"], passphrase(spark))
+    enc = protect.encrypt_columns(emp, ["salary"], passphrase())
     out = new_run_dir(spark, "encrypt_columns")
     stored = write_parquet(enc, f"{out}/employees")
     return stored.select("employee_id", "salary")
@@ -303,7 +310,7 @@ def encrypt_report(spark: SparkSession, root: str) -> DataFrame:
 def decrypt_report(spark: SparkSession, root: str, role: str = "hr_manager") -> DataFrame:
     """Salaries decrypted again for a permitted role from the encrypted copy."""
     emp = _t(spark, root, "employees")
-    key = passphrase(spark)
+    key = passphrase()
     out = new_run_dir(spark, "decrypt_columns")
     enc = write_parquet(protect.encrypt_columns(emp, ["salary"], key), f"{out}/employees_encrypted")
     return protect.decrypt_columns(enc, ["salary"], key, role).select("employee_id", "salary")
@@ -315,7 +322,7 @@ DECRYPT_SQL = "SELECT employee_id, salary FROM employees"
 def raise_salary_report(spark: SparkSession, root: str) -> DataFrame:
     """Raise encrypted Finance salaries by 10% without exposing plaintext outside tasks."""
     emp = _t(spark, root, "employees")
-    key = passphrase(spark)
+    key = passphrase()
     out = new_run_dir(spark, "raise_encrypted_salary")
     enc = write_parquet(protect.encrypt_columns(emp, ["salary"], key), f"{out}/employees_encrypted")
     raised = write_parquet(protect.update_encrypted(enc, "salary", F.col("department") == "Finance", "1.10", key),

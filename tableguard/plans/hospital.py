@@ -307,7 +307,7 @@ FROM patients GROUP BY national_id HAVING count(*) >= 2
 def validated_load_report(spark: SparkSession, root: str) -> DataFrame:
     """Load the hospital tables, split valid from quarantined rows, and report counts.
 
-    Each table is written once, partitioned by ``status`` (``valid`` rows and
+    Each table is written once, partitioned by ``load_outcome`` (``valid`` rows and
     ``quarantined`` rows with their reasons), all tables concurrently; the
     report is counted from the stored files in one job and written last.
     Rows are never dropped: valid plus quarantined equals read.
@@ -318,18 +318,20 @@ def validated_load_report(spark: SparkSession, root: str) -> DataFrame:
     tagged = {}
     for t in catalog.HOSPITAL_TABLES:
         rows = rules.quarantine_reasons(db, t, table_rules.get(t, []), catalog.HOSPITAL_FKS)
-        tagged[t] = rows.withColumn("status", F.when(F.size("reasons") == 0, "valid").otherwise("quarantined"))
+        if "load_outcome" in db[t].columns:
+            raise ValueError(f"{t} has a column load_outcome, which marks the rows written")
+        tagged[t] = rows.withColumn("load_outcome", F.when(F.size("reasons") == 0, "valid").otherwise("quarantined"))
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=8) as pool:
-        for f in [pool.submit(write_parquet, df, f"{out}/tables/table_name={t}", "zstd", ["status"])
+        for f in [pool.submit(write_parquet, df, f"{out}/tables/table_name={t}", "zstd", ["load_outcome"])
                   for t, df in tagged.items()]:
             f.result()
     stored = spark.read.parquet(f"{out}/tables")
     counts = stored.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("status") == "valid").alias("rows_valid"),
-        F.count_if(F.col("status") == "quarantined").alias("rows_quarantined"),
+        F.count_if(F.col("load_outcome") == "valid").alias("rows_valid"),
+        F.count_if(F.col("load_outcome") == "quarantined").alias("rows_quarantined"),
     )
     names = spark.createDataFrame([(t,) for t in catalog.HOSPITAL_TABLES], "table_name string")
     report = names.join(counts, "table_name", "left").select(

@@ -10,7 +10,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableguard.functions.crypto import SQL_KEY
+from tableguard.functions.crypto import KEY_COLUMN, key_row
+from tableguard.plans.company import passphrase
 from tableguard.session import new_run_dir, use_utc
 from tableguard.sources import catalog
 from tableguard.sources.catalog import read_table, table_path
@@ -76,17 +77,18 @@ FROM f GROUP BY ALL HAVING count(*) >= 3
 
 
 def register_sql_functions(spark: SparkSession, attempts_view: str = "login_attempts",
-                           as_of: _dt.datetime | None = None) -> None:
+                           as_of: _dt.datetime | None = None, secret: str | None = None) -> None:
     """Make the detector, encryption and decryption callable from SQL in this session.
 
     ``suspicious_login_activity(minutes DEFAULT 30, threshold DEFAULT 3)`` is a
     table function over ``attempts_view`` with the trailing window ending at
-    ``as_of`` (default: now, fixed at registration).  ``encrypt_field(value,
-    passphrase)`` and ``decrypt_field(value, passphrase)`` use AES-256-GCM with
-    the same key derivation as the DataFrame operators.
+    ``as_of`` (default: the time of each call, in UTC).  ``encrypt_field(value)``
+    and ``decrypt_field(value)`` use AES-256-GCM with the key of ``secret``
+    (default: the process's column passphrase), which the DataFrame operators
+    share.  The key is in a temporary view, so no SQL text holds it.
     """
-    as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    stamp = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
+    until = (f"TIMESTAMP_NTZ'{as_of:%Y-%m-%d %H:%M:%S.%f}'" if as_of
+             else "CAST(to_utc_timestamp(current_timestamp(), current_timezone()) AS TIMESTAMP_NTZ)")
     spark.sql(f"""
 CREATE OR REPLACE TEMPORARY FUNCTION suspicious_login_activity(minutes INT DEFAULT 30, threshold INT DEFAULT 3)
 RETURNS TABLE (username STRING, ip_address STRING, attempt_count BIGINT,
@@ -96,17 +98,18 @@ RETURN
          max(attempted_at) AS last_attempt
   FROM (SELECT DISTINCT attempt_id, username, ip_address, attempted_at FROM {attempts_view}
         WHERE success = false
-          AND attempted_at >= TIMESTAMP_NTZ'{stamp}' - make_dt_interval(0, 0, minutes))
+          AND attempted_at >= {until} - make_dt_interval(0, 0, minutes))
   GROUP BY username, ip_address
   HAVING count(*) >= threshold
 """)
-    key = SQL_KEY.format(p="passphrase")
+    key_row(spark, secret or passphrase()).createOrReplaceTempView("tableguard_column_key")
+    key = f"(SELECT max({KEY_COLUMN}) FROM tableguard_column_key)"
     spark.sql(f"""
-CREATE OR REPLACE TEMPORARY FUNCTION encrypt_field(value STRING, passphrase STRING) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION encrypt_field(value STRING) RETURNS STRING
 RETURN base64(aes_encrypt(CAST(value AS BINARY), {key}, 'GCM', 'DEFAULT'))
 """)
     spark.sql(f"""
-CREATE OR REPLACE TEMPORARY FUNCTION decrypt_field(value STRING, passphrase STRING) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION decrypt_field(value STRING) RETURNS STRING
 RETURN CAST(aes_decrypt(unbase64(value), {key}, 'GCM', 'DEFAULT') AS STRING)
 """)
 

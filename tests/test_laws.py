@@ -178,11 +178,11 @@ def test_sql_functions_read_dataframe_ciphertexts(spark):
     spark.createDataFrame([(1, "x", "1.1.1.1", False, dt.datetime(2026, 1, 1))],
                           "attempt_id long, username string, ip_address string, success boolean, "
                           "attempted_at timestamp_ntz").createOrReplaceTempView("tg_attempts")
-    register_sql_functions(spark, "tg_attempts", dt.datetime(2026, 1, 1, 0, 10))
+    register_sql_functions(spark, "tg_attempts", dt.datetime(2026, 1, 1, 0, 10), "test-passphrase-2")
     enc = protect.encrypt_columns(spark.createDataFrame([("42.00",)], "v string"), ["v"], "test-passphrase-2")
     enc.createOrReplaceTempView("tg_enc")
-    assert spark.sql("SELECT decrypt_field(v, 'test-passphrase-2') AS p FROM tg_enc").first().p == "42.00"
-    assert spark.sql("SELECT decrypt_field(encrypt_field('7', 'k'), 'k') AS p").first().p == "7"
+    assert spark.sql("SELECT decrypt_field(v) AS p FROM tg_enc").first().p == "42.00"
+    assert spark.sql("SELECT decrypt_field(encrypt_field('7')) AS p").first().p == "7"
     assert spark.sql("SELECT * FROM suspicious_login_activity(30, 1)").count() == 1
     assert spark.sql("SELECT * FROM suspicious_login_activity()").count() == 0
 
