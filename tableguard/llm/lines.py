@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tableguard.llm.frames import stored, table
 
 WINDOW_LINES = 3
 
 
-@F.udf("string", useArrow=True)
+@F.udf(StringType(), useArrow=True)
 def _without(text: str | None, starts: list[int] | None) -> str | None:
     """Drop the lines that any of the windows covers; windows count non-blank lines only."""
     if text is None:

@@ -61,6 +61,8 @@ def segments(words: list[str], model: ToxicityModel) -> list[tuple[int, int, flo
         total += (k - at) * model.other
         at = k + 1
         first, before, total = k, total, total + model.scores[word]
+        if total <= before:
+            continue
         held = len(found) - 1
         while held >= 0:
             if found[held][2] >= before:
