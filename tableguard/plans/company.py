@@ -218,13 +218,14 @@ ORDER BY department ASC NULLS LAST, last_name, employee_id LIMIT 10 OFFSET 20
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
     """Each write once, without its row images."""
-    return audit.distinct_log(_t(spark, root, "audit_log").select("log_id", "changed_by", "table_name", "operation"))
+    return audit.distinct_log(_t(spark, root, "audit_log").select(
+        "log_id", "changed_by", "changed_at", "table_name", "operation"))
 
 
 def authorize_report(spark: SparkSession, root: str) -> DataFrame:
     """Each recorded write labelled allowed or denied under the grants."""
     grants = access.expand_grants(spark, GRANTS, catalog.ALL_TABLES)
-    req = _requests(spark, root)
+    req = _requests(spark, root).select("log_id", "changed_by", "table_name", "operation")
     return access.authorize(req, grants, "changed_by", "table_name", "operation")
 
 
