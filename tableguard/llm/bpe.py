@@ -22,7 +22,7 @@ import regex
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 20
-MEMO_WORDS = 1 << 19
+MEMO_WORDS = 1 << 20
 MAX_STATES = 1 << 18
 
 
