@@ -12,7 +12,8 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,9 @@ from tableguard.functions.crypto import ENCRYPTED_FLAG
 from tableguard.functions.text import insert_statement, utc
 from tableguard.sources import store
 
+# What reading a missing or damaged table raises.
+UNREADABLE = (PySparkException, Py4JJavaError)
+
 # Text formats of the portable JSON dump: dates as YYYY-MM-DD, instants as
 # ISO-8601 with offset, zone-less timestamps without one, microseconds kept.
 JSON_DUMP_OPTIONS = {
@@ -159,6 +163,23 @@ def stored_digests(spark: SparkSession, folder: str, entries: list[dict]) -> dic
     return found
 
 
+def readable_digests(spark: SparkSession, folder: str, entries: list[dict]) -> dict[str, dict]:
+    """``stored_digests`` without the tables that can't be read.
+
+    All tables are read in one job; only if that fails is each read alone.
+    """
+    try:
+        return stored_digests(spark, folder, entries)
+    except UNREADABLE:
+        found = {}
+        for e in entries:
+            try:
+                found.update(stored_digests(spark, folder, [e]))
+            except UNREADABLE:
+                continue
+        return found
+
+
 def describe_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Tables, schemas, row counts, files and bytes of a snapshot, read from its files."""
     parts = []
@@ -179,15 +200,7 @@ def verify_snapshot(spark: SparkSession, folder: str, min_tables: int = 8, min_b
     table fails its own check instead of the whole report.
     """
     entries = store.manifest_entries(spark, folder)
-    try:
-        found = stored_digests(spark, folder, entries)
-    except Exception:  # fall back to one table at a time to isolate unreadable ones
-        found = {}
-        for e in entries:
-            try:
-                found.update(stored_digests(spark, folder, [e]))
-            except Exception:  # an unreadable table is a failed check, not a crash
-                pass
+    found = readable_digests(spark, folder, entries)
     checks = []
     for e in entries:
         m = found.get(e["table_name"])
@@ -225,24 +238,26 @@ def restore_checked(spark: SparkSession, folder: str, target: str,
                     names: list[str] | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """``restore_snapshot`` that also checks every table against its manifest entry.
 
-    The restored rows' count and content checksum are observed while they
-    are written and compared with the digests the snapshot recorded from its
-    source, so neither side is read again.  Returns (name -> restored table,
-    report of table_name, source_rows, restored_rows, content_equal), where
-    source_rows is the row count the snapshot recorded.
+    Returns (name -> restored table, report of ``check_restored``).
+    """
+    restored = restore_snapshot(spark, folder, target, names)
+    return restored, check_restored(spark, folder, target, names)
+
+
+def check_restored(spark: SparkSession, folder: str, target: str, names: list[str] | None = None) -> DataFrame:
+    """Read restored tables back and compare them with the digests their snapshot recorded.
+
+    One row per table: table_name, source_rows (as the snapshot recorded
+    them), restored_rows (NULL when the table can't be read) and content_equal.
     """
     entries = _chosen_entries(spark, folder, names)
-    sources = {e["table_name"]: store.read_stored(spark, folder, e) for e in entries}
-    paths = {n: f"{target}/{n}" for n in sources}
-    digests = write_observed({paths[n]: df for n, df in sources.items()})
-    restored = {n: spark.read.schema(df.schema).parquet(paths[n]) for n, df in sources.items()}
+    found = readable_digests(spark, target, entries)
     rows = []
     for e in entries:
-        got = digests[paths[e["table_name"]]]
+        got = found.get(e["table_name"], {"row_count": None, "content_checksum": None})
         rows.append((e["table_name"], int(e["row_count"]), got["row_count"],
                      got["row_count"] == e["row_count"] and got["content_checksum"] == e["content_checksum"]))
-    report = spark.createDataFrame(rows, "table_name string, source_rows long, restored_rows long, content_equal boolean")
-    return restored, report
+    return spark.createDataFrame(rows, "table_name string, source_rows long, restored_rows long, content_equal boolean")
 
 
 def restore_report(source: dict[str, DataFrame], restored: dict[str, DataFrame]) -> DataFrame:
@@ -301,6 +316,19 @@ def restore_deleted(live: dict[str, DataFrame], snapshot: dict[str, DataFrame],
     return new, reduce(DataFrame.unionByName, parts)
 
 
+def readable_counts(spark: SparkSession, db: dict[str, DataFrame], workers: int = 8) -> DataFrame:
+    """(table_name, row_count) per table, counted side by side; NULL for a table that can't be read."""
+    def count(df: DataFrame) -> int | None:
+        try:
+            return df.count()
+        except UNREADABLE:
+            return None
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(db)))) as pool:
+        rows = list(zip(db, pool.map(count, db.values())))
+    return spark.createDataFrame(rows, "table_name string, row_count long")
+
+
 def reconcile_counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Expected against actual row counts per table; a missing table is a mismatch."""
     e = expected.select("table_name", F.col("row_count").alias("expected_rows"))

@@ -197,6 +197,13 @@ def validate_amount(df: DataFrame, text_col: str, key: str, on_error: str = "fla
     return out
 
 
+def split_amounts(df: DataFrame, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Quarantine mode of ``validate_amount``: (rows with a valid or no amount, rejected rows), all columns kept."""
+    amount = parse_decimal_text(F.col(text_col))
+    valid = F.col(text_col).isNull() | F.coalesce(amount > 0, F.lit(False))
+    return df.filter(valid), df.filter(~valid)
+
+
 def load_typed(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Coerce rows into ``spec.schema``; (accepted typed rows, rejects with reason).
 

@@ -23,6 +23,7 @@ from tableguard.sources.catalog import read_table, read_tables
 SNAPSHOT_TIME = _dt.datetime(2026, 7, 1, 2, 0, 0)
 AS_OF = _dt.datetime(2026, 7, 1)
 RETENTION_DAYS = 30
+BACKUPS = "backups"
 
 
 def _all(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, DataFrame]:
@@ -65,9 +66,8 @@ def snapshot_manifest_report(spark: SparkSession, root: str) -> DataFrame:
 def restore_full_report(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot, then rebuild every table from the snapshot in a fresh location.
 
-    The snapshot records each source table's digest as it is written and the
-    restore observes the restored rows' digest as they are written; the
-    report compares the two, so the check reads no table a second time.
+    The snapshot records each source table's digest as it is written; the
+    restored files are read back and compared with it.
     """
     db = _all(spark, root)
     run = new_run_dir(spark, "restore_full_snapshot")
@@ -83,18 +83,26 @@ RESTORE_FULL_SQL = "\nUNION ALL\n".join(
 
 def snapshot_inventory(spark: SparkSession, backup_root: str) -> DataFrame:
     """(snapshot_name, created_at) of every committed snapshot under ``backup_root``."""
-    m = spark.read.schema(store.MANIFEST_SCHEMA).json(f"{backup_root}/*/{store.MANIFEST}")
+    m = spark.read.schema(store.MANIFEST_SCHEMA).json(f"{backup_root}/*/*/{store.MANIFEST}")
     return m.groupBy("snapshot_name").agg(F.min(F.col("created_at").cast("timestamp")).alias("created_at"))
 
 
+def due_for_expiry(inventory: DataFrame) -> DataFrame:
+    """Full snapshots over 30 whole days old, but for the newest one, which later deltas still need."""
+    newest = inventory.filter(F.col("snapshot_name").startswith("full_") & (F.col("created_at") <= utc(SNAPSHOT_TIME))).agg(
+        F.max("snapshot_name").alias("snapshot_name"))
+    return backup.retention_plan(inventory, SNAPSHOT_TIME, RETENTION_DAYS, pattern="^full_", needed=newest)
+
+
 def scheduled_backup_report(spark: SparkSession, root: str) -> DataFrame:
     """The nightly job: full snapshot, verification by rereading, and the expiry list.
 
-    The expiry list (snapshots older than 30 days under the same backup
-    folder) is written next to the snapshot; nothing is deleted.
+    Each run has its own folder under the shared ``backup_root``. The expiry
+    list covers the snapshots of all runs there and is written next to the new
+    snapshot; nothing is deleted.
     """
     db = _all(spark, root)
-    run = new_run_dir(spark, "scheduled_backup")
+    run = new_run_dir(spark, BACKUPS)
     folder, manifest = backup.write_snapshot(spark, db, run, "full", SNAPSHOT_TIME)
     name = backup.snapshot_name("full", SNAPSHOT_TIME)
     pairs, unreadable = {}, []
@@ -105,7 +113,7 @@ def scheduled_backup_report(spark: SparkSession, root: str) -> DataFrame:
             unreadable.append(e["table_name"])
     rows = [(name, r["table_name"], r["b_rows"], r["a_rows"] == r["b_rows"] and r["differing_rows"] == 0)
             for r in compare_tables(pairs).collect()] + [(name, t, None, False) for t in unreadable]
-    expiry = backup.retention_plan(snapshot_inventory(spark, run), SNAPSHOT_TIME, RETENTION_DAYS)
+    expiry = due_for_expiry(snapshot_inventory(spark, backup_root(spark)))
     store.write_parquet(expiry.coalesce(1), f"{folder}_expiry")
     return spark.createDataFrame(rows, "snapshot_name string, table_name string, row_count long, verified boolean")
 
@@ -288,7 +296,8 @@ def drill_exit_status(report: DataFrame) -> int:
 
 
 def backup_root(spark: SparkSession) -> str:
-    return f"{work_root(spark)}/tableguard/backups"
+    """The folder under which every nightly run keeps its snapshot."""
+    return f"{work_root(spark)}/tableguard/{BACKUPS}"
 
 
 def _drill_sql() -> str:
@@ -339,9 +348,7 @@ def retention_plan_report(spark: SparkSession, root: str) -> DataFrame:
     inventory = days.select(
         F.concat(F.lit("full_"), F.date_format("day", "yyyyMMdd"), F.lit("_020000")).alias("snapshot_name"),
         (F.col("day").cast("timestamp") + F.expr("INTERVAL 2 HOURS")).alias("created_at"))
-    newest = inventory.filter(F.col("created_at") <= utc(SNAPSHOT_TIME)).agg(
-        F.max("snapshot_name").alias("snapshot_name"))
-    return backup.retention_plan(inventory, SNAPSHOT_TIME, RETENTION_DAYS, pattern="^full_", needed=newest)
+    return due_for_expiry(inventory)
 
 
 RETENTION_PLAN_SQL = """

@@ -11,9 +11,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableguard.operators import logins as L
-from tableguard.session import use_utc
+from tableguard.session import new_run_dir, use_utc
 from tableguard.sources.catalog import read_table
 
 REPORT_AS_OF = _dt.datetime(2026, 7, 1)
@@ -167,8 +168,15 @@ FROM x GROUP BY ALL HAVING count(*) >= 5
 
 
 def login_dedup_report(spark: SparkSession, root: str) -> DataFrame:
-    """The login log without redelivered copies, with late arrivals flagged."""
-    return L.flag_late_rows(_attempts(spark, root))
+    """The login log without redelivered copies, with late arrivals flagged.
+
+    The cleaned log is written partitioned by day, and the stored rows are returned.
+    """
+    cleaned = L.flag_late_rows(_attempts(spark, root))
+    daily = cleaned.withColumn("attempted_day", F.to_date("attempted_at"))
+    out = f"{new_run_dir(spark, 'cleaned_logins')}/login_log"
+    daily.write.partitionBy("attempted_day").parquet(out)
+    return spark.read.schema(daily.schema).parquet(out).select(cleaned.columns)
 
 
 LOGIN_DEDUP_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.ordering import consecutive_ids
 from tableguard.functions.text import parse_decimal_text
-from tableguard.operators import backup, graph, logins
+from tableguard.operators import backup, graph, logins, rules
 from tableguard.session import new_run_dir
 from tableguard.sources import catalog
 
@@ -111,3 +111,51 @@ spark.stop()
     subprocess.run([sys.executable, "-c", code], check=True, env=env, timeout=200)
     logs = [p for p in tmp_path.rglob("*") if p.is_file()]
     assert logs and not any(secret.encode() in p.read_bytes() for p in logs)
+
+
+def _damage(path):
+    """Overwrite the data files of a table that the test itself wrote."""
+    from pathlib import Path
+
+    for file in Path(path.removeprefix("file:")).rglob("part-*.parquet"):
+        file.write_bytes(b"damaged for the test")
+
+
+def test_a_damaged_restore_is_reported(spark):
+    run = new_run_dir(spark, "damaged_restore")
+    db = {"a": spark.range(10), "b": spark.range(5)}
+    folder, _ = backup.write_snapshot(spark, db, run, "full", dt.datetime(2026, 7, 1))
+    _, report = backup.restore_checked(spark, folder, f"{run}/restored")
+    assert all(r.content_equal for r in report.collect())
+    _damage(f"{run}/restored/a")
+    got = {r.table_name: (r.restored_rows, r.content_equal) for r in backup.check_restored(spark, folder, f"{run}/restored").collect()}
+    assert got == {"a": (None, False), "b": (5, True)}
+
+
+def test_an_unreadable_table_is_a_mismatch(spark):
+    run = new_run_dir(spark, "unreadable_table")
+    db = {}
+    for name in "ab":
+        spark.range(3).write.parquet(f"{run}/{name}")
+        db[name] = spark.read.schema("id long").parquet(f"{run}/{name}")
+    expected = backup.readable_counts(spark, db)
+    expected = spark.createDataFrame(expected.collect(), expected.schema)
+    _damage(f"{run}/a")
+    got = {r.table_name: (r.actual_rows, r.verdict) for r in backup.reconcile_counts(expected, backup.readable_counts(spark, db)).collect()}
+    assert got == {"a": (None, "mismatch"), "b": (3, "match")}
+
+
+def test_quarantined_amounts_keep_their_rows(spark):
+    df = spark.createDataFrame([(1, "5.00"), (2, "-1"), (3, "x"), (4, None), (5, "0"), (6, "")], "k long, s string")
+    good, bad = rules.split_amounts(df, "s")
+    assert sorted(r.k for r in good.collect()) == [1, 4] and sorted(r.k for r in bad.collect()) == [2, 3, 5, 6]
+    assert good.columns == bad.columns == df.columns
+
+
+def test_nightly_expiry_sees_the_snapshots_of_earlier_runs(spark):
+    from tableguard.plans import backup as nightly
+
+    for day in (dt.datetime(2026, 5, 1, 2), dt.datetime(2026, 7, 1, 2)):
+        backup.write_snapshot(spark, {"t": spark.range(1)}, new_run_dir(spark, nightly.BACKUPS), "full", day)
+    due = nightly.due_for_expiry(nightly.snapshot_inventory(spark, nightly.backup_root(spark)))
+    assert [(r.snapshot_name, r.age_days) for r in due.collect()] == [("full_20260501_020000", 61)]
