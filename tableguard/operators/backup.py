@@ -9,6 +9,7 @@ handles manifest rows, one per table.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -21,6 +22,8 @@ from pyspark.sql import types as T
 from tableguard.functions.checksum import checksum_text, compare_tables, row_hashes
 from tableguard.functions.crypto import ENCRYPTED_FLAG
 from tableguard.functions.text import insert_statement, utc
+from tableguard.operators.rules import rule_report
+from tableguard.session import ensure_checkpoint_dir
 from tableguard.sources import store
 
 # What reading a missing or damaged table raises.
@@ -62,12 +65,13 @@ def encrypted_columns(df: DataFrame) -> str:
 
 
 def write_snapshot(spark: SparkSession, db: dict[str, DataFrame], target: str, prefix: str,
-                   at: _dt.datetime, names: list[str] | None = None, codec: str = "zstd") -> tuple[str, DataFrame]:
+                   at: _dt.datetime, names: list[str] | None = None, codec: str = "zstd",
+                   rules: dict[str, dict] | None = None) -> tuple[str, DataFrame]:
     """Write ``names`` (default: all) of ``db`` into a new snapshot folder.
 
     Every name is checked before anything is written.  Counts and checksums
-    are computed from the stored files, so the manifest describes what is on
-    disk.  Returns (folder, manifest DataFrame).
+    are taken from the rows as they are written.  ``rules`` (table -> its
+    rules) go into the manifest.  Returns (folder, manifest DataFrame).
     """
     names = list(db) if names is None else list(names)
     unknown = [n for n in names if n not in db]
@@ -82,7 +86,7 @@ def write_snapshot(spark: SparkSession, db: dict[str, DataFrame], target: str, p
             "table_name": n.lower(), "row_count": digests[n]["row_count"], "column_count": len(db[n].columns),
             "content_checksum": digests[n]["content_checksum"], "schema_json": db[n].schema.json(),
             "encrypted_columns": encrypted_columns(db[n]), "snapshot_name": snapshot_name(prefix, at),
-            "created_at": at.isoformat(), "rules_json": store.column_rules_json(db[n]),
+            "created_at": at.isoformat(), "rules_json": json.dumps((rules or {}).get(n, {})),
         })
     return folder, store.write_manifest(spark, folder, entries)
 
@@ -260,6 +264,18 @@ def check_restored(spark: SparkSession, folder: str, target: str, names: list[st
     return spark.createDataFrame(rows, "table_name string, source_rows long, restored_rows long, content_equal boolean")
 
 
+def reinstate_rules(spark: SparkSession, folder: str, restored: dict[str, DataFrame], target: str) -> DataFrame:
+    """Judge restored tables by the rules their snapshot kept; those that hold are stored with the tables.
+
+    Returns the report of ``rules.rule_report``; enabled rules are written to ``target``/_rules.
+    """
+    ensure_checkpoint_dir(spark)
+    kept = {e["table_name"]: json.loads(e["rules_json"]) for e in store.manifest_entries(spark, folder)}
+    report = rule_report(restored, {t: r for t, r in kept.items() if r}).checkpoint()
+    report.filter("enabled").coalesce(1).write.json(f"{target}/_rules")
+    return report
+
+
 def restore_report(source: dict[str, DataFrame], restored: dict[str, DataFrame]) -> DataFrame:
     """(table_name, source_rows, restored_rows, content_equal) per restored table.
 

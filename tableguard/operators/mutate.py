@@ -114,6 +114,35 @@ def cascade_delete(db: dict[str, DataFrame], fks: list[ForeignKey], root: str, w
     return new, reduce(DataFrame.unionByName, report)
 
 
+def merge_duplicates(db: dict[str, DataFrame], table: str, same: str, references: dict[str, str],
+                     key: str = "id") -> tuple[dict[str, DataFrame], DataFrame]:
+    """Merge rows of ``table`` that share a value of ``same`` into the one with the smallest key.
+
+    A column that is NULL in the kept row takes the first value by key among
+    the others. ``references`` (child table -> column) follow to the kept row;
+    rows without a value of ``same`` stay apart. Returns (new tables, one row
+    per removed row: removed_id, kept_id and the rows moved per child table).
+    """
+    rows = db[table]
+    ensure_checkpoint_dir(rows.sparkSession)
+    groups = rows.filter(F.col(same).isNotNull()).groupBy(same).agg(
+        F.min(key).alias("kept_id"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    moved = rows.select(F.col(key).alias("removed_id"), same).join(groups, same).filter(
+        F.col("removed_id") != F.col("kept_id")).select("removed_id", "kept_id", same).checkpoint()
+    values = moved.select(same).distinct()
+    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col(key))).alias(c) for c in rows.columns if c not in (same, key)]
+    merged = rows.join(values, same, "left_semi").groupBy(same).agg(F.min(key).alias(key), *first)
+    new = {**db, table: rows.join(values, same, "left_anti").unionByName(merged).select(rows.columns)}
+    pairs = report = moved.select("removed_id", "kept_id")
+    for child, column in references.items():
+        target = pairs.withColumnRenamed("removed_id", column)
+        followed = db[child].join(target, column, "left").withColumn(column, F.coalesce("kept_id", column))
+        new[child] = followed.select(db[child].columns)
+        counts = db[child].groupBy(F.col(column).alias("removed_id")).agg(F.count(F.lit(1)).alias(child))
+        report = report.join(counts, "removed_id", "left")
+    return new, report.na.fill(0, list(references))
+
+
 def dependent_rows(db: dict[str, DataFrame], fks: list[ForeignKey], root: str, where: Column,
                    key: str = "id") -> DataFrame:
     """(table_name, id) of every dependent row of the chosen roots, roots excluded."""

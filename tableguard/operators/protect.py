@@ -46,6 +46,18 @@ def decrypt_columns(df: DataFrame, cols: list[str], passphrase: str, role: str,
     return keyed.select(*out)
 
 
+def rotate_key(df: DataFrame, cols: list[str], old: str, new: str, role: str) -> DataFrame:
+    """Encrypt columns anew under another passphrase; a value that ``old`` doesn't decrypt fails the job."""
+    return encrypt_columns(decrypt_columns(df, cols, old, role), cols, new)
+
+
+def rotation_check(df: DataFrame, key: str, col: str, old: str, new: str) -> DataFrame:
+    """Each value as ``new`` decrypts it, and whether ``old`` is refused (NULL for a NULL value)."""
+    opened = crypto.with_key(df, new).select(key, F.col(col).alias("_stored"), crypto.decrypt_text(F.col(col)).alias(col))
+    refused = F.when(F.col("_stored").isNotNull(), crypto.decrypt_text(F.col("_stored"), lenient=True).isNull())
+    return crypto.with_key(opened, old).select(key, col, refused.alias("old_key_refused"))
+
+
 def update_encrypted(df: DataFrame, col: str, where, factor: str, passphrase: str) -> DataFrame:
     """Multiply an encrypted decimal column by ``factor`` for rows matching ``where``.
 

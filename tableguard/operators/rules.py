@@ -20,9 +20,8 @@ from tableguard.sources.catalog import ForeignKey, Rule, TableSpec
 
 def broken(rule: Rule) -> Column:
     """True when ``rule`` is violated."""
-    if rule.null_fails:
-        return ~F.coalesce(rule.predicate, F.lit(False))
-    return ~F.coalesce(rule.predicate, F.lit(True))
+    holds = F.expr(rule.predicate) if isinstance(rule.predicate, str) else rule.predicate
+    return ~F.coalesce(holds, F.lit(not rule.null_fails))
 
 
 def broken_rules(rules: list[Rule]) -> Column:
@@ -87,6 +86,35 @@ def orphan_rows(db: dict[str, DataFrame], fks: list[ForeignKey], child_key: str
     return reduce(DataFrame.unionByName, parts)
 
 
+def rule_report(db: dict[str, DataFrame], stored: dict[str, dict]) -> DataFrame:
+    """Rows that break each stored rule, and whether the rule can be enabled.
+
+    ``stored``: table -> its ``checks``, ``keys`` and ``references`` as a
+    snapshot keeps them. One row per rule: table_name, kind, rule,
+    broken_rows (for a key, all rows whose value repeats) and enabled.
+    """
+    parts = []
+
+    def add(rows: DataFrame, table: str, kind: str, rule: str) -> None:
+        parts.append(rows.select(F.lit(table).alias("table_name"), F.lit(kind).alias("kind"), F.lit(rule).alias("rule"),
+                                 F.coalesce("broken_rows", F.lit(0)).cast("long").alias("broken_rows")))
+
+    for table, kept in stored.items():
+        checks = [Rule(**c) for c in kept["checks"]]
+        if checks:
+            counts = db[table].agg(*[F.count_if(broken(r)).alias(r.name) for r in checks])
+            entries = [F.struct(F.lit(table).alias("table_name"), F.lit("check").alias("kind"), F.lit(r.name).alias("rule"),
+                                F.col(r.name).alias("broken_rows")) for r in checks]
+            parts.append(counts.select(F.inline(F.array(*entries))))
+        for columns in kept["keys"]:
+            repeated = unique_key_violations(db, [(table, tuple(columns))])
+            add(repeated.agg(F.sum("occurrences").alias("broken_rows")), table, "unique", ",".join(columns))
+        for reference in kept["references"]:
+            orphans = orphan_rows(db, [ForeignKey(**reference)])
+            add(orphans.agg(F.count(F.lit(1)).alias("broken_rows")), table, "reference", reference["column"])
+    return reduce(DataFrame.unionByName, parts).withColumn("enabled", F.col("broken_rows") == 0)
+
+
 def with_reference_flags(df: DataFrame, db: dict[str, DataFrame], fks: list[ForeignKey]) -> DataFrame:
     """Add ``orphan_of`` (array of foreign-key columns that point to no parent)."""
     flags = []

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tableguard.functions.checksum import compare_tables
 from tableguard.functions.text import utc
 from tableguard.operators import backup, protect, reports, rules
+from tableguard.operators.chain_plan import recovery_chains
 from tableguard.plans.company import passphrase
 from tableguard.session import new_run_dir, use_utc, work_root
 from tableguard.sources import catalog, store
@@ -365,3 +366,63 @@ SELECT snapshot_name, timezone('UTC', created_at) AS created_at, age_days FROM a
 WHERE age_days > 30
   AND snapshot_name <> (SELECT max(snapshot_name) FROM inv WHERE created_at <= TIMESTAMP '2026-07-01 02:00:00')
 """
+
+
+def reinstate_rules_report(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot the hospital tables with their rules, restore them and put back the rules that hold."""
+    db = _all(spark, root, catalog.HOSPITAL_TABLES)
+    run = new_run_dir(spark, "reinstate_table_rules")
+    folder, _ = backup.write_snapshot(spark, db, run, "full", SNAPSHOT_TIME, rules={t: catalog.stored_rules(t) for t in db})
+    restored = backup.restore_snapshot(spark, folder, f"{run}/restored")
+    return backup.reinstate_rules(spark, folder, restored, f"{run}/restored")
+
+
+def _reinstated_sql() -> str:
+    from tableguard.plans import hospital as H
+
+    checks = [(t, "check", r.name) for t, table_rules in catalog.hospital_rules().items() for r in table_rules]
+    keys = [(t, "unique", ",".join(c)) for t, c in catalog.UNIQUE_KEYS if t in catalog.HOSPITAL_TABLES]
+    references = [(fk.child, "reference", fk.column) for fk in catalog.HOSPITAL_FKS]
+    return f"""
+WITH broken AS (
+  SELECT table_name, 'check' AS kind, rule, count(*) AS n FROM ({H.CONSTRAINT_VIOLATIONS_SQL}) GROUP BY ALL
+  UNION ALL SELECT table_name, 'unique', key_columns, sum(occurrences) FROM ({H.UNIQUE_KEY_VIOLATIONS_SQL}) GROUP BY ALL
+  UNION ALL SELECT child_table, 'reference', fk_column, count(*) FROM ({H.ORPHAN_ROWS_SQL}) GROUP BY ALL
+), r(table_name, kind, rule) AS (VALUES {", ".join(map(str, checks + keys + references))})
+SELECT table_name, kind, rule, CAST(coalesce(n, 0) AS BIGINT) AS broken_rows, n IS NULL AS enabled
+FROM r LEFT JOIN broken USING (table_name, kind, rule)
+"""
+
+
+REINSTATE_RULES_SQL = _reinstated_sql()
+
+RECOVERY_TARGET = _dt.datetime(2026, 6, 15, 12)
+
+
+def recovery_chain_report(spark: SparkSession, root: str) -> DataFrame:
+    """For every database, the backups to restore in order to get closest to noon on 15 June."""
+    use_utc(spark)
+    return recovery_chains(read_table(spark, root, "backup_runs"), RECOVERY_TARGET)
+
+
+RECOVERY_CHAIN_SQL = """
+WITH RECURSIVE runs AS (SELECT DISTINCT * FROM backup_runs), ok AS (
+  SELECT run_id, database_name, taken_at FROM runs WHERE status = 'ok' AND kind = 'full'
+  UNION ALL
+  SELECT r.run_id, r.database_name, r.taken_at FROM runs r JOIN ok ON r.base_run_id = ok.run_id AND r.database_name = ok.database_name
+  WHERE r.status = 'ok' AND r.kind IS DISTINCT FROM 'full'
+), chosen AS (
+  SELECT database_name, run_id FROM ok WHERE taken_at <= TIMESTAMPTZ '2026-06-15 12:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY database_name ORDER BY taken_at DESC, run_id DESC) = 1
+), chain AS (
+  SELECT c.database_name, r.run_id, r.kind, r.taken_at, r.base_run_id, 0 AS distance FROM chosen c JOIN runs r USING (run_id)
+  UNION ALL
+  SELECT c.database_name, r.run_id, r.kind, r.taken_at, r.base_run_id, c.distance + 1
+  FROM chain c JOIN runs r ON r.run_id = c.base_run_id WHERE c.kind IS DISTINCT FROM 'full'
+)
+SELECT database_name, CAST(row_number() OVER (PARTITION BY database_name ORDER BY distance DESC) AS INTEGER) AS step, run_id, kind, taken_at
+FROM chain
+UNION ALL
+SELECT DISTINCT database_name, 0, NULL, NULL, NULL FROM runs
+WHERE NOT EXISTS (SELECT 1 FROM chosen c WHERE c.database_name IS NOT DISTINCT FROM runs.database_name)
+"""

@@ -523,3 +523,26 @@ FROM appointments WHERE patient_id IN (SELECT id FROM r)
 UNION ALL SELECT 'stays', 'patient_id', count(*) FROM stays WHERE patient_id IN (SELECT id FROM r)
 UNION ALL SELECT 'treatments', 'patient_id', count(*) FROM treatments WHERE patient_id IN (SELECT id FROM r)
 """
+
+
+# Tables whose rows follow a patient record when it is merged into another.
+PATIENT_REFERENCES = {"appointments": "patient_id", "stays": "patient_id", "treatments": "patient_id"}
+
+
+def merge_patients_report(spark: SparkSession, root: str) -> DataFrame:
+    """Merge patients that share a national id; new versions of all four tables are committed together."""
+    db = _db(spark, root, ["patients", *PATIENT_REFERENCES])
+    new, report = mutate.merge_duplicates(db, "patients", "national_id", PATIENT_REFERENCES)
+    write_tables(spark, new_run_dir(spark, "merge_duplicate_patients"), new)
+    return report
+
+
+MERGE_PATIENTS_SQL = """
+WITH m AS (
+  SELECT id AS removed_id, min(id) OVER (PARTITION BY national_id) AS kept_id FROM patients WHERE national_id IS NOT NULL
+)
+SELECT removed_id, kept_id, (SELECT count(*) FROM appointments WHERE patient_id = removed_id) AS appointments,
+       (SELECT count(*) FROM stays WHERE patient_id = removed_id) AS stays,
+       (SELECT count(*) FROM treatments WHERE patient_id = removed_id) AS treatments
+FROM m WHERE removed_id <> kept_id
+"""

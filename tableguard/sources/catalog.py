@@ -6,10 +6,9 @@ file with a drifted type fails loudly instead of silently changing a column.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, S, SH = T.LongType(), T.StringType(), T.ShortType()
@@ -63,6 +62,11 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The catalogue of backup runs; it describes databases and isn't part of one.
+SCHEMAS["backup_runs"] = _schema(
+    ("run_id", L), ("database_name", S), ("kind", S), ("base_run_id", L), ("taken_at", TS), ("status", S), ("bytes", L),
+)
+
 HOSPITAL_TABLES = [
     "departments", "doctors", "patients", "beds", "appointments", "stays", "treatments",
     "prescriptions",
@@ -108,19 +112,19 @@ HOSPITAL_FKS = [
 
 @dataclass(frozen=True)
 class Rule:
-    """A named value rule.  ``predicate`` must be true for a valid row.
+    """A named value rule.  ``predicate`` must be true for a valid row; as SQL text it can be stored.
 
     ``null_fails`` marks NOT NULL style rules; every other rule passes when its
     predicate is NULL, as SQL CHECK constraints do.
     """
 
     name: str
-    predicate: Column
+    predicate: Column | str
     null_fails: bool = False
 
 
-def _in(c: str, values: list[str]) -> Column:
-    return F.col(c).isin(values)
+def _in(c: str, values: list[str]) -> str:
+    return f"{c} IN ({', '.join(map(repr, values))})"
 
 
 # Value domains of the hospital tables (exact spellings).
@@ -138,8 +142,8 @@ def hospital_rules() -> dict[str, list[Rule]]:
     """Declared value rules of the hospital tables."""
     return {
         "departments": [
-            Rule("floor_range", F.col("floor").between(-2, 20)),
-            Rule("capacity_positive", F.col("capacity") > 0),
+            Rule("floor_range", "floor BETWEEN -2 AND 20"),
+            Rule("capacity_positive", "capacity > 0"),
         ],
         "patients": [
             Rule("sex_domain", _in("sex", SEX_CODES)),
@@ -148,14 +152,14 @@ def hospital_rules() -> dict[str, list[Rule]]:
         "beds": [Rule("status_domain", _in("status", BED_STATUSES))],
         "appointments": [
             Rule("status_domain", _in("status", APPOINTMENT_STATUSES)),
-            Rule("status_not_null", F.col("status").isNotNull(), null_fails=True),
+            Rule("status_not_null", "status IS NOT NULL", null_fails=True),
         ],
         "stays": [
-            Rule("discharge_after_admission", F.col("discharged_at") > F.col("admitted_at")),
+            Rule("discharge_after_admission", "discharged_at > admitted_at"),
         ],
         "prescriptions": [
-            Rule("days_positive", F.col("days") > 0),
-            Rule("days_not_null", F.col("days").isNotNull(), null_fails=True),
+            Rule("days_positive", "days > 0"),
+            Rule("days_not_null", "days IS NOT NULL", null_fails=True),
         ],
     }
 
@@ -177,6 +181,15 @@ UNIQUE_KEYS: list[tuple[str, tuple[str, ...]]] = [
 ]
 
 
+def stored_rules(table: str) -> dict:
+    """The value rules, keys and references of a table in a form that a snapshot can keep."""
+    return {
+        "checks": [asdict(r) for r in hospital_rules().get(table, [])],
+        "keys": [list(columns) for t, columns in UNIQUE_KEYS if t == table],
+        "references": [asdict(fk) for fk in HOSPITAL_FKS if fk.child == table],
+    }
+
+
 @dataclass
 class TableSpec:
     """Everything the write rules need to know about one table."""

@@ -67,11 +67,6 @@ def schema_of(entry: dict) -> T.StructType:
     return T.StructType.fromJson(json.loads(entry["schema_json"]))
 
 
-def column_rules_json(df: DataFrame) -> str:
-    """Per-column nullability and metadata, kept with the snapshot."""
-    return json.dumps({f.name: {"nullable": f.nullable, "metadata": f.metadata} for f in df.schema.fields})
-
-
 def read_stored(spark: SparkSession, folder: str, entry: dict) -> DataFrame:
     """Read one table of a committed folder with the schema stored in its manifest."""
     return spark.read.schema(schema_of(entry)).parquet(f"{folder}/{entry['table_name']}")

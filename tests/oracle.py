@@ -15,7 +15,7 @@ from tableguard.sources.catalog import ALL_TABLES
 def duckdb_rows(root: str, sql: str, zone: str = "UTC") -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute(f"SET TimeZone = '{zone}'")
-    for t in ALL_TABLES:
+    for t in [*ALL_TABLES, "backup_runs"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

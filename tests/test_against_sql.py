@@ -75,6 +75,11 @@ CASES = [
     ("backup", "restore_drill_report", "RESTORE_DRILL_SQL"),
     ("backup", "retention_plan_report", "RETENTION_PLAN_SQL"),
     ("hospital", "cascade_blockers_report", "CASCADE_BLOCKERS_SQL"),
+    ("hospital", "merge_patients_report", "MERGE_PATIENTS_SQL"),
+    ("recovery", "version_history_report", "VERSION_HISTORY_SQL"),
+    ("recovery", "undo_actor_report", "UNDO_ACTOR_SQL"),
+    ("backup", "reinstate_rules_report", "REINSTATE_RULES_SQL"),
+    ("backup", "recovery_chain_report", "RECOVERY_CHAIN_SQL"),
     ("streams", "continuous_archive_report", "CONTINUOUS_ARCHIVE_SQL"),
     ("streams", "streaming_audit_report", "STREAMING_AUDIT_SQL"),
     ("streams", "suspicious_stream_report", "SUSPICIOUS_STREAM_SQL"),
