@@ -70,6 +70,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(begins, offsets)
 
 
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` words in the hashes of one text's words."""
+    _grow_powers(len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(mixed(words.astype(np.uint64)) * _powers[: len(words)], out=sums[1:])
+    many = max(len(words) - length + 1, 0)
+    return mixed((sums[length : length + many] - sums[:many]) * _inverses[:many])
+
+
 def ordered_shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """For each text its shingles' hashes in text order.
 

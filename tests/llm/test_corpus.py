@@ -178,6 +178,31 @@ def test_planted_passages_are_found(spark):
     assert chains.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_whose_parts_occur_earlier_are_found(spark):
+    draw = random.Random(8)
+    part = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    x, y, z = part(30), part(30), part(30)
+    rows = {1: part(40) + x + part(9), 2: y + part(50), 3: part(60) + z, 4: part(21) + x + y + z, 5: x + y + z + part(33)}
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in rows.items()], "doc_id long, text string")
+    assert [tuple(r)[:6] for r in chains.repeated_passages(docs).collect()] == [(5, 0, 90, 4, 21, 111)]
+
+
+def test_every_run_of_fifty_words_seen_before_is_in_a_passage(spark):
+    draw = random.Random(4)
+    lines = [[f"w{draw.randrange(10**6)}" for _ in range(draw.randint(6, 45))] for _ in range(14)]
+    texts = [sum((draw.choice(lines) if draw.random() < 0.9 else [f"n{draw.randrange(10**6)}"] for _ in range(draw.randint(2, 12))), []) for _ in range(150)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found, seen = defaultdict(list), set()
+    for r in chains.repeated_passages(docs).collect():
+        assert r.source_id < r.doc_id and r.end_word - r.first_word >= 50 and r.same >= 0.8
+        found[r.doc_id].append((r.first_word, r.end_word))
+    for k, t in enumerate(texts):
+        runs = [tuple(t[at : at + 50]) for at in range(len(t) - 49)]
+        lost = [at for at, run in enumerate(runs) if run in seen and not any(a <= at and at + 50 <= b for a, b in found[k])]
+        assert not lost, (k, lost)
+        seen.update(runs)
+
+
 def test_packing_round_trip(docs, texts, library):
     size, places, held = 256, defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs, tokenizer_definition(), size).collect():
