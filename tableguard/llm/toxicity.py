@@ -83,22 +83,23 @@ def evidence(totals: list[float], words: int, scale: float) -> float:
     return math.log1p(sum(max(t - chance, 0.0) for t in totals))
 
 
-def sampled(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """(text, toxic) of about ``most`` labelled documents of each class, chosen by a hash of the id."""
+def sampled(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame, dict[int, float]]:
+    """(text, toxic) of about ``most`` labelled documents of each class, chosen by a hash of the id, and each class's share."""
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic is not null")
     share = {r["toxic"]: min(1.0, most / r["count"]) for r in known.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1_000_000)) / 1_000_000
     part = F.coalesce(*(F.when(F.col("toxic") == k, v) for k, v in share.items()), F.lit(0.0))
     chosen = known.filter(draw < part)
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), share
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCS) -> ToxicityModel:
     """Learn from at most about ``most`` documents of either label; ``labels`` are the rows to learn from.
 
-    Without documents of both labels every text gets the score of no evidence.
+    A document counts for all those of its label that it was drawn from, so the odds are those of all
+    labelled documents. Without documents of both labels every text gets the score of no evidence.
     """
-    sample = sampled(docs, labels, most)
+    sample, share = sampled(docs, labels, most)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         seen: dict[str, list[int]] = {}
@@ -115,17 +116,17 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCS) -> Toxicity
     if not clean or not toxic:
         counts.unpersist()
         return ToxicityModel({}, -DECAY, offset=-1.0)
-    prior = PRIOR_DOCS * (F.col("clean") + F.col("toxic")) / (clean + toxic) + 0.5
+    prior = PRIOR_DOCS * (F.col("clean") / share[0] + F.col("toxic") / share[1]) / (clean / share[0] + toxic / share[1]) + 0.5
     a, b = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(a / (toxic + PRIOR_DOCS)) - F.log(b / (clean + PRIOR_DOCS))
     best = counts.select("stem", "clean", "toxic", odds.alias("odds"), (odds / F.sqrt(1 / a + 1 / b)).alias("z")).filter(
         (F.col("z") >= LEAST_Z) & (F.col("odds") >= LEAST_ODDS)).orderBy(F.desc("z"), "stem").limit(MOST_STEMS).collect()
     counts.unpersist()
-    return calibrated(sample, ToxicityModel({r.stem: r.odds for r in best}, -DECAY))
+    return calibrated(sample, ToxicityModel({r.stem: r.odds for r in best}, -DECAY), share)
 
 
-def calibrated(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
-    """Fit K to the best segments of clean texts, then the logistic curve to both labels."""
+def calibrated(sample: DataFrame, model: ToxicityModel, share: dict[int, float]) -> ToxicityModel:
+    """Fit K to the best segments of clean texts, then the logistic curve to both labels, each weighted by 1 / its share."""
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = [stems(t or "") for t in batch["text"].to_pylist()]
@@ -139,11 +140,12 @@ def calibrated(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
     scale = len(clean) / max(sum(r.words * math.exp(-max(r.totals, default=0.0)) for r in clean), 1e-9)
     x = np.array([evidence(r.totals, r.words, scale) for r in rows])
     y = np.array([r.toxic for r in rows], float)
+    stands_for = np.array([1 / share[r.toxic] for r in rows])
     design, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (y - p) - 1e-2 * weights
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
+        slope = design.T @ (stands_for * (y - p)) - 1e-2 * weights
+        curve = (design * (stands_for * p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
         weights += np.clip(np.linalg.solve(curve, slope), -2, 2)
     return ToxicityModel(model.scores, model.other, scale, max(float(weights[0]), 0.0), float(weights[1]))
 

@@ -99,6 +99,16 @@ def test_toxic_texts_are_told_apart(spark):
     assert toxicity.judged("any", toxicity.fit(docs, labels.limit(0)))[0] < 0.5
 
 
+def test_a_smaller_sample_keeps_the_odds_of_toxic(spark):
+    draw = random.Random(2)
+    # Made-up labels: one clean text in ten has the word too, so most texts that have it are clean.
+    rows = [(k, " ".join(draw.choices(["calm", "tree", "water", "stone", "light"], k=40) + ["vilething"] * 2 * (k < 100 or k % 10 == 0)), int(k < 100)) for k in range(3100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    text = " ".join(["calm tree water stone light"] * 8 + ["vilething"] * 2)
+    whole, part = (toxicity.judged(text, toxicity.fit(docs, docs, most))[0] for most in (5000, 300))
+    assert whole == pytest.approx(0.25, abs=0.05) and part == pytest.approx(whole, abs=0.1)
+
+
 def test_later_windows_of_three_lines_go(spark):
     rows = [(1, "a\nb\nc\nd", 0), (2, "x\nb\nc\nd\ny", 0), (3, "a\nb", 0), (4, None, 0), (5, "", 0), (6, "b\n\nc\nd", 0), (7, "q\nq\nq\nq\nq", 0)]
     got = {r.doc_id: r.text for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, starts int")).collect()}
