@@ -4,7 +4,8 @@ A rotation learned on a sample turns vectors into codes of 64 bits that keep the
 are split into 8 substrings, each indexed. Two codes within r bits agree within r / 8 bits in at
 least one substring, so probing the near values of each substring finds every code within r; the
 vectors found are ranked by their true inner products. The radius is the smallest one that holds
-nearly all true neighbours of the sample.
+nearly all true neighbours of the sample. Queries with too few vectors within it, such as those far
+from all clusters, are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -80,8 +81,8 @@ def nearest_hashed(data: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): the k largest inner products found among rows other than the query's own.
 
     Both inputs are (vec_id, x) with arrays of one length. Every row is indexed; the model is fitted to
-    about SAMPLE_ROWS rows. Up to k rows there is nothing to leave out and all are returned. Ties go to
-    the smaller vec_id. Empty input gives no rows.
+    about SAMPLE_ROWS rows. Every query gets k rows, or all others if there are fewer. Ties go to the
+    smaller vec_id. Empty input gives no rows.
     """
     data = stored(data)
     count, longest = data.agg(F.count(F.lit(1)), F.max(F.aggregate("x", F.lit(0.0), lambda a, v: a + v * v))).first()
@@ -92,18 +93,26 @@ def nearest_hashed(data: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     else:
         model = fit(np.array(sample), longest, k)
 
-    def score(asked: np.ndarray, held: np.ndarray) -> np.ndarray:
-        scores = asked @ held.T
-        return scores if model is None else np.where(within(model, asked, held), scores, -np.inf)
-
     def dealt(rows: DataFrame, many: int) -> DataFrame:
         return blocked(rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(-(-many // BLOCK_ROWS), 1)))), ["block"])
 
-    many = queries.count()
-    blocks = -(-many // BLOCK_ROWS)
-    asked = dealt(queries, many).select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
-    held = dealt(data, count).withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(blocks - 1, 0)).cast("long"))))
-    return searched(held.join(asked, "query_block"), score, k)
+    def search(queries: DataFrame, model: HashModel | None) -> DataFrame:
+        def score(asked: np.ndarray, held: np.ndarray) -> np.ndarray:
+            scores = asked @ held.T
+            return scores if model is None else np.where(within(model, asked, held), scores, -np.inf)
+
+        many = queries.count()
+        blocks = -(-many // BLOCK_ROWS)
+        asked = dealt(queries, many).select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
+        held = dealt(data, count).withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(blocks - 1, 0)).cast("long"))))
+        return searched(held.join(asked, "query_block"), score, k)
+
+    if model is None:
+        return search(queries, None)
+    found = stored(search(queries, model))
+    full = found.filter(F.col("rank") == k).select("query_id")
+    short = stored(queries.join(full, F.col("vec_id") == F.col("query_id"), "left_anti"))
+    return found if short.isEmpty() else found.join(full, "query_id", "left_semi").select(found.columns).union(search(short, None))
 
 
 def hashed_report(spark: SparkSession, root: str) -> DataFrame:

@@ -156,6 +156,16 @@ def test_hashed_search_finds_nine_in_ten(vectors):
     assert hamming.nearest_hashed(rows.limit(0), rows.limit(0), 5).count() == 0
 
 
+def test_hashed_search_fills_queries_far_from_all_clusters(spark):
+    draw = np.random.default_rng(6)
+    centres = draw.normal(size=(20, 16))
+    made = np.concatenate([np.repeat(centres, 40, 0) + draw.normal(size=(800, 16)) * 1e-3, draw.normal(size=(8, 16)) * 0.7])
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(made)], "vec_id long, x array<double>")
+    found = hamming.nearest_hashed(rows, rows.filter("vec_id >= 790"), 10).collect()
+    assert Counter(r.query_id for r in found) == dict.fromkeys(range(790, 808), 10)
+    assert {(r.query_id, r["rank"]) for r in found} == {(q, n) for q in range(790, 808) for n in range(1, 11)}
+
+
 def test_similar_documents_equal_brute_force(docs, texts, monkeypatch):
     sets = []
     for t in texts:
