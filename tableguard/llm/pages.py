@@ -1,15 +1,18 @@
 """Main text of web pages by two passes over their blocks.
 
 The first pass labels a block by its link density, length and share of stop words. The second
-gives blocks too short to tell the label of the nearest decided neighbour. Elements that say
-what they hold (nav, footer, a class "comments") decide before the figures do, and if the page
-marks its article, only neighbours inside it count.
+gives blocks too short to tell the label of the nearest decided neighbour. Elements that hold
+something else (nav, footer, a class "comments") decide before the figures do. An article element
+is one more sign: undecided blocks follow the rest of their article, and where articles hold most of
+a page's prose, other blocks must be longer. Elements end where HTML ends them, with or without a tag.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from tableguard.llm.frames import mapped, table
 
 SHORT_CHARS = 70
+LONG_CHARS = 200
 MOST_LINKS = 0.33
 LEAST_STOPWORDS = 0.1
 
@@ -37,24 +41,48 @@ TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|select|svg|iframe|button)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)(?:>|\Z|(?=<))|<[!?][^>]*>?""", re.S | re.I)
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-OUTSIDE = frozenset("nav footer aside form menu dialog".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+OUTSIDE = frozenset("nav footer aside menu dialog".split())
 MAIN = frozenset(("article", "main"))
+TABLE = frozenset("table caption tbody thead tfoot tr td th".split())
+CELL = frozenset("table caption td th".split())
+
+#: What a start tag ends if it is open, and the elements beyond which it ends nothing.
+ENDS = dict.fromkeys("""address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
+header hr main menu nav ol p pre section table ul""".split(), (frozenset(["p"]), CELL)) | {
+    "li": (frozenset(["li"]), CELL | {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), CELL | {"dl"})),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), frozenset(["table", "tr"]))),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (frozenset(["tbody", "thead", "tfoot", "caption"]), frozenset(["table"]))),
+}
 HINT = re.compile(
     r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|modal"""
     r"""|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b""", re.I)
 
 
-def blocks(page: str) -> list[tuple[str, int, bool | None, bool]]:
-    """(text, characters in links, True inside the article or False inside other elements, whether the page has an article)."""
-    found: list[tuple[str, int, bool | None]] = []
+class Block(NamedTuple):
+    """A text, how many of its characters are in links, and where it is: its article's number (0: none), in a form, in another element."""
+
+    text: str
+    linked: int
+    article: int = 0
+    form: bool = False
+    outside: bool = False
+
+
+def blocks(page: str) -> list[Block]:
+    """The page's texts between the tags of elements that aren't inline, in order."""
+    found: list[Block] = []
     text, linked, in_link = [], 0, False
-    outside, depth, main, any_main = "", 0, 0, False
+    nowhere = (0, False, False)
+    elements, opened, articles = [("", nowhere)], Counter(), 0  # open elements with article, form and outside
     at = 0
 
     def close() -> None:
         nonlocal text, linked
         if said := " ".join(html.unescape("".join(text)).split()):
-            found.append((said, linked, False if outside else True if main else None))
+            found.append(Block(said, linked, *elements[-1][1]))
         text, linked = [], 0
 
     def add(piece: str) -> None:
@@ -62,6 +90,21 @@ def blocks(page: str) -> list[tuple[str, int, bool | None, bool]]:
         text.append(piece)
         linked += len(piece.strip()) * in_link
 
+    def end(names: frozenset[str], bounds: frozenset[str], inline: bool = False) -> None:
+        """End the innermost open element of these names and all in it, unless one of ``bounds`` is nearer."""
+        if not any(opened[n] for n in names):
+            return
+        for k in range(len(elements) - 1, 0, -1):
+            name = elements[k][0]
+            if name in names:
+                if not inline or elements[k - 1][1] != elements[-1][1]:
+                    close()
+                opened.subtract(e[0] for e in elements[k:])
+                del elements[k:]
+                return
+            if name in bounds or inline and name not in INLINE:
+                return
+
     for m in TAG.finditer(page):
         if m.start() > at:
             add(page[at : m.start()])
@@ -73,56 +116,83 @@ def blocks(page: str) -> list[tuple[str, int, bool | None, bool]]:
             in_link = not ends
         elif name == "br":
             text.append(" ")
-        if name in INLINE and not (m[4] and HINT.search(m[4])):
-            if not (outside == name):
-                continue
-        else:
+        inline = name in INLINE
+        if not inline:
             close()
-        if outside:
-            depth += (-1 if ends else 1) * (name == outside)
-            if depth <= 0:
+        if ends:
+            end(frozenset([name]), frozenset(["table"]) if name in TABLE else CELL, inline)
+            continue
+        if name in ENDS:
+            end(*ENDS[name])
+        if name in VOID:
+            continue
+        article, form, outside = place = elements[-1][1]
+        if not outside:
+            if name in OUTSIDE or name == "header" and not article or m[4] and name not in ("body", "html") and HINT.search(m[4]):
+                place = (article, form, True)
+            elif name in MAIN and not article:
+                articles += 1
+                place = (articles, False, False)
+            elif name == "form":
+                place = (article, True, False)
+            if inline and place[2]:
                 close()
-                outside = ""
-        elif not ends and (name in OUTSIDE or name == "header" and not main or m[4] and name not in ("body", "html") and HINT.search(m[4])):
-            outside, depth = name, 1
-        elif name in MAIN:
-            main = max(main + (-1 if ends else 1), 0)
-            any_main = True
+        elements.append((name, place))
+        opened[name] += 1
     if at < len(page):
         add(page[at:])
     close()
-    return [(*b, any_main) for b in found]
+    return found
 
 
-def first_label(text: str, linked: int, inside: bool | None, has_main: bool) -> bool | None:
-    """True: main text, False: boilerplate, None: can't be told from the block alone."""
-    if inside is False or has_main and not inside or linked > MOST_LINKS * len(text):
-        return False
-    if len(text) < SHORT_CHARS:
-        return None
+def stopword_share(text: str) -> float:
     words = text.lower().split()
-    if sum(w.strip(".,;:!?") in STOPWORDS for w in words) >= LEAST_STOPWORDS * len(words):
-        return True
-    return None if inside else False
+    return sum(w.strip(".,;:!?") in STOPWORDS for w in words) / max(len(words), 1)
+
+
+def first_labels(found: list[Block]) -> list[bool | None]:
+    """True: main text, False: boilerplate, None: can't be told from the block alone.
+
+    A form is boilerplate unless it holds most of the page's text. Where no long block has stop words, the
+    language isn't known, and length alone tells.
+    """
+    inner = [b for b in found if not b.outside]
+    page_form = 2 * sum(len(b.text) for b in inner if b.form) > sum(len(b.text) for b in inner)
+    out = [b.outside or b.form and not page_form or b.linked > MOST_LINKS * len(b.text) for b in found]
+    shares = [0.0 if o or len(b.text) < SHORT_CHARS else stopword_share(b.text) for b, o in zip(found, out, strict=True)]
+    least = LEAST_STOPWORDS if max(shares, default=0) >= LEAST_STOPWORDS else 0
+    prose = [not o and len(b.text) >= SHORT_CHARS and s >= least for b, o, s in zip(found, out, shares, strict=True)]
+    marked, other = (sum(len(b.text) for b, p in zip(found, prose, strict=True) if p and bool(b.article) == side) for side in (True, False))
+    labels: list[bool | None] = []
+    for b, o, p in zip(found, out, prose, strict=True):
+        if o:
+            labels.append(False)
+        elif p:
+            labels.append(True if b.article or marked <= other or len(b.text) >= LONG_CHARS else None)
+        else:
+            labels.append(None if b.article or len(b.text) < SHORT_CHARS else False)
+    return labels
 
 
 def main_text(page: str) -> str:
     """The page's main blocks in order, joined by one space."""
     found = blocks(page)
-    labels = [first_label(*b) for b in found]
-    reach = [k for k, b in enumerate(found) if b[2] or not b[3]]
-    decided = [k for k in reach if labels[k] is not None]
+    labels = first_labels(found)
+    good = {b.article for b, label in zip(found, labels, strict=True) if label}
+    # Other blocks follow their neighbours outside the articles. A menu or an ad says nothing about what is beside it.
+    decided = [k for k, b in enumerate(found) if not b.article and not b.outside and labels[k] is not None]
     kept, before = [], 0
-    for k, (text, _, inside, _) in enumerate(found):
+    for k, b in enumerate(found):
         while before < len(decided) and decided[before] < k:
             before += 1
         label = labels[k]
-        if label is None:
-            near = [j for j in (*decided[max(before - 1, 0) : before], *decided[before : before + 1])]
-            label = labels[min(near, key=lambda j: (abs(j - k), not labels[j]))] if near else bool(inside)
-            label = label or bool(inside)
+        if label is None and b.article:
+            label = b.article in good or not good
+        elif label is None:
+            near = decided[max(before - 1, 0) : before + 1]
+            label = bool(near) and labels[min(near, key=lambda j: (abs(j - k), not labels[j]))]
         if label:
-            kept.append(text)
+            kept.append(b.text)
     return " ".join(kept)
 
 

@@ -124,6 +124,35 @@ def test_pages_keep_the_article_only():
     assert pages.main_text("") == "" and pages.main_text("<") == ""
 
 
+BODY = "The river runs to the sea and it is as old as the hills that stand by it in the north of the land."
+
+
+@pytest.mark.parametrize("page", [
+    f"<head><link id='cookie-notice-css' href=x></head><body><p>{BODY}</p>",
+    f"<article><img class=banner src=x><p>{BODY}</p></article>",
+    f"<p>{BODY}</p><hr class='ad'>",
+    f"<div><p class=notice>We use it.<p>{BODY}</div>",
+    f"<ul><li class=share>Share it<li>{BODY}</ul>",
+    f"<div><div class=ad>Buy <span>it</div></div><p>{BODY}</p>",
+    f"<body><form action=x><input name=q><article><p>{BODY}</p></article></form>",
+    f"<body><form action=x><div><p>{BODY}</p></div></form>",
+])
+def test_pages_go_on_after_elements_without_an_end_tag_and_in_forms(page):
+    assert pages.main_text(page) == BODY
+
+
+def test_articles_are_one_sign_among_others():
+    cards = "<article><h3>More hills</h3><p>Read on</p></article>" * 3
+    assert pages.main_text(f"<div><p>{BODY}</p><p>{BODY}</p></div>{cards}") == f"{BODY} {BODY}"
+    assert pages.main_text(f"<article><p>{BODY}</p><p>{BODY}</p></article><div>{BODY}</div>") == f"{BODY} {BODY}"
+    assert pages.main_text(f"<article><p>{BODY}</p></article><div>{BODY} {BODY} {BODY}</div>").count(BODY) == 4
+
+
+def test_pages_in_other_languages_keep_their_text():
+    text = "Река течёт к морю, и она так же стара, как холмы, которые стоят у неё на севере этой земли."
+    assert pages.main_text(f"<nav><a href=x>Дом</a></nav><div><p>{text}</p><p>Коротко.</p></div><footer>{text}</footer>") == f"{text} Коротко."
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     made = np.random.default_rng(2).normal(size=(700, 12)).round(1)
