@@ -1,6 +1,7 @@
 """Toxic passages: maximum-scoring segments of word log-odds.
 
-Words are cut to their first letters, which joins inflected forms in most languages. Each stem
+Words are cut to their first letters, which joins inflected forms in most languages. Scripts that
+don't part words by spaces give every pair of neighbouring characters instead. Each stem
 scores the log of how much likelier it is in toxic documents, with a Dirichlet prior that gives
 rare stems the frequencies of all text; every other word scores slightly below zero. All
 maximal segments with positive totals are found in one scan. Totals of chance segments follow an
@@ -28,7 +29,11 @@ LEAST_ODDS = 1.0
 MOST_STEMS = 50_000
 SAMPLE_DOCS = 20_000
 DECAY = 0.05
-WORD = re.compile(r"[^\W\d_]+")
+#: Thai, Lao, Myanmar, Khmer, kana and Chinese characters, with the marks that belong to them.
+UNSPACED = "\u0e00-\u0e4e\u0e80-\u0ece\u1000-\u103f\u1780-\u17d3\u3005\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U000323af"
+WORD = re.compile(rf"[{UNSPACED}](?=([{UNSPACED}]?))|(?:(?![{UNSPACED}])[^\W\d_])+")
+SPACED = re.compile(r"[^\W\d_]+")
+ANY_UNSPACED = re.compile(f"[{UNSPACED}]")
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,11 @@ class ToxicityModel:
 
 
 def stems(text: str) -> list[str]:
-    return [w[:STEM_LETTERS] for w in WORD.findall(text.lower())]
+    """The first letters of each word; in unspaced scripts each character with the next one, the last of a run alone."""
+    text = text.lower()
+    if not ANY_UNSPACED.search(text):
+        return [w[:STEM_LETTERS] for w in SPACED.findall(text)]
+    return [(m[0] + (m[1] or ""))[:STEM_LETTERS] for m in WORD.finditer(text)]
 
 
 def segments(words: list[str], model: ToxicityModel) -> list[tuple[int, int, float]]:

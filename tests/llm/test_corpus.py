@@ -87,6 +87,11 @@ def test_segments_are_the_maximal_ones():
     assert toxicity.segments([], model) == []
 
 
+def test_unspaced_scripts_are_scored_to_their_end():
+    assert toxicity.stems("Rivers 河流入大海。ok Älteste") == ["river", "河流", "流入", "入大", "大海", "海", "ok", "ältes"]
+    assert toxicity.stems("x河y") == ["x", "河", "y"]
+
+
 def test_toxic_texts_are_told_apart(spark):
     draw = random.Random(1)
     rows = [(k, " ".join(draw.choices(["calm", "tree", "water", "stone", "light"], k=80) + ["vilething"] * (2 * (k % 4 == 0))), int(k % 4 == 0)) for k in range(300)]
