@@ -223,9 +223,22 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """All columns of the rows of ``docs`` whose document is the smallest of its component."""
-    kept = similar_documents(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """All columns of one row for each document of ``docs`` that is the smallest of its component.
+
+    Of rows that share a doc_id the one with the least text stays, in code point order. Rows whose doc_id is
+    NULL can't be told apart, so all of them stay and none is compared.
+    """
+    known = docs.filter("doc_id is not null")
+    kept = stored(similar_documents(known).groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("least"), F.count(F.lit(1)).alias("copies")).filter("least").select(
+        F.col("doc_id").alias("kept_id"), "copies"))
+    same = F.col("doc_id") == F.col("kept_id")
+    rows = known.join(kept.filter("copies = 1"), same, "left_semi").union(docs.filter("doc_id is null"))
+    repeated = kept.filter("copies > 1")
+    if repeated.isEmpty():
+        return rows
+    first = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("first")
+    return rows.union(known.join(repeated, same, "left_semi").groupBy(F.col("doc_id").alias("kept_id")).agg(first).select("first.*"))
 
 
 def similarity_report(spark: SparkSession, root: str) -> DataFrame:

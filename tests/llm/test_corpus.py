@@ -220,6 +220,12 @@ def test_similar_documents_equal_brute_force(docs, texts, monkeypatch):
     assert similar.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_keeps_rows_without_an_id_and_one_row_an_id(spark):
+    rows = [(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (3, "g h i j k l"), (4, None), (4, None)]
+    kept = similar.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[0], rows[1], rows[2], rows[4], rows[6]], key=repr)
+
+
 def test_planted_passages_are_found(spark):
     draw = random.Random(5)
     words = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
