@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.llm.frames import mapped, table
+from tableguard.llm.frames import mapped, stored, table
 
 STEM_LETTERS = 5
 PRIOR_DOCS = 5.0
@@ -93,13 +93,17 @@ def evidence(totals: list[float], words: int, scale: float) -> float:
 
 
 def sampled(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame, dict[int, float]]:
-    """(text, toxic) of about ``most`` labelled documents of each class, chosen by a hash of the id, and each class's share."""
+    """(text, toxic) of about ``most`` labelled documents of each class, chosen by a hash of the id, and each class's share.
+
+    The chosen ids are as few as the sample, so they go to every task and no text is shuffled. An id labelled
+    twice counts twice.
+    """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic is not null")
     share = {r["toxic"]: min(1.0, most / r["count"]) for r in known.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1_000_000)) / 1_000_000
     part = F.coalesce(*(F.when(F.col("toxic") == k, v) for k, v in share.items()), F.lit(0.0))
     chosen = known.filter(draw < part)
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), share
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")), share
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCS) -> ToxicityModel:
