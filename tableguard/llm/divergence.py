@@ -65,8 +65,9 @@ def kept_terms(parts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
         F.sum("docs").alias("docs"), F.min("term").alias("text"), F.max("term").alias("last")).filter(F.col("docs") >= least))
     single = known.filter("text = last").select("lang", "digest", "text")
     shared = broadcast_if_small(known.filter("text < last").select("lang", "digest"))
-    alone = parts.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n")).join(
-        single.select("lang", "digest"), ["lang", "digest"], "left_semi").withColumn("apart", F.lit(""))
+    wanted = broadcast_if_small(single.select("lang", "digest"))
+    alone = parts.select("lang", "source", "digest", "n").join(wanted, ["lang", "digest"], "left_semi").groupBy(
+        "lang", "source", "digest").agg(F.sum("n").alias("n")).withColumn("apart", F.lit(""))
     split = parts.join(shared, ["lang", "digest"], "left_semi").groupBy("lang", "source", "digest", F.col("term").alias("apart")).agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     split = split.withColumn("docs", F.sum("docs").over(Window.partitionBy("lang", "digest", "apart"))).filter(F.col("docs") >= least)
