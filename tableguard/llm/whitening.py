@@ -23,6 +23,7 @@ STEPS = 64
 SHIFT = 1_000_000
 CLUSTER = 1e-3
 ROWS = 4096
+PARTS = 16
 
 
 def tridiagonal(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -105,20 +106,27 @@ def leading_components(covariance: np.ndarray, many: int = COMPONENTS) -> tuple[
 
 
 def total(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum of ``part`` over the matrices of all ``x``; flat. Tasks add up their own rows, then Spark adds the tasks' entries."""
+    """The sum of ``part`` over the matrices of all ``x``; flat.
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Each task adds up its own rows and gives one array; PARTS tasks add up those.
+    """
+
+    def added(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
-            x = matrix(batch["x"]) if batch.num_rows else None
-            for at in range(0, batch.num_rows, ROWS):
-                more = part(x[at : at + ROWS]).ravel()
-                held = more if held is None else held + more
+        for more in arrays:
+            held = more.ravel() if held is None else held + more.ravel()
         if held is not None:
-            yield pa.record_batch({"place": np.arange(len(held)), "value": held})
+            yield pa.record_batch({"sums": pa.ListArray.from_arrays([0, len(held)], held)})
+
+    def by_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return added(part(matrix(b["x"].slice(at, ROWS))) for b in batches for at in range(0, b.num_rows, ROWS))
+
+    def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return added(row for b in batches if b.num_rows for row in matrix(b["sums"]))
 
-    sums = rows.select("x").mapInArrow(work, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value"))
-    return sums.toArrow().sort_by("place")["value"].to_numpy()
+    schema = f"sums array<{kind}>"
+    sums = rows.select("x").mapInArrow(by_rows, schema).repartition(PARTS).mapInArrow(by_task, schema)
+    return matrix(sums.toArrow()["sums"].combine_chunks()).sum(0)
 
 
 def deviations(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
