@@ -11,10 +11,12 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ from tableguard.llm.bpe import WORD_PATTERN
 from tableguard.llm.frames import mapped, table, tokenizer_definition
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-SLICE_PARTS = 1 << 17
-SEEN_PARTS = 1 << 19
+SLICE_PARTS = 1 << 18
+SEEN_PARTS = 1 << 21
 BLOCK_BYTES = 1 << 19
 LONG_WORD = 256
 LONG_STATE = 1 << 22
@@ -35,7 +37,7 @@ SELECT split_part(line, ' ', 2)::INT AS token, hex(from_base64(split_part(line,
 FROM (SELECT unnest(string_split(?, chr(10))) AS line) WHERE line <> '';
 
 CREATE TABLE merges AS
-SELECT a.token AS token, b.token AS following, whole.token AS made
+SELECT a.token::BIGINT * 65536 + b.token AS pair, whole.token AS made
 FROM (SELECT token, bytes, unnest(generate_series(2, length(bytes) - 2, 2)) AS cut FROM tokens WHERE length(bytes) > 2) AS whole
 JOIN tokens AS a ON a.bytes = left(whole.bytes, cut) JOIN tokens AS b ON b.bytes = substr(whole.bytes, cut + 1);
 
@@ -61,7 +63,7 @@ WITH RECURSIVE state (word, place, token, following, step) AS (
          CASE WHEN s.place = spot - 1 THEN made ELSE s.following END, step + 1
   FROM state AS s
   JOIN (SELECT word, (least_pair // 65536)::INT AS made, (least_pair % 65536)::INT AS spot
-        FROM (SELECT word, min(made::BIGINT * 65536 + place) AS least_pair FROM state JOIN merges USING (token, following) GROUP BY word)
+        FROM (SELECT word, min(made::BIGINT * 65536 + place) AS least_pair FROM state JOIN merges ON pair = token::BIGINT * 65536 + following GROUP BY word)
        ) AS pair ON s.word = pair.word
   WHERE s.place <> spot)
 """
@@ -82,7 +84,7 @@ WITH RECURSIVE state (word, place, token, step) AS (
                     FROM (SELECT *, coalesce(made = min(made) OVER (PARTITION BY word), false) AS hit,
                                  min(made) OVER (PARTITION BY word) AS lowest
                           FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY place) AS following FROM state)
-                          LEFT JOIN merges USING (token, following)))))
+                          LEFT JOIN merges ON pair = token::BIGINT * 65536 + following))))
   WHERE lowest IS NOT NULL AND NOT gone AND step < ?)
 SELECT word, place, token FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
 """
@@ -90,11 +92,14 @@ SELECT word, place, token FROM state JOIN (SELECT word, max(step) AS step FROM s
 #: Tokens of long words as they are.
 CONTRACTED = "WITH state AS (SELECT word, place, token, 0 AS step FROM letters)"
 
+#: Both sums take their rows in the order of the rows below them; DuckDB runs in one thread here.
 ENCODED = """
 INSERT INTO encoded
 {contract}
-SELECT word, count(*), string_agg(token, ',' ORDER BY place), string_agg(bytes, '' ORDER BY place)
-FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step) JOIN tokens USING (token)
+SELECT word, count(*), string_agg(token, ','), string_agg(bytes, '')
+FROM (SELECT word, token, bytes
+      FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step) JOIN tokens USING (token)
+      ORDER BY word, place)
 GROUP BY word
 """
 
@@ -109,15 +114,12 @@ SELECT word, 1::BIGINT AS tokens, token::VARCHAR AS ids, bytes FROM words JOIN t
 
 REMEMBER = """
 INSERT INTO seen
-SELECT any_value(part), sum(tokens), string_agg(ids, ',' ORDER BY place), decode(unhex(string_agg(bytes, '' ORDER BY place)))
-FROM new_places JOIN encoded USING (word) GROUP BY number
+SELECT any_value(part), sum(tokens), string_agg(ids, ','), decode(unhex(string_agg(bytes, '')))
+FROM (SELECT number, part, tokens, ids, bytes FROM new_places JOIN encoded USING (word) ORDER BY number, place)
+GROUP BY number
 """
 
-TEXTS = """
-SELECT text, sum(tokens)::BIGINT, string_agg(ids, ',' ORDER BY place), string_agg(decoded, '' ORDER BY place)
-FROM parts JOIN (SELECT number, tokens, ids, decoded FROM kinds JOIN seen USING (part)) USING (number)
-GROUP BY text ORDER BY text
-"""
+KNOWN = "SELECT tokens::BIGINT AS tokens, ids, decoded FROM kinds JOIN seen USING (part) ORDER BY number"
 
 
 class Codec:
@@ -147,9 +149,9 @@ class Codec:
 
     def _learn(self, parts: list[str]) -> None:
         """Encode and decode the words of parts that weren't seen before."""
-        rows = [(number, place, part, word) for number, part in enumerate(parts) for place, word in enumerate(self.words.findall(part))]
-        number, place, part, word = zip(*rows, strict=True)
-        word = pa.array(word).dictionary_encode()
+        found = [self.words.findall(part) for part in parts]
+        number = np.repeat(np.arange(len(parts)), [len(words) for words in found])
+        word = pa.array(list(chain.from_iterable(found))).dictionary_encode()
         split, encoded = WORDS.split(";")
         self._run(split, [LONG_WORD, BLOCK_BYTES], new_words={"word": range(len(word.dictionary)), "text": word.dictionary})
         self._run(encoded)
@@ -163,21 +165,27 @@ class Codec:
                 self._run(CONTRACT_ALL, [max(LONG_STATE // max(left, 1), 1)])
                 left, before = self._run("SELECT count(*) FROM letters")[0][0], left
             self._run(ENCODED.format(contract=CONTRACTED))
-        self._run(REMEMBER, new_places={"number": number, "place": place, "part": part, "word": word.indices})
+        self._run(REMEMBER, new_places={
+            "number": number, "place": range(len(word)), "part": pa.array(parts).take(pa.array(number)), "word": word.indices})
 
-    def run(self, numbered: list[tuple[int, list[str]]]) -> list[tuple[int, int, str, str]]:
-        """(text, tokens, ids joined by commas, decoded) for numbered texts given as their parts; texts without parts are left out."""
+    def run(self, numbered: list[tuple[int, list[str]]]) -> Iterator[tuple[int, int, str, str]]:
+        """(text, tokens, ids joined by commas, decoded) for each numbered text given as its parts, which aren't none."""
         part = pa.array([p for _, parts in numbered for p in parts], pa.string()).dictionary_encode()
-        if not len(part):
-            return []
+        if not numbered:
+            return
         if self._run("SELECT count(*) FROM seen")[0][0] > SEEN_PARTS:
             self._run("TRUNCATE seen")
         self.db.register("kinds", pa.table({"number": range(len(part.dictionary)), "part": part.dictionary}))
         new = [p for (p,) in self._run("SELECT part FROM kinds ANTI JOIN seen USING (part)")]
         if new:
             self._learn(new)
-        text = np.repeat([text for text, _ in numbered], [len(parts) for _, parts in numbered])
-        return self._run(TEXTS, parts={"text": text, "place": range(len(part)), "number": part.indices})
+        known = self.db.sql(KNOWN).to_arrow_table().take(part.indices).combine_chunks()
+        edges = np.cumsum([0, *(len(parts) for _, parts in numbered)])
+        tokens = np.add.reduceat(known["tokens"].to_numpy(), edges[:-1]).tolist()
+        ids, decoded = (pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), known[c].combine_chunks()), by)
+                        for c, by in (("ids", ","), ("decoded", "")))
+        for (text, _), *made in zip(numbered, tokens, ids, decoded, strict=True):
+            yield text, made[0], made[1].as_py(), made[2].as_py()
 
 
 @lru_cache(maxsize=1)
