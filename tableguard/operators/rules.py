@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableguard.functions.text import DECIMAL_TEXT, normalize_email, parse_decimal_text
+from tableguard.operators.admission import admitted_in_order
 from tableguard.sources.catalog import ForeignKey, Rule, TableSpec
 
 
@@ -286,41 +287,28 @@ def append_outcomes(incoming: DataFrame, existing: DataFrame, key: str, order_co
                     as_of: _dt.date) -> DataFrame:
     """Decide the outcome of each incoming row of a batch append.
 
-    First match wins: ``bad_salary``, ``duplicate_key`` (key already present
-    or held by an earlier incoming row), ``duplicate_email`` (normalised
-    e-mail already present or appended earlier), else ``appended``.
-    Earlier-in-batch checks are per-key minimums joined back, so there is no
-    sequential loop and no window over the whole batch.
+    First match wins: ``bad_salary``, ``duplicate_key`` (key already present or appended earlier),
+    ``duplicate_email`` (normalised e-mail already present or appended earlier), else ``appended``. A
+    rejected row blocks no later one, whatever the reason. ``order_col`` must be a unique long.
     """
     rows = incoming.withColumn(email_col, normalize_email(F.col(email_col))).withColumn(
-        fill_date_col, F.coalesce(F.col(fill_date_col), F.lit(as_of))
-    )
+        fill_date_col, F.coalesce(F.col(fill_date_col), F.lit(as_of)))
     amount = parse_decimal_text(F.col(salary_col))
-    bad_salary = F.col(salary_col).isNotNull() & F.coalesce(amount <= 0, F.lit(True))
-    rows = rows.withColumn("_bad_salary", bad_salary)
-
-    first_by_key = rows.groupBy(key).agg(F.min(order_col).alias("_first_of_key"))
-    present_keys = existing.select(F.col(key)).distinct().withColumn("_key_present", F.lit(True))
-    rows = rows.join(first_by_key, key, "left").join(present_keys, key, "left")
-    dup_key = F.coalesce(F.col("_key_present"), F.lit(False)) | (F.col(order_col) > F.col("_first_of_key"))
-    rows = rows.withColumn("_dup_key", dup_key)
-
-    eligible = rows.filter(~F.col("_bad_salary") & ~F.col("_dup_key"))
-    first_by_email = eligible.groupBy(email_col).agg(F.min(order_col).alias("_first_of_email"))
-    present_emails = (
-        existing.select(normalize_email(F.col(email_col)).alias(email_col))
-        .filter(F.col(email_col).isNotNull()).distinct().withColumn("_email_present", F.lit(True))
-    )
-    rows = rows.join(first_by_email, email_col, "left").join(present_emails, email_col, "left")
-    dup_email = F.coalesce(F.col("_email_present"), F.lit(False)) | (
-        F.col(order_col) > F.col("_first_of_email")
-    )
+    rows = rows.withColumn("_bad_salary", F.col(salary_col).isNotNull() & F.coalesce(amount <= 0, F.lit(True)))
+    emails = existing.select(normalize_email(F.col(email_col)).alias(email_col))
+    free = rows.filter(~F.col("_bad_salary")).select(order_col, key, email_col).join(
+        existing.select(key), key, "left_anti").join(emails, email_col, "left_anti")
+    appended = free.join(admitted_in_order(free, order_col, [key, email_col]), order_col, "left_semi")
+    for column, present in ((key, existing.select(key)), (email_col, emails)):
+        # An existing row comes before all incoming ones.
+        since = present.withColumn("_since", F.lit(None).cast("long")).unionByName(
+            appended.select(column, F.col(order_col).alias("_since"))).filter(F.col(column).isNotNull())
+        since = since.groupBy(column).agg(F.min(F.coalesce("_since", F.lit(-(2**63)))).alias(f"_since_{column}"))
+        rows = rows.join(since, column, "left")
     outcome = (
         F.when(F.col("_bad_salary"), F.lit("bad_salary"))
-        .when(F.col("_dup_key"), F.lit("duplicate_key"))
-        .when(F.coalesce(dup_email, F.lit(False)), F.lit("duplicate_email"))
+        .when(F.col(f"_since_{key}") < F.col(order_col), F.lit("duplicate_key"))
+        .when(F.col(f"_since_{email_col}") < F.col(order_col), F.lit("duplicate_email"))
         .otherwise(F.lit("appended"))
     )
-    helper = ["_bad_salary", "_first_of_key", "_key_present", "_dup_key", "_first_of_email",
-              "_email_present"]
-    return rows.withColumn("outcome", outcome).drop(*helper)
+    return rows.withColumn("outcome", outcome).drop("_bad_salary", f"_since_{key}", f"_since_{email_col}")
