@@ -76,21 +76,18 @@ FROM f GROUP BY ALL HAVING count(*) >= 3
 """
 
 
-def register_sql_functions(spark: SparkSession, attempts_view: str = "login_attempts",
-                           as_of: _dt.datetime | None = None, secret: str | None = None) -> None:
+def register_sql_functions(spark: SparkSession, attempts_view: str = "login_attempts", secret: str | None = None) -> None:
     """Make the detector, encryption and decryption callable from SQL in this session.
 
-    ``suspicious_login_activity(minutes DEFAULT 30, threshold DEFAULT 3)`` is a
-    table function over ``attempts_view`` with the trailing window ending at
-    ``as_of`` (default: the time of each call, in UTC).  ``encrypt_field(value)``
+    ``suspicious_login_activity(minutes, threshold, as_of)`` reads ``attempts_view``; its window ends at
+    ``as_of``, which is the time of each call (in UTC) if left out.  ``encrypt_field(value)``
     and ``decrypt_field(value)`` use AES-256-GCM with the key of ``secret``
     (default: the process's column passphrase), which the DataFrame operators
     share.  The key is in a temporary view, so no SQL text holds it.
     """
-    until = (f"TIMESTAMP_NTZ'{as_of:%Y-%m-%d %H:%M:%S.%f}'" if as_of
-             else "CAST(to_utc_timestamp(current_timestamp(), current_timezone()) AS TIMESTAMP_NTZ)")
     spark.sql(f"""
-CREATE OR REPLACE TEMPORARY FUNCTION suspicious_login_activity(minutes INT DEFAULT 30, threshold INT DEFAULT 3)
+CREATE OR REPLACE TEMPORARY FUNCTION suspicious_login_activity(
+  minutes INT DEFAULT 30, threshold INT DEFAULT 3, as_of TIMESTAMP_NTZ DEFAULT NULL)
 RETURNS TABLE (username STRING, ip_address STRING, attempt_count BIGINT,
                first_attempt TIMESTAMP_NTZ, last_attempt TIMESTAMP_NTZ)
 RETURN
@@ -98,7 +95,8 @@ RETURN
          max(attempted_at) AS last_attempt
   FROM (SELECT DISTINCT attempt_id, username, ip_address, attempted_at FROM {attempts_view}
         WHERE success = false
-          AND attempted_at >= {until} - make_dt_interval(0, 0, minutes))
+          AND attempted_at >= coalesce(as_of, CAST(to_utc_timestamp(current_timestamp(), current_timezone()) AS TIMESTAMP_NTZ))
+                              - make_dt_interval(0, 0, minutes))
   GROUP BY username, ip_address
   HAVING count(*) >= threshold
 """)
@@ -115,8 +113,8 @@ RETURN CAST(aes_decrypt(unbase64(value), {key}, 'GCM', 'DEFAULT') AS STRING)
 
 
 def sql_detector_report(spark: SparkSession, root: str) -> DataFrame:
-    """Register the SQL functions and call the detector with (10080, 3)."""
+    """Register the SQL functions and call the detector for a week's failures, as of a fixed time."""
     use_utc(spark)
     read_table(spark, root, "login_attempts").createOrReplaceTempView("login_attempts")
-    register_sql_functions(spark, "login_attempts", DETECTOR_AS_OF)
-    return spark.sql("SELECT * FROM suspicious_login_activity(10080, 3)")
+    register_sql_functions(spark, "login_attempts")
+    return spark.sql(f"SELECT * FROM suspicious_login_activity(10080, 3, TIMESTAMP_NTZ'{DETECTOR_AS_OF}')")

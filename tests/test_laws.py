@@ -178,13 +178,18 @@ def test_sql_functions_read_dataframe_ciphertexts(spark):
     spark.createDataFrame([(1, "x", "1.1.1.1", False, dt.datetime(2026, 1, 1))],
                           "attempt_id long, username string, ip_address string, success boolean, "
                           "attempted_at timestamp_ntz").createOrReplaceTempView("tg_attempts")
-    register_sql_functions(spark, "tg_attempts", dt.datetime(2026, 1, 1, 0, 10), "test-passphrase-2")
+    register_sql_functions(spark, "tg_attempts", "test-passphrase-2")
     enc = protect.encrypt_columns(spark.createDataFrame([("42.00",)], "v string"), ["v"], "test-passphrase-2")
     enc.createOrReplaceTempView("tg_enc")
     assert spark.sql("SELECT decrypt_field(v) AS p FROM tg_enc").first().p == "42.00"
     assert spark.sql("SELECT decrypt_field(encrypt_field('7')) AS p").first().p == "7"
-    assert spark.sql("SELECT * FROM suspicious_login_activity(30, 1)").count() == 1
-    assert spark.sql("SELECT * FROM suspicious_login_activity()").count() == 0
+    assert spark.sql("SELECT * FROM suspicious_login_activity(30, 1, TIMESTAMP_NTZ'2026-01-01 00:10:00')").count() == 1
+    assert spark.sql("SELECT * FROM suspicious_login_activity(9, 1, as_of => TIMESTAMP_NTZ'2026-01-01 00:10:00')").count() == 0
+    assert spark.sql("SELECT * FROM suspicious_login_activity(threshold => 1)").count() == 0
+    now = "CAST(to_utc_timestamp(current_timestamp(), current_timezone()) AS TIMESTAMP_NTZ)"
+    spark.sql(f"SELECT 2L AS attempt_id, 'y' AS username, '1.1.1.1' AS ip_address, false AS success, {now} AS attempted_at").createOrReplaceTempView("tg_attempts")
+    register_sql_functions(spark, "tg_attempts", "test-passphrase-2")
+    assert spark.sql("SELECT * FROM suspicious_login_activity(threshold => 1)").count() == 1
 
 
 def test_raise_encrypted_salary_leaves_other_ciphertexts(spark):
