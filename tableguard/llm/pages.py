@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -56,26 +57,46 @@ header hr main menu nav ol p pre section table ul""".split(), (frozenset(["p"]),
     "tr": (frozenset(["tr"]), frozenset(["table"])),
     **dict.fromkeys(("tbody", "thead", "tfoot"), (frozenset(["tbody", "thead", "tfoot", "caption"]), frozenset(["table"]))),
 }
+ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Names of what isn't main text, and words that may stand beside them. A name with any other word says
+#: something about its element instead: "has-sidebar", "comments-open", "ad-free".
 HINT = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|modal"""
-    r"""|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b""", re.I)
+    r"ads?|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|menu|modal|nav\w*|newsletter|notices?|pagination|popup"
+    r"|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widgets?")
+BESIDE_HINT = frozenset("""area articles bar block body bottom box buttons container content footer form header inner left links list main
+news page popular posts right section site slot text thread top unit user wrap wrapper""".split())
+LINK_ROW = 3
+HINTED, ELEMENT = 1, 2
+
+
+def hinted(attributes: str) -> bool:
+    """Whether a class, id or role says that the element isn't main text."""
+    for name in " ".join("".join(m) for m in ATTRIBUTE.findall(attributes)).lower().split():
+        words = re.split(r"[-_]+", name)
+        hints = [bool(HINT.fullmatch(w)) for w in words]
+        if any(hints) and all(h or w in BESIDE_HINT or w.isdigit() for h, w in zip(hints, words, strict=True)):
+            return True
+    return False
 
 
 class Block(NamedTuple):
-    """A text, how many of its characters are in links, and where it is: its article's number (0: none), in a form, in another element."""
+    """A text, how many of its characters are in links, and where it is.
+
+    That is its article's number (0: none), whether it is in a form, and whether in something else, by an element's name or kind.
+    """
 
     text: str
     linked: int
     article: int = 0
     form: bool = False
-    outside: bool = False
+    outside: int = 0
 
 
 def blocks(page: str) -> list[Block]:
     """The page's texts between the tags of elements that aren't inline, in order."""
     found: list[Block] = []
     text, linked, in_link = [], 0, False
-    nowhere = (0, False, False)
+    nowhere = (0, False, 0)
     elements, opened, articles = [("", nowhere)], Counter(), 0  # open elements with article, form and outside
     at = 0
 
@@ -127,15 +148,17 @@ def blocks(page: str) -> list[Block]:
         if name in VOID:
             continue
         article, form, outside = place = elements[-1][1]
-        if not outside:
-            if name in OUTSIDE or name == "header" and not article or m[4] and name not in ("body", "html") and HINT.search(m[4]):
-                place = (article, form, True)
+        if outside < ELEMENT:
+            if name in OUTSIDE or name == "header" and not article:
+                place = (article, form, ELEMENT)
+            elif m[4] and name not in ("body", "html") and hinted(m[4]):
+                place = (article, form, HINTED)
             elif name in MAIN and not article:
                 articles += 1
-                place = (articles, False, False)
+                place = (articles, False, outside)
             elif name == "form":
-                place = (article, True, False)
-            if inline and place[2]:
+                place = (article, True, outside)
+            if inline and place[2] > outside:
                 close()
         elements.append((name, place))
         opened[name] += 1
@@ -150,6 +173,16 @@ def stopword_share(text: str) -> float:
     return sum(w.strip(".,;:!?") in STOPWORDS for w in words) / max(len(words), 1)
 
 
+def mostly_links(found: list[Block]) -> list[bool]:
+    """Blocks of links. A heading or a list item of an article may be a link; only several in a row aren't part of it."""
+    linked = [b.linked > MOST_LINKS * len(b.text) for b in found]
+    result = []
+    for (link, article), run in groupby(zip(linked, (b.article for b in found), strict=True)):
+        many = len(list(run))
+        result += [link and (not article or many >= LINK_ROW)] * many
+    return result
+
+
 def first_labels(found: list[Block]) -> list[bool | None]:
     """True: main text, False: boilerplate, None: can't be told from the block alone.
 
@@ -158,7 +191,7 @@ def first_labels(found: list[Block]) -> list[bool | None]:
     """
     inner = [b for b in found if not b.outside]
     page_form = 2 * sum(len(b.text) for b in inner if b.form) > sum(len(b.text) for b in inner)
-    out = [b.outside or b.form and not page_form or b.linked > MOST_LINKS * len(b.text) for b in found]
+    out = [bool(b.outside) or b.form and not page_form or link for b, link in zip(found, mostly_links(found), strict=True)]
     shares = [0.0 if o or len(b.text) < SHORT_CHARS else stopword_share(b.text) for b, o in zip(found, out, strict=True)]
     least = LEAST_STOPWORDS if max(shares, default=0) >= LEAST_STOPWORDS else 0
     prose = [not o and len(b.text) >= SHORT_CHARS and s >= least for b, o, s in zip(found, out, shares, strict=True)]
@@ -175,8 +208,12 @@ def first_labels(found: list[Block]) -> list[bool | None]:
 
 
 def main_text(page: str) -> str:
-    """The page's main blocks in order, joined by one space."""
+    """The page's main blocks in order, joined by one space. Names count for nothing where they would leave no text."""
     found = blocks(page)
+    return chosen(found) or chosen([b._replace(outside=b.outside * (b.outside == ELEMENT)) for b in found])
+
+
+def chosen(found: list[Block]) -> str:
     labels = first_labels(found)
     good = {b.article for b, label in zip(found, labels, strict=True) if label}
     # Other blocks follow their neighbours outside the articles. A menu or an ad says nothing about what is beside it.
@@ -199,7 +236,8 @@ def main_text(page: str) -> str:
 def extracted(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of every row of ``pages`` (page_id, url, html), in one pass without a shuffle.
 
-    NULL and empty pages, and pages without main text, give an empty text. Pages are never cut.
+    NULL and empty pages, and pages without main text, give an empty text. Pages are never cut; repeated rows
+    stay repeated and other columns are ignored.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -146,6 +146,30 @@ def test_pages_go_on_after_elements_without_an_end_tag_and_in_forms(page):
     assert pages.main_text(page) == BODY
 
 
+@pytest.mark.parametrize("start", [
+    "<div class='content has-sidebar'><article>", "<article class='post comments-open'>", "<main class='site-main no-sidebar'>",
+    "<div id=page class=ad-free>", "<div class=widget><div class=text>"])
+def test_names_that_only_mention_a_hint_keep_their_text(start):
+    comments = f"<div class='user-comments'><p>{BODY}</p></div><aside><p>{BODY}</p></aside>" if "widget" not in start else ""
+    assert pages.main_text(f"<nav>Home</nav>{start}<p>{BODY}</p>{comments}") == BODY
+
+
+def test_linked_headings_and_items_of_an_article_stay():
+    link = "<a href=x>Old hills</a>"
+    assert pages.main_text(f"<article><h2>{link}</h2><p>{BODY}</p><ul><li>{link}<li>By the sea</ul></article>") == f"Old hills {BODY} Old hills By the sea"
+    assert pages.main_text(f"<article><p>{BODY}</p><ul>{'<li>' + link}{'<li>' + link}{'<li>' + link}</ul></article>") == BODY
+
+
+def test_every_page_has_a_row(spark):
+    page = f"<article><p>{BODY}"
+    rows = [(1, "u", page, "x"), (1, "u", page, "x"), (2, None, None, "x"), (None, "v", "", "x"), (4, "w", page + f" {BODY}" * 30000, "x")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = sorted(map(tuple, pages.extracted(table).collect()), key=repr)
+    long = " ".join([BODY] * 30001)
+    assert got == sorted([(1, "u", BODY, len(BODY))] * 2 + [(2, None, "", 0), (None, "v", "", 0), (4, "w", long, len(long))], key=repr)
+    assert pages.extracted(table.limit(0)).count() == 0
+
+
 def test_articles_are_one_sign_among_others():
     cards = "<article><h3>More hills</h3><p>Read on</p></article>" * 3
     assert pages.main_text(f"<div><p>{BODY}</p><p>{BODY}</p></div>{cards}") == f"{BODY} {BODY}"
