@@ -101,15 +101,13 @@ def mixed_words(docs: DataFrame, keep: list[str], seed: int = 17) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix as documents: rows taken twice occur twice, rows not taken go, a row taken in part is cut after its words."""
-    columns = docs.columns
-    mix = mixed_words(docs, columns).filter("taken > 0")
-    copies = mix.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    pieces = F.slice(F.regexp_extract_all(F.col("row.text"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)), F.lit(1), words.cast("int"))
-    text = F.when(words == F.col("size"), F.col("row.text")).otherwise(F.array_join(pieces, ""))
-    out = copies.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns))
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else out
+    """The mix as documents: rows taken twice occur twice, rows not taken go.
+
+    Texts stay whole, so a row taken in part, one in each shard at most, occurs once more or not, whichever is nearer.
+    """
+    mix = mixed_words(docs, docs.columns).filter("taken > 0")
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    return mix.filter(copies > 0).select("row", F.explode(F.sequence(F.lit(1), copies))).select("row.*")
 
 
 def mixing_report(spark: SparkSession, root: str) -> DataFrame:

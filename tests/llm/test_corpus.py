@@ -72,7 +72,11 @@ def test_mix_meets_targets_and_repeats(docs):
     assert all(abs(taken[s] - target[s]) <= mixing.BLOCK_WORDS * 2 and target[s] <= 3 * size[s] for s in target)
     copies = mixing.mixed_documents(docs)
     assert copies.columns == docs.columns
-    assert copies.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
+    held = Counter(map(tuple, copies.collect()))
+    assert set(held) <= set(map(tuple, docs.collect()))  # whole rows only
+    cut = [r for r in rows if r.taken % max(r["size"], 1)]
+    assert len(cut) <= len(size) and abs(sum(n * len((r[1] or "").split()) for r, n in held.items()) - sum(taken.values())) <= sum(r["size"] for r in cut) / 2
+    assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
 def test_highest_quotients_win_the_seats(spark):
