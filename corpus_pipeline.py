@@ -26,7 +26,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, keep, cut or leave out documents so that each source has its share of words."""
+    """Repeat, keep or leave out documents so that each source has nearly its share of words."""
     return mixing.mixed_documents(docs)
 
 
