@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableguard.functions.sizing import broadcast_if_small
 from tableguard.llm.frames import mapped, stored, table
 from tableguard.llm.shingles import shingle_sets
 from tableguard.operators.graph import connected_components
@@ -210,7 +211,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         members = pa.array([s.tobytes() for s in shingle_sets(batch["text"], WORDS)], pa.binary())
         return pa.record_batch([batch["set_id"], batch["nears"], members], ["set_id", "nears", "members"])
 
-    texts = docs.join(wanted, "doc_id").select("set_id", "nears", "text")
+    # Few sets are left by now; while their number is small, no text is shuffled to find them.
+    texts = docs.join(broadcast_if_small(stored(wanted)), "doc_id").select("set_id", "nears", "text")
     sets = mapped(texts, full, "set_id long, nears array<long>, members binary").withColumn("near", F.explode("nears")).drop("nears")
     joined = connected_components(links(sets, possible), "a", "b")
     # A component is named by its smallest document, not its smallest set.
@@ -229,16 +231,17 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     NULL can't be told apart, so all of them stay and none is compared.
     """
     known = docs.filter("doc_id is not null")
-    kept = stored(similar_documents(known).groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("least"), F.count(F.lit(1)).alias("copies")).filter("least").select(
-        F.col("doc_id").alias("kept_id"), "copies"))
-    same = F.col("doc_id") == F.col("kept_id")
-    rows = known.join(kept.filter("copies = 1"), same, "left_semi").union(docs.filter("doc_id is null"))
-    repeated = kept.filter("copies > 1")
+    decided = similar_documents(known).groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("least"), F.count(F.lit(1)).alias("copies"))
+    # Most rows stay, so those that don't are looked up: as long as they are few, no text is shuffled.
+    others = stored(decided.filter("not least or copies > 1").withColumnRenamed("doc_id", "other_id"))
+    same = F.col("doc_id") == F.col("other_id")
+    rows = known.join(broadcast_if_small(others), same, "left_anti").union(docs.filter("doc_id is null"))
+    repeated = others.filter("least and copies > 1")
     if repeated.isEmpty():
         return rows
     first = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("first")
-    return rows.union(known.join(repeated, same, "left_semi").groupBy(F.col("doc_id").alias("kept_id")).agg(first).select("first.*"))
+    return rows.union(known.join(repeated, same, "left_semi").groupBy(F.col("doc_id").alias("other_id")).agg(first).select("first.*"))
 
 
 def similarity_report(spark: SparkSession, root: str) -> DataFrame:
