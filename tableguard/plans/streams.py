@@ -15,6 +15,7 @@ from tableguard.plans.company import passphrase
 from tableguard.session import new_run_dir, use_utc
 from tableguard.sources import catalog
 from tableguard.sources.catalog import read_table, table_path
+from tableguard.sources.store import write_parquet
 from tableguard.streaming import jobs
 
 DETECTOR_AS_OF = _dt.datetime(2026, 7, 1)
@@ -56,14 +57,15 @@ WHERE table_name = 'employees' AND operation IN ('INSERT', 'UPDATE')
 
 
 def suspicious_stream_report(spark: SparkSession, root: str) -> DataFrame:
-    """Failed logins per 30-minute window, user and address, computed as a stream; at least 3."""
+    """Failed logins per 30-minute window, user and address, computed as a stream; at least 3.
+
+    Closed windows go to the alert table. Those that are still open when the log ends are written apart from it.
+    """
     use_utc(spark)
     run = new_run_dir(spark, "suspicious_logins_stream")
-    jobs.failure_windows(spark, table_path(root, "login_attempts"), catalog.SCHEMAS["login_attempts"],
-                         f"{run}/out", f"{run}/checkpoint")
-    alerts = jobs.latest_windows(spark, f"{run}/out", threshold=3)
-    alerts.write.parquet(f"{run}/alerts")
-    return spark.read.schema(alerts.schema).parquet(f"{run}/alerts")
+    jobs.failure_alerts(spark, table_path(root, "login_attempts"), catalog.SCHEMAS["login_attempts"], f"{run}/alerts", f"{run}/checkpoint")
+    still_open = write_parquet(jobs.open_windows(spark, f"{run}/checkpoint"), f"{run}/open_windows")
+    return jobs.closed_windows(spark, f"{run}/alerts").unionByName(still_open)
 
 
 SUSPICIOUS_STREAM_SQL = """

@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,38 +134,50 @@ def read_batches(spark: SparkSession, folder: str, schema: str | T.StructType) -
     return spark.read.schema(f"{schema}, batch_id long").parquet(folder)
 
 
-def failure_windows(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
-                    window_minutes: int = 30, lateness: str = "48 hours", available_now: bool = True):
-    """Failed logins per (window, user, address), maintained continuously.
+WINDOW_COLUMNS = ["window_start", "window_end", "username", "ip_address", "failures"]
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, username string, ip_address string, failures long"
 
-    Copies of an attempt are dropped within the watermark; rows later than
-    ``lateness`` behind the newest event time seen may be dropped.  Update
-    mode emits each changed window with its count so far; every micro-batch
-    is written under ``batch_id=<n>`` (overwritten on replay).
+
+def failure_alerts(spark: SparkSession, source: str, schema: T.StructType, alerts: str, checkpoint: str, threshold: int = 3,
+                   window_minutes: int = 30, lateness: str = "48 hours", max_files: int | None = None, available_now: bool = True):
+    """Write each window, user and address with at least ``threshold`` failed logins to ``alerts``, once and for good.
+
+    A window is written when it closes: when attempts ``lateness`` after its end have been seen. Later rows
+    for it may be dropped. Copies of an attempt count once within the watermark. Every micro-batch is
+    written under ``batch_id=<n>`` with overwrite, so a restart neither loses nor repeats an alert. Windows that are
+    still open are in the query's state: ``open_windows``.
     """
-    stream = read_stream(spark, source, schema)
+    stream = read_stream(spark, source, schema, max_files)
     fails = (stream.filter((F.col("success") == F.lit(False)) & F.col("attempted_at").isNotNull())
              .withColumn("ts", F.col("attempted_at").cast("timestamp"))
              .withWatermark("ts", lateness)
              .dropDuplicatesWithinWatermark(["attempt_id"]))
     counts = fails.groupBy(F.window("ts", f"{window_minutes} minutes").alias("w"), "username", "ip_address").agg(
         F.count(F.lit(1)).alias("failures"))
-    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "username", "ip_address", "failures")
+    closed = counts.filter(F.col("failures") >= threshold).select("w.start", "w.end", "username", "ip_address", "failures").toDF(*WINDOW_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = closed.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
-def latest_windows(spark: SparkSession, out: str, threshold: int = 3) -> DataFrame:
-    """Final count per window from the batch updates (the last batch wins), at or above ``threshold``."""
-    schema = "window_start timestamp, window_end timestamp, username string, ip_address string, failures long"
-    updates = read_batches(spark, f"{out}/updates", schema)
-    w = Window.partitionBy("window_start", "username", "ip_address")
-    last = updates.withColumn("_last", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("_last"))
-    return last.filter(F.col("failures") >= threshold).select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window_end").cast("timestamp_ntz").alias("window_end"), "username", "ip_address", "failures")
+def _without_zone(windows: DataFrame) -> DataFrame:
+    return windows.withColumns({c: F.col(c).cast("timestamp_ntz") for c in WINDOW_COLUMNS[:2]}).select(WINDOW_COLUMNS)
+
+
+def closed_windows(spark: SparkSession, alerts: str) -> DataFrame:
+    """All alerts written so far."""
+    return _without_zone(read_batches(spark, alerts, WINDOW_SCHEMA))
+
+
+def open_windows(spark: SparkSession, checkpoint: str, threshold: int = 3) -> DataFrame:
+    """Windows that may still grow and have reached ``threshold``, as of the last finished micro-batch.
+
+    They are read from the state that the query keeps, so the log isn't counted again.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint).filter("operatorName = 'stateStoreSave'")
+    state = spark.read.format("statestore").option("operatorId", operators.first()["operatorId"]).load(checkpoint)
+    rows = state.select("key.window.start", "key.window.end", "key.username", "key.ip_address", "value.count").toDF(*WINDOW_COLUMNS)
+    return _without_zone(rows.filter(F.col("failures") >= threshold))

@@ -39,22 +39,44 @@ def test_archive_restart_adds_no_duplicates(spark):
     assert compare_tables({"t": (archived, log.distinct())}).first()["differing_rows"] == 0
 
 
-def test_detector_stream_equals_batch_over_several_files(spark):
-    root = data_dir("sf0.001")
-    attempts = read_table(spark, root, "login_attempts")
-    src = f"{run_dir()}/attempts"
-    attempts.repartitionByRange(4, "attempt_id").write.parquet(src)
+def test_each_closed_window_is_reported_once_over_restarts(spark):
+    schema = catalog.SCHEMAS["login_attempts"]
+    run, start = run_dir(), dt.datetime(2026, 1, 1)
+    # Made-up attempts: (hour, minute, username); one file a step, in order of arrival.
+    steps = [
+        [(0, 1, "ann"), (0, 2, "ann"), (0, 40, "bob"), (0, 41, "bob")],
+        [(0, 29, "ann"), (0, 2, "ann"), (20, 0, "ann"), (0, 42, "bob")],  # late rows of open windows
+        [(72, 0, "cy"), (72, 1, "cy"), (72, 2, "cy")],  # closes the first day
+        [(0, 3, "ann"), (72, 3, "cy"), (30, 0, "bob")],  # too late for ann and bob
+        [(200, 0, "dee")] * 3,
+    ]
+    seen, number = [], 0
+    for rows in steps:
+        held = [(number + k, user, "1.1.1.1", False, start + dt.timedelta(hours=h, minutes=m)) for k, (h, m, user) in enumerate(rows)]
+        number += len(rows)
+        spark.createDataFrame([*held, held[0]], schema).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        jobs.failure_alerts(spark, f"{run}/in", schema, f"{run}/alerts", f"{run}/checkpoint")  # each call is a restart
+        closed = [(r.window_start, r.username, r.failures) for r in jobs.closed_windows(spark, f"{run}/alerts").collect()]
+        seen.append((sorted(closed), sorted((r.username, r.failures) for r in jobs.open_windows(spark, f"{run}/checkpoint").collect())))
+    day = [(start, "ann", 4), (start + dt.timedelta(minutes=30), "bob", 3)]
+    cy = [(start + dt.timedelta(hours=72), "cy", 4)]
+    assert seen == [([], []), ([], [("ann", 4), ("bob", 3)]), (day, [("cy", 3)]), (day, [("cy", 4)]), (day + cy, [("dee", 3)])]
+
+
+def test_alerts_equal_the_batch_result_over_several_batches(spark):
+    attempts = read_table(spark, data_dir("sf0.001"), "login_attempts")
     run = run_dir()
-    q = jobs.failure_windows(spark, src, catalog.SCHEMAS["login_attempts"], f"{run}/out", f"{run}/cp")
-    assert q is not None
-    streamed = jobs.latest_windows(spark, f"{run}/out", threshold=3)
+    low, high = attempts.agg(F.min("attempt_id"), F.max("attempt_id")).first()
+    step = (high - low) // 3 + 1
+    for at in range(low, high + 1, step):  # files arrive in the order of the log
+        attempts.filter(F.col("attempt_id").between(at, at + step - 1)).coalesce(1).write.mode("append").parquet(f"{run}/in")
+    jobs.failure_alerts(spark, f"{run}/in", catalog.SCHEMAS["login_attempts"], f"{run}/alerts", f"{run}/checkpoint", max_files=1)
+    streamed = jobs.closed_windows(spark, f"{run}/alerts").union(jobs.open_windows(spark, f"{run}/checkpoint"))
     fails = attempts.filter((F.col("success") == F.lit(False)) & F.col("attempted_at").isNotNull()).dropDuplicates(["attempt_id"])
-    batch = (fails.groupBy(F.window("attempted_at", "30 minutes").alias("w"), "username", "ip_address")
-             .agg(F.count(F.lit(1)).alias("failures")).filter("failures >= 3")
-             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                     "username", "ip_address", "failures"))
+    batch = fails.groupBy(F.window("attempted_at", "30 minutes").alias("w"), "username", "ip_address").agg(
+        F.count(F.lit(1)).alias("failures")).filter("failures >= 3").select("w.start", "w.end", "username", "ip_address", "failures")
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
-    assert streamed.count() > 0
+    assert len(jobs.closed_windows(spark, f"{run}/alerts").take(1)) == 1
 
 
 def test_audit_stream_replay_overwrites_its_batch(spark):
