@@ -55,3 +55,36 @@ def recovery_chains(runs: DataFrame, target: _dt.datetime) -> DataFrame:
     step = F.when(F.col("run_id").isNull(), F.lit(0)).otherwise(F.row_number().over(order))
     return chain.withColumn("step", step).join(runs.select("run_id", "kind", "taken_at"), "run_id", "left").select(
         "database_name", "step", "run_id", "kind", "taken_at")
+
+
+def chain_lengths(runs: DataFrame) -> DataFrame:
+    """(run_id, length) of every restorable run: how many runs restoring it takes, itself and the full run included.
+
+    Each run goes down its chain in jumps of falling powers of two, so a chain of any length takes few joins.
+    """
+    *links, restorable = ancestor_links(runs)
+    walked = restorable.select("run_id", F.col("run_id").alias("at"), F.lit(1).alias("length"))
+    for level in reversed(range(len(links))):
+        jump = links[level].filter(F.col("up").isNotNull()).select(F.col("run_id").alias("at"), "up")
+        walked = walked.join(jump, "at", "left").select(
+            "run_id", F.coalesce("up", "at").alias("at"), (F.col("length") + F.when(F.col("up").isNotNull(), 2**level).otherwise(0)).alias("length"))
+    return walked.select("run_id", "length")
+
+
+def backup_exposure(runs: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Per database: the longest time between two restorable runs, or since the last one, and the longest restore chain.
+
+    Work done in that time would have been lost in a disaster at its end. Failed runs and runs whose chain is broken
+    don't shorten it. A database without a restorable run by ``as_of`` gets 0 runs and NULL.
+    """
+    runs = runs.select("run_id", "database_name", "kind", "base_run_id", "taken_at", "status").distinct()
+    usable = runs.select("run_id", "database_name", "taken_at").filter(F.col("taken_at") <= utc(as_of)).join(chain_lengths(runs), "run_id")
+    following = F.lead("taken_at").over(Window.partitionBy("database_name").orderBy("taken_at", "run_id"))
+    gaps = usable.withColumn("gap_end", F.coalesce(following, utc(as_of)))
+    length = F.unix_micros("gap_end") - F.unix_micros("taken_at")
+    longest = F.max(F.struct(length.alias("gap"), (-F.unix_micros("taken_at")).alias("earlier"), F.col("taken_at").alias("gap_start"), "gap_end"))
+    found = gaps.groupBy("database_name").agg(
+        F.count(F.lit(1)).alias("restorable_runs"), F.max("taken_at").alias("last_restorable_at"), longest.alias("gap"),
+        F.max("length").cast("int").alias("longest_chain"))
+    return runs.select("database_name").distinct().join(found, "database_name", "left").select(
+        "database_name", F.coalesce("restorable_runs", F.lit(0)).alias("restorable_runs"), "last_restorable_at", "gap.gap_start", "gap.gap_end", "longest_chain")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tableguard.functions.checksum import compare_tables
 from tableguard.functions.text import utc
 from tableguard.operators import backup, protect, reports, rules
-from tableguard.operators.chain_plan import recovery_chains
+from tableguard.operators.chain_plan import backup_exposure, recovery_chains
 from tableguard.plans.company import passphrase
 from tableguard.session import new_run_dir, use_utc, work_root
 from tableguard.sources import catalog, store
@@ -426,3 +426,30 @@ UNION ALL
 SELECT DISTINCT database_name, 0, NULL, NULL, NULL FROM runs
 WHERE NOT EXISTS (SELECT 1 FROM chosen c WHERE c.database_name IS NOT DISTINCT FROM runs.database_name)
 """
+
+
+def backup_exposure_report(spark: SparkSession, root: str) -> DataFrame:
+    """For every database, the longest stretch of work that a disaster could have destroyed, and its longest restore chain."""
+    use_utc(spark)
+    return backup_exposure(read_table(spark, root, "backup_runs"), AS_OF)
+
+
+BACKUP_EXPOSURE_SQL = """
+WITH RECURSIVE runs AS (SELECT DISTINCT * FROM backup_runs), ok AS (
+  SELECT run_id, database_name, taken_at, 1 AS length FROM runs WHERE status = 'ok' AND kind = 'full'
+  UNION ALL
+  SELECT r.run_id, r.database_name, r.taken_at, length + 1
+  FROM runs r JOIN ok ON r.base_run_id = ok.run_id AND r.database_name = ok.database_name
+  WHERE r.status = 'ok' AND r.kind IS DISTINCT FROM 'full'
+), gaps AS (
+  SELECT *, coalesce(lead(taken_at) OVER (PARTITION BY database_name ORDER BY taken_at, run_id), TIMESTAMPTZ '2026-07-01 00:00:00+00') AS gap_end
+  FROM ok WHERE taken_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+), longest AS (
+  SELECT database_name, taken_at AS gap_start, gap_end FROM gaps
+  QUALIFY row_number() OVER (PARTITION BY database_name ORDER BY epoch_us(gap_end) - epoch_us(taken_at) DESC, taken_at) = 1
+), totals AS (
+  SELECT database_name, count(*) AS restorable_runs, max(taken_at) AS last_restorable_at, max(length) AS longest_chain FROM gaps GROUP BY ALL
+)
+SELECT database_name, coalesce(restorable_runs, 0) AS restorable_runs, last_restorable_at, gap_start, gap_end, longest_chain
+FROM (SELECT DISTINCT database_name FROM runs) LEFT JOIN totals USING (database_name) LEFT JOIN longest USING (database_name)
+"""

@@ -64,6 +64,7 @@ CASES = [
     ("recovery", "point_in_time_report", "PITR_SQL"),
     ("recovery", "restore_marks_report", "RESTORE_MARKS_SQL"),
     ("recovery", "differential_report", "DIFFERENTIAL_SQL"),
+    ("backup", "backup_exposure_report", "BACKUP_EXPOSURE_SQL"),
     ("backup", "selected_snapshot_report", "SELECTED_SNAPSHOT_SQL"),
     ("backup", "restore_full_report", "RESTORE_FULL_SQL"),
     ("backup", "scheduled_backup_report", "SCHEDULED_BACKUP_SQL"),
