@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.text import utc
 from tableguard.operators import mutate, reports, rules
+from tableguard.operators.bed_plan import bed_plan
 from tableguard.session import new_run_dir, use_utc
 from tableguard.sources import catalog
 from tableguard.sources.catalog import read_table, read_tables
@@ -216,6 +217,18 @@ WHERE a.e > a.s AND b.e > b.s
 """
 
 
+def bed_plan_report(spark: SparkSession, root: str) -> DataFrame:
+    """Turn double-booked stays into a plan without overlaps in which the fewest stays move.
+
+    The plan is written with a list of the stays for which their department has no bed.
+    """
+    db = _db(spark, root, ["stays", "beds"])
+    out = new_run_dir(spark, "resolve_bed_conflicts")
+    plan = write_parquet(bed_plan(db["stays"], db["beds"], AS_OF), f"{out}/plan")
+    write_parquet(plan.filter("bed_id IS NOT NULL AND new_bed_id IS NULL"), f"{out}/without_a_bed")
+    return plan
+
+
 def constraint_violations_report(spark: SparkSession, root: str) -> DataFrame:
     """Every (row, broken value rule) of the hospital tables."""
     db = _db(spark, root, catalog.HOSPITAL_TABLES)
