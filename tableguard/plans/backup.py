@@ -16,6 +16,8 @@ from tableguard.functions.checksum import compare_tables
 from tableguard.functions.text import utc
 from tableguard.operators import backup, protect, reports, rules
 from tableguard.operators.chain_plan import backup_exposure, recovery_chains
+from tableguard.operators.replay import position_at
+from tableguard.operators.synthetic import synthetic_full
 from tableguard.plans.company import passphrase
 from tableguard.session import new_run_dir, use_utc, work_root
 from tableguard.sources import catalog, store
@@ -88,11 +90,19 @@ def snapshot_inventory(spark: SparkSession, backup_root: str) -> DataFrame:
     return m.groupBy("snapshot_name").agg(F.min(F.col("created_at").cast("timestamp")).alias("created_at"))
 
 
-def due_for_expiry(inventory: DataFrame) -> DataFrame:
-    """Full snapshots over 30 whole days old, but for the newest one, which later deltas still need."""
+def reused_snapshots(spark: SparkSession, backup_root: str) -> DataFrame:
+    """(snapshot_name) of the snapshots whose files others under ``backup_root`` refer to."""
+    m = spark.read.schema(store.MANIFEST_SCHEMA).json(f"{backup_root}/*/*/{store.MANIFEST}")
+    files = m.select(F.explode("reused_files").alias("file"))
+    return files.select(F.regexp_extract("file", "([^/]+)/[^/]+/[^/]+$", 1).alias("snapshot_name")).distinct()
+
+
+def due_for_expiry(inventory: DataFrame, reused: DataFrame | None = None) -> DataFrame:
+    """Full snapshots over 30 whole days old, but for the newest one, which later deltas still need, and ``reused`` ones."""
     newest = inventory.filter(F.col("snapshot_name").startswith("full_") & (F.col("created_at") <= utc(SNAPSHOT_TIME))).agg(
         F.max("snapshot_name").alias("snapshot_name"))
-    return backup.retention_plan(inventory, SNAPSHOT_TIME, RETENTION_DAYS, pattern="^full_", needed=newest)
+    needed = newest if reused is None else newest.union(reused)
+    return backup.retention_plan(inventory, SNAPSHOT_TIME, RETENTION_DAYS, pattern="^full_", needed=needed)
 
 
 def scheduled_backup_report(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +124,8 @@ def scheduled_backup_report(spark: SparkSession, root: str) -> DataFrame:
             unreadable.append(e["table_name"])
     rows = [(name, r["table_name"], r["b_rows"], r["a_rows"] == r["b_rows"] and r["differing_rows"] == 0)
             for r in compare_tables(pairs).collect()] + [(name, t, None, False) for t in unreadable]
-    expiry = due_for_expiry(snapshot_inventory(spark, backup_root(spark)))
+    backups = backup_root(spark)
+    expiry = due_for_expiry(snapshot_inventory(spark, backups), reused_snapshots(spark, backups))
     store.write_parquet(expiry.coalesce(1), f"{folder}_expiry")
     return spark.createDataFrame(rows, "snapshot_name string, table_name string, row_count long, verified boolean")
 
@@ -453,3 +464,42 @@ WITH RECURSIVE runs AS (SELECT DISTINCT * FROM backup_runs), ok AS (
 SELECT database_name, coalesce(restorable_runs, 0) AS restorable_runs, last_restorable_at, gap_start, gap_end, longest_chain
 FROM (SELECT DISTINCT database_name FROM runs) LEFT JOIN totals USING (database_name) LEFT JOIN longest USING (database_name)
 """
+
+
+SYNTHETIC_TIME = _dt.datetime(2026, 5, 1)
+
+
+def synthetic_full_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bring a full snapshot of the logged tables to 2026-05-01 00:00 from the change log alone.
+
+    One row per table: how many of its rows the new snapshot keeps, replaces, adds and removes.
+    """
+    keys = catalog.LOGGED_TABLE_KEYS
+    run = new_run_dir(spark, "synthetic_full_snapshot")
+    base, _ = backup.write_snapshot(spark, _all(spark, root, list(keys)), f"{run}/base", "full", SYNTHETIC_TIME)
+    log = read_table(spark, root, "audit_log")
+    return synthetic_full(spark, base, log, keys, f"{run}/new", "full", SYNTHETIC_TIME, position_at(log, SYNTHETIC_TIME))[1]
+
+
+_BASE_KEYS = " UNION ALL ".join(f"SELECT '{t}' AS t, {k} AS key FROM {t}" for t, k in catalog.LOGGED_TABLE_KEYS.items())
+_LOG_KEY = " ".join(f"WHEN '{t}' THEN coalesce(new_data->>'{k}', old_data->>'{k}')" for t, k in catalog.LOGGED_TABLE_KEYS.items())
+
+SYNTHETIC_FULL_SQL = f"""
+WITH p AS (SELECT max(log_id) AS log_position FROM audit_log WHERE changed_at <= TIMESTAMP '2026-05-01 00:00:00'),
+base AS ({_BASE_KEYS}),
+changes AS (
+  SELECT table_name AS t, TRY_CAST(CASE table_name {_LOG_KEY} END AS BIGINT) AS key, arg_max(operation, log_id) AS operation
+  FROM audit_log WHERE operation IN ('INSERT', 'UPDATE', 'DELETE') AND log_id <= (SELECT log_position FROM p)
+  GROUP BY 1, 2
+), n AS (
+  SELECT t, count(*) FILTER (WHERE operation IS NULL) AS rows_kept,
+         count(*) FILTER (WHERE operation <> 'DELETE' AND b.key IS NOT NULL) AS rows_replaced,
+         count(*) FILTER (WHERE operation <> 'DELETE' AND b.key IS NULL) AS rows_added,
+         count(*) FILTER (WHERE operation = 'DELETE' AND b.key IS NOT NULL) AS rows_removed
+  FROM base b FULL JOIN (SELECT * FROM changes WHERE key IS NOT NULL) c USING (t, key)
+  WHERE t IN (SELECT t FROM base) GROUP BY t
+)
+SELECT t AS table_name, log_position, rows_kept, rows_replaced, rows_added, rows_removed,
+       rows_kept + rows_replaced + rows_added AS row_count
+FROM n, p
+"""

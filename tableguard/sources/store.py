@@ -26,6 +26,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("snapshot_name", T.StringType()),
     T.StructField("created_at", T.StringType()),
     T.StructField("rules_json", T.StringType()),
+    T.StructField("log_position", T.LongType()),
+    T.StructField("reused_files", T.ArrayType(T.StringType())),
 ])
 
 
@@ -68,8 +70,11 @@ def schema_of(entry: dict) -> T.StructType:
 
 
 def read_stored(spark: SparkSession, folder: str, entry: dict) -> DataFrame:
-    """Read one table of a committed folder with the schema stored in its manifest."""
-    return spark.read.schema(schema_of(entry)).parquet(f"{folder}/{entry['table_name']}")
+    """Read one table of a committed folder with the schema stored in its manifest.
+
+    Files that the manifest takes over from an earlier snapshot are read where they lie.
+    """
+    return spark.read.schema(schema_of(entry)).parquet(f"{folder}/{entry['table_name']}", *(entry["reused_files"] or []))
 
 
 def with_source_file(df: DataFrame) -> DataFrame:

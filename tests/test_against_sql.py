@@ -77,6 +77,7 @@ CASES = [
     ("backup", "retention_plan_report", "RETENTION_PLAN_SQL"),
     ("hospital", "cascade_blockers_report", "CASCADE_BLOCKERS_SQL"),
     ("hospital", "merge_patients_report", "MERGE_PATIENTS_SQL"),
+    ("backup", "synthetic_full_report", "SYNTHETIC_FULL_SQL"),
     ("recovery", "version_history_report", "VERSION_HISTORY_SQL"),
     ("recovery", "undo_actor_report", "UNDO_ACTOR_SQL"),
     ("backup", "reinstate_rules_report", "REINSTATE_RULES_SQL"),
