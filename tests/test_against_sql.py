@@ -78,6 +78,7 @@ CASES = [
     ("hospital", "cascade_blockers_report", "CASCADE_BLOCKERS_SQL"),
     ("hospital", "merge_patients_report", "MERGE_PATIENTS_SQL"),
     ("backup", "synthetic_full_report", "SYNTHETIC_FULL_SQL"),
+    ("privacy", "purge_report", "PURGE_SQL"),
     ("recovery", "version_history_report", "VERSION_HISTORY_SQL"),
     ("recovery", "undo_actor_report", "UNDO_ACTOR_SQL"),
     ("backup", "reinstate_rules_report", "REINSTATE_RULES_SQL"),
