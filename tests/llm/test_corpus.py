@@ -218,6 +218,16 @@ def test_hashed_search_finds_nine_in_ten(vectors):
     assert hamming.nearest_hashed(rows.limit(0), rows.limit(0), 5).count() == 0
 
 
+def test_hashed_search_is_exact_where_the_sample_is_the_table(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "BLOCK_ROWS", 16)  # entries of the index in several parts
+    draw = np.random.default_rng(8)
+    made = np.concatenate([np.repeat(draw.normal(size=(1, 12)), 90, 0), draw.normal(size=(110, 12))])
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(made)], "vec_id long, x array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in hamming.nearest_hashed(rows, rows.filter("vec_id % 10 = 0"), 7).collect()}
+    assert found == {(q, n): i for q in range(0, 200, 10) for n, i in enumerate(
+        sorted((i for i in range(200) if i != q), key=lambda i: (-round(float(made[q] @ made[i]), 9), i))[:7], 1)}
+
+
 def test_hashed_search_fills_queries_far_from_all_clusters(spark):
     draw = np.random.default_rng(6)
     centres = draw.normal(size=(20, 16))
