@@ -6,7 +6,7 @@ least one substring, so probing the near values of each substring finds every co
 vectors found are ranked by their true inner products. The index has a row for each vector and
 substring; probes meet it by equality. The radius is the smallest one that holds nearly all true
 neighbours of the sample. Queries that find too little within it, such as those far from all
-clusters, ask again with a wider one.
+clusters, are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -166,7 +166,7 @@ def probed(data: DataFrame, queries: DataFrame, radius: int, k: int) -> DataFram
         return pa.table([pa.array(c, t) for c, t in zip(made, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
 
     index = listed(data, 0, True, data_parts, query_parts)
-    if reach >= 8:
+    if reach >= 8:  # queries then probe the first substring only
         index = index.filter(F.col("cell") < 256 << 48)
     hits = index.groupBy("cell").cogroup(listed(queries, reach, False, query_parts, data_parts).groupBy("cell")).applyInArrow(meet, HITS)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -178,8 +178,8 @@ def nearest_hashed(data: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both inputs are (vec_id, x) with arrays of one length. Every row is indexed; the model is fitted to
     about SAMPLE_ROWS rows. A query that finds fewer than k vectors as near as the k nearest of the sample
-    is asked again with a wider radius, in the end with all. So every query gets k rows, or all others if
-    there are fewer. Ties go to the smaller vec_id. Empty input gives no rows.
+    is compared with all. So every query gets k rows, or all others if there are fewer. Ties go to the
+    smaller vec_id. Empty input gives no rows.
     """
     data = stored(data)
     count, longest = data.agg(F.count(F.lit(1)), F.max(F.aggregate("x", F.lit(0.0), lambda a, v: a + v * v))).first()
@@ -191,8 +191,8 @@ def nearest_hashed(data: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     model = fit(sample, longest, k)
     index, left = coded(data, model, sample, ids, k, True), coded(queries, model, sample, ids, k, False)
     found = []
-    for radius in (model.radius, model.radius + SUBSTRINGS, BITS):
-        hits = stored(probed(index, left, min(radius, BITS), k))
+    for radius in (model.radius, BITS):
+        hits = stored(probed(index, left, radius, k))
         full = hits.filter(F.col("rank") == k).select("query_id")
         left = stored(left.join(full, F.col("vec_id") == F.col("query_id"), "left_anti"))
         if radius >= BITS or left.isEmpty():
