@@ -285,6 +285,13 @@ def test_passages_whose_parts_occur_earlier_are_found(spark):
     assert [tuple(r)[:6] for r in chains.repeated_passages(docs).collect()] == [(5, 0, 90, 4, 21, 111)]
 
 
+def test_seeds_are_shuffled_once_to_find_the_first(spark):
+    found = spark.createDataFrame([(5, 1, 0), (5, 2, 7), (5, 2, 9), (6, 3, 1), (6, 3, 4), (-7, 9, 2), (-7, 4, 8)], "seed long, doc_id long, at int")
+    firsts = chains.with_firsts(found)
+    assert sorted(map(tuple, firsts.collect())) == [(1, 0, 1, 0), (2, 7, 1, 0), (2, 9, 1, 0), (4, 8, 4, 8), (9, 2, 4, 8)]
+    assert chains.with_firsts(found)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_every_run_of_fifty_words_seen_before_is_in_a_passage(spark):
     draw = random.Random(4)
     lines = [[f"w{draw.randrange(10**6)}" for _ in range(draw.randint(6, 45))] for _ in range(14)]
