@@ -29,6 +29,8 @@ GROUPS = 64
 LEAF = 16
 FREQUENT_SHARE = 400
 BLOCK_SETS = 2048
+SIZE_STEPS = 8
+SIZE_BITS = 9
 
 
 def counts(members: np.ndarray) -> np.ndarray:
@@ -84,6 +86,12 @@ def trees(sizes: np.ndarray, points: list[np.ndarray]) -> Iterator[tuple[np.ndar
             yield run, CountTree(sizes[run], [points[k] for k in run])
 
 
+def set_id(members: np.ndarray) -> int:
+    """A hash of the whole set below its size's class, so that ids ascend with the class; SIZE_STEPS classes are a factor of 1.25."""
+    size_class = min(int(np.log(len(members)) / np.log(1.25) * SIZE_STEPS), (1 << SIZE_BITS) - 1)
+    return size_class << (63 - SIZE_BITS) | int(np.bitwise_xor.reduce(members * (members | np.uint64(1)))) >> (SIZE_BITS + 1)
+
+
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """Shingles of at least one document in FREQUENT_SHARE, ascending; so at most that many times a document's mean number.
 
@@ -101,14 +109,14 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, set_id, point, first): set_id is a hash of the whole set, NULL if it's empty."""
+    """(doc_id, n_shingles, set_id, point, first): set_id is NULL if the set is empty."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, sets, points, firsts = [], [], [], []
         for members in shingle_sets(batch["text"], WORDS):
             size = len(members)
             sizes.append(size)
-            sets.append(int(np.bitwise_xor.reduce(members * (members | np.uint64(1)))) - (1 << 63) if size else None)
+            sets.append(set_id(members) if size else None)
             points.append(counts(members).tobytes())
             late = frequent[np.minimum(np.searchsorted(frequent, members), len(frequent) - 1)] == members if len(frequent) else np.zeros(size, bool)
             firsts.append(np.concatenate([members[~late], members[late]])[: size - -(-4 * size // 5) + 1 if size else 0].view(np.int64))
@@ -135,11 +143,18 @@ def _gathered(members: DataFrame, *columns: str) -> DataFrame:
 
 
 def neighbourhoods(held: DataFrame) -> DataFrame:
-    """(near, set_id): every set with the smallest set that shares one of its first shingles, if another does."""
-    same = Window.partitionBy("shingle")
+    """(near, set_id): every set with the first set, by id, that shares one of its first shingles, if another does.
+
+    Similar sets differ in size by a factor of 1.25 at most. So where the sizes of the sets with a shingle
+    leave a wider gap, another neighbourhood begins: in large collections most sets meet by chance.
+    """
+    same = Window.partitionBy("shingle").orderBy("set_id")
     first = held.filter("set_id is not null").select("set_id", F.explode("first").alias("shingle"))
-    met = first.select("set_id", F.min("set_id").over(same).alias("near"), F.max("set_id").over(same).alias("last"))
-    return met.filter("near != last").select("near", "set_id").distinct()
+    size_class = F.shiftright("set_id", 63 - SIZE_BITS)
+    apart = size_class - F.lag(size_class).over(same)
+    begins = first.withColumn("begin", F.when(F.coalesce(apart > SIZE_STEPS + 1, F.lit(True)), F.col("set_id")))
+    met = begins.select("set_id", F.last("begin", ignorenulls=True).over(same.rowsBetween(Window.unboundedPreceding, 0)).alias("near"))
+    return met.filter("near != set_id").select("near", F.explode(F.array("near", "set_id")).alias("set_id")).distinct()
 
 
 def with_possible_partner(members: DataFrame, nears: DataFrame) -> DataFrame:
@@ -195,8 +210,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     Documents are linked if at least 0.8 of their joint five-word shingles are in both. component_id
     is the smallest doc_id that links reach, at least the document's own. NULL and empty texts have no
-    shingles and no links. Equal sets are one set here, so copies cost one row each. Shingles and sets
-    are compared by 64-bit hashes. Rows that share a doc_id count as one document.
+    shingles and no links. Equal sets are one set here, so copies cost one row each. Shingles are
+    compared by 64-bit hashes, sets by their size's class and 54 bits. Rows that share a doc_id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     held = stored(profiles(docs, frequent_shingles(docs)))

@@ -258,6 +258,17 @@ def test_similar_documents_equal_brute_force(docs, texts, monkeypatch):
     assert similar.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_sets_too_far_apart_in_size_do_not_meet(spark):
+    text = lambda n: " ".join(f"w{k}" for k in range(n + 4))
+    sizes = [*range(20, 28), 100, 125, 130, 300, 300]
+    docs = spark.createDataFrame([(k, text(n)) for k, n in enumerate(sizes)], "doc_id long, text string")
+    held = similar.profiles(docs, np.zeros(0, np.uint64)).withColumn("first", F.array(F.lit(1).cast("long")))
+    size = {r.set_id: r.n_shingles for r in held.collect()}
+    assert sorted(size, key=size.get) == sorted(size)
+    met = {(size[r.near], size[r.set_id]) for r in similar.neighbourhoods(held).collect()}
+    assert met == {(20, n) for n in range(20, 28)} | {(100, n) for n in (100, 125, 130)}
+
+
 def test_one_of_each_keeps_rows_without_an_id_and_one_row_an_id(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (3, "g h i j k l"), (4, None), (4, None)]
     kept = similar.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
