@@ -1,8 +1,7 @@
 """How far the words of each source are from those of the other sources of its language.
 
-Counts travel under 64-bit digests of the terms. The lowest and highest text behind each digest show
-where two terms share one; only those terms are counted again under their texts. The texts of
-all others are joined back for the rows that are returned.
+The counts of all terms are shuffled once, under their texts and digests; terms in too few documents go
+before anything else is computed.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.sizing import broadcast_if_small
 from tableguard.llm.frames import mapped, stored, table
-from tableguard.session import new_run_dir
 
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
@@ -24,7 +22,10 @@ TERM_RANKS = 200
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, docs) for the terms of each batch of documents; a term occurs in many batches."""
+    """(lang, source, term, n, docs) for the terms of each batch of documents; a term occurs in many batches.
+
+    The sources of a term follow one another, so its text is compressed away where it repeats.
+    """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = pc.split_pattern_regex(pc.ascii_lower(batch["text"]), BETWEEN_TERMS)
@@ -32,14 +33,14 @@ def term_counts(docs: DataFrame) -> DataFrame:
         many = len(terms.dictionary)
         # A document's terms first, then those of all documents of one group.
         langs, sources = (batch[c].dictionary_encode() for c in ("lang", "source"))
-        group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
         row = pc.list_parent_indices(words).to_numpy()
         held, times = np.unique(row.astype(np.int64) * many + terms.indices.to_numpy(), return_counts=True)
-        keys, at, inside = np.unique(group[held // many] * many + held % many, return_index=True, return_inverse=True)
-        first = pa.array(held[at] // many)
+        lang, source = (c.indices.to_numpy().astype(np.int64)[held // many] for c in (langs, sources))
+        keys, inside = np.unique((lang * many + held % many) * len(sources.dictionary) + source, return_inverse=True)
+        in_lang, source = np.divmod(keys, len(sources.dictionary))
         made = pa.record_batch({
-            "lang": batch["lang"].take(first), "source": batch["source"].take(first),
-            "term": terms.dictionary.take(pa.array(keys % many)),
+            "lang": langs.dictionary.take(pa.array(in_lang // many)), "source": sources.dictionary.take(pa.array(source)),
+            "term": terms.dictionary.take(pa.array(in_lang % many)),
             "n": np.bincount(inside, times, len(keys)).astype(np.int64), "docs": np.bincount(inside, minlength=len(keys))})
         return made.filter(pc.not_equal(made["term"], ""))
 
@@ -55,24 +56,17 @@ def gap(p: str, q: str) -> Column:
     return F.expr(f"(({p} - {q}) * ({p} - {q})) div {q}")
 
 
-def kept_terms(parts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """Counts (lang, source, digest, apart, n) of the terms in at least ``least`` documents of their language, and texts.
+def kept_terms(parts: DataFrame, least: int) -> DataFrame:
+    """(digest, lang, term, source, n, leads) of the terms in at least ``least`` documents of their language.
 
-    ``apart`` is the text of a term that shares its digest with another one, otherwise empty; the
-    second frame has (lang, digest, text) for those where it is empty.
+    ``leads`` is 1 for one source of each term, 0 for the others.
     """
-    known = stored(parts.groupBy("lang", "digest").agg(
-        F.sum("docs").alias("docs"), F.min("term").alias("text"), F.max("term").alias("last")).filter(F.col("docs") >= least))
-    single = known.filter("text = last").select("lang", "digest", "text")
-    shared = broadcast_if_small(known.filter("text < last").select("lang", "digest"))
-    wanted = broadcast_if_small(single.select("lang", "digest"))
-    alone = parts.select("lang", "source", "digest", "n").join(wanted, ["lang", "digest"], "left_semi").groupBy(
-        "lang", "source", "digest").agg(F.sum("n").alias("n")).withColumn("apart", F.lit(""))
-    split = parts.join(shared, ["lang", "digest"], "left_semi").groupBy("lang", "source", "digest", F.col("term").alias("apart")).agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    split = split.withColumn("docs", F.sum("docs").over(Window.partitionBy("lang", "digest", "apart"))).filter(F.col("docs") >= least)
-    columns = ["lang", "source", "digest", "apart", "n"]
-    return stored(alone.select(columns).unionByName(split.select(columns))), single
+    # All rows of a term meet in one task, for both sums: they are as many as its batches and sources.
+    sums = parts.repartition("digest").groupBy("digest", "lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    term = Window.partitionBy("digest", "lang", "term")
+    leads = (F.col("source") == F.min("source").over(term)).cast("long").alias("leads")
+    return sums.select("digest", "lang", "term", "source", "n", leads, F.sum("docs").over(term).alias("docs")).filter(
+        F.col("docs") >= least).drop("docs")
 
 
 def source_gaps(terms: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -96,19 +90,10 @@ def source_gaps(terms: DataFrame, sizes: DataFrame) -> DataFrame:
     return base.union(mine).union(theirs).union(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
-def typical_terms(terms: DataFrame, texts: DataFrame, ranks: int) -> DataFrame:
-    """(lang, source, item, value): the terms that a source uses more than its language does, the ``ranks`` highest of each.
-
-    Texts decide between equal values, so they are joined to all terms that reach a source's last value.
-    """
-    rows = terms.select("lang", "digest", "apart", "q", F.inline("held")).filter("p > q").select(
-        "lang", "source", "digest", "apart", gap("p", "q").alias("value"))
-    best = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
-    last = rows.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= ranks).groupBy("lang", "source").agg(
-        F.min("value").alias("last"))
-    high = rows.join(broadcast_if_small(last), ["lang", "source"]).filter("value >= last")
-    item = F.when(F.col("apart") == "", F.col("text")).otherwise(F.col("apart")).alias("item")
-    return high.join(texts, ["lang", "digest"], "left").select("lang", "source", item, "value")
+def typical_terms(terms: DataFrame) -> DataFrame:
+    """(lang, source, item, value): the terms that a source uses more than its language does."""
+    return terms.select("lang", F.col("term").alias("item"), "q", F.inline("held")).filter("p > q").select(
+        "lang", "source", "item", gap("p", "q").alias("value"))
 
 
 def source_divergence(docs: DataFrame, least: int = LEAST_DOCS, ranks: int = TERM_RANKS, digest: str = "xxhash64(term)") -> DataFrame:
@@ -117,29 +102,26 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCS, ranks: int = TER
     Part 'pair' ranks the other sources of the language by their distance, part 'term' the ``ranks`` terms
     that set the source apart from its language. NULL text, lang and source count as empty; repeated rows
     count as often as they occur; other columns are ignored. No rows, no result. ``digest`` is an
-    SQL expression over ``term`` that gives a long.
+    SQL expression over ``term`` that gives a long; rows are dealt and sorted by it, which is faster than by text.
     """
-    spark = docs.sparkSession
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    folder = new_run_dir(spark, "terms")
-    term_counts(docs).withColumn("digest", F.expr(digest)).write.parquet(folder)
-    counts, texts = kept_terms(spark.read.parquet(folder), least)
-    kinds = counts.select("lang", "digest", "apart").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
-    sizes = docs.select("lang", "source").distinct().join(
-        counts.groupBy("lang", "source").agg(F.sum("n").alias("size")), ["lang", "source"], "left").join(kinds, "lang", "left")
-    sizes = sizes.fillna(0, ["size", "terms"]).withColumn("all", F.sum("size").over(Window.partitionBy("lang")))
+    counts = stored(kept_terms(term_counts(docs).withColumn("digest", F.expr(digest)), least))
+    found = counts.groupBy("lang", "source").agg(F.sum("n").alias("size"), F.sum("leads").alias("leads"))
+    sizes = docs.select("lang", "source").distinct().join(found, ["lang", "source"], "left").fillna(0, ["size", "leads"])
+    lang = Window.partitionBy("lang")
+    sizes = sizes.withColumn("all", F.sum("size").over(lang)).withColumn("terms", F.sum("leads").over(lang)).drop("leads")
     sizes = stored(sizes.withColumn("none", F.when(F.col("terms") > 0, share("0", "size", "terms"))))
     held = F.struct("source", share("n", "size", "terms").alias("p"), "none")
-    terms = stored(counts.join(broadcast_if_small(sizes), ["lang", "source"]).groupBy("lang", "digest", "apart").agg(
+    terms = stored(counts.join(broadcast_if_small(sizes), ["lang", "source"]).groupBy("digest", "lang", "term").agg(
         F.sum("n").alias("n"), F.first("all").alias("all"), F.first("terms").alias("terms"), F.collect_list(held).alias("held"))
-        .select("lang", "digest", "apart", "held", share("n", "`all`", "terms").alias("q")))
+        .select("lang", "term", "held", share("n", "`all`", "terms").alias("q")))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
 
     def ranked(rows: DataFrame, part: str) -> DataFrame:
         return rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
 
     return ranked(source_gaps(terms, sizes), "pair").unionByName(
-        ranked(typical_terms(terms, texts, ranks), "term").filter(F.col("rank") <= ranks))
+        ranked(typical_terms(terms), "term").filter(F.col("rank") <= ranks))
 
 
 def divergence_report(spark: SparkSession, root: str) -> DataFrame:

@@ -49,5 +49,12 @@ def test_divergence_equals_a_plain_count(spark, rows, digest):
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == expected(rows, 3, 5)
 
 
+def test_counts_of_terms_are_shuffled_once(spark):
+    rows = [("en", "a", "one", 2, 2, 7), ("en", "a", "one", 1, 1, 7), ("en", "b", "one", 5, 1, 7), ("en", "a", "two", 9, 3, 7), ("de", "a", "one", 9, 3, 7)]
+    kept = divergence.kept_terms(spark.createDataFrame(rows, "lang string, source string, term string, n long, docs long, digest long"), 4)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, kept.collect())) == [(7, "en", "one", "a", 3, 1), (7, "en", "one", "b", 5, 0)]
+
+
 def test_no_documents_no_sources(spark):
     assert divergence.source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
