@@ -22,7 +22,8 @@ import regex
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 20
-MEMO_WORDS = 1 << 20
+#: About 200 bytes each, which a Python worker keeps from task to task.
+MEMO_WORDS = 1 << 17
 MAX_STATES = 1 << 18
 
 

@@ -7,12 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableguard.llm import bpe, chains, hamming, lines, mixing, packing, pages, similar, tokens, toxicity, voronoi
-from tableguard.llm.frames import tokenizer_definition
+from tableguard.llm.frames import mapped, tokenizer_definition
 
 DOCS = "doc_id long, text string, source string, n_chars int, row string, near long"
 
@@ -269,6 +270,15 @@ def test_sets_too_far_apart_in_size_do_not_meet(spark):
     assert met == {(20, n) for n in range(20, 28)} | {(100, n) for n in (100, 125, 130)}
 
 
+def test_workers_keep_little_from_task_to_task(spark):
+    memo = bpe.WordMemo(len, re.compile("(?!)"))
+    memo.of(" ".join(f"w{k}" for k in range(400_000)))
+    assert len(memo) <= 150_000
+    docs = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    sizes = mapped(docs, lambda b: pa.record_batch([pa.array([b.nbytes])], ["size"]), "size long").collect()
+    assert sum(r["size"] for r in sizes) >= 30_000_000 and max(r["size"] for r in sizes) < 10_000_000
+
+
 def test_one_of_each_keeps_rows_without_an_id_and_one_row_an_id(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (3, "g h i j k l"), (4, None), (4, None)]
     kept = similar.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
