@@ -4,10 +4,11 @@ Each document's shingles are hashed into groups; the groups' counts are a point.
 share at most the sum of their coordinates' minima, and a document shares at most the minima
 with a box's upper corner with any point in the box, which prunes whole branches of a tree.
 
-Two sets with a similarity of 0.8 or more also share one of the first fifth (and one) of their
-shingles in any common order. Frequent shingles come last in it. Sets that share such a shingle
-meet in the neighbourhood of the smallest of them; a tree for each neighbourhood finds which
-members can have a partner at all, and only their full sets are compared.
+Two sets with a similarity of 0.8 or more also share n of the first fifth (and n) of their shingles
+in any common order. Frequent shingles come last in it. Where few sets share such a shingle, two of
+them meet if they share n; where many do, all meet in the neighbourhood of the smallest.
+A tree for each neighbourhood finds which members can have a partner at all, and only their full
+sets are compared.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableguard.functions.sizing import broadcast_if_small
@@ -27,10 +28,14 @@ from tableguard.operators.graph import connected_components
 WORDS = 5
 GROUPS = 64
 LEAF = 16
-FREQUENT_SHARE = 400
+FREQUENT_SHARE = 2000
 BLOCK_SETS = 2048
 SIZE_STEPS = 8
 SIZE_BITS = 9
+#: Similar sets that differ have five shingles or more, and so share four at least. Long texts share more by chance.
+LEAST_MET = 4
+MET_SHARE = 100
+FEW_SETS = 8
 
 
 def counts(members: np.ndarray) -> np.ndarray:
@@ -119,7 +124,7 @@ def profiles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             sets.append(set_id(members) if size else None)
             points.append(counts(members).tobytes())
             late = frequent[np.minimum(np.searchsorted(frequent, members), len(frequent) - 1)] == members if len(frequent) else np.zeros(size, bool)
-            firsts.append(np.concatenate([members[~late], members[late]])[: size - -(-4 * size // 5) + 1 if size else 0].view(np.int64))
+            firsts.append(np.concatenate([members[~late], members[late]])[: size - -(-4 * size // 5) + max(LEAST_MET, size // MET_SHARE) if size else 0].view(np.int64))
         offsets = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype(np.int32)
         first = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(firsts)))
         return pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(points), first],
@@ -143,18 +148,36 @@ def _gathered(members: DataFrame, *columns: str) -> DataFrame:
 
 
 def neighbourhoods(held: DataFrame) -> DataFrame:
-    """(near, set_id): every set with the first set, by id, that shares one of its first shingles, if another does.
+    """(near, set_id): every set with smaller ones, by id, that it may be similar to, going by their first shingles.
+
+    Most sets that share one shingle do so by chance, and the more sets there are, the more do. So of up to
+    FEW_SETS sets with a shingle each two are counted as a pair, which takes LEAST_MET shingles to meet, or one
+    in MET_SHARE of the smaller set. Larger groups would make too many pairs: there all meet the first set at once.
 
     Similar sets differ in size by a factor of 1.25 at most. So where the sizes of the sets with a shingle
-    leave a wider gap, another neighbourhood begins: in large collections most sets meet by chance.
+    leave a wider gap, another neighbourhood begins.
     """
     same = Window.partitionBy("shingle").orderBy("set_id")
     first = held.filter("set_id is not null").select("set_id", F.explode("first").alias("shingle"))
-    size_class = F.shiftright("set_id", 63 - SIZE_BITS)
-    apart = size_class - F.lag(size_class).over(same)
-    begins = first.withColumn("begin", F.when(F.coalesce(apart > SIZE_STEPS + 1, F.lit(True)), F.col("set_id")))
-    met = begins.select("set_id", F.last("begin", ignorenulls=True).over(same.rowsBetween(Window.unboundedPreceding, 0)).alias("near"))
-    return met.filter("near != set_id").select("near", F.explode(F.array("near", "set_id")).alias("set_id")).distinct()
+    once = first.withColumn("before", F.lag("set_id").over(same)).filter("before is null or before != set_id")
+
+    def size_class(column: str | Column) -> Column:
+        return F.shiftright(column, 63 - SIZE_BITS)
+
+    def apart(other: Column) -> Column:
+        return size_class("set_id") - size_class(other) > SIZE_STEPS + 1
+
+    begins = once.withColumn("begin", F.when(F.coalesce(apart(F.col("before")), F.lit(True)), F.col("set_id")))
+    hub = F.last("begin", ignorenulls=True).over(same.rowsBetween(Window.unboundedPreceding, 0))
+    sets = F.count(F.lit(1)).over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    others = F.array(*(F.lag("set_id", k).over(same) for k in range(1, FEW_SETS)))
+    grouped = begins.select("set_id", hub.alias("hub"), (sets > FEW_SETS).alias("many"), others.alias("others"))
+    nears = F.when(F.col("many"), F.array("hub")).otherwise(F.filter("others", lambda o: ~apart(o)))
+    least_size = F.pow(F.lit(1.25), size_class("near") / SIZE_STEPS)
+    met = grouped.select("set_id", "many", F.explode(nears).alias("near")).filter("near != set_id").groupBy("near", "set_id").agg(
+        F.count(F.lit(1)).alias("shared"), F.bool_or("many").alias("many"))
+    enough = F.col("shared") >= F.greatest(F.lit(LEAST_MET), F.floor(least_size / MET_SHARE))
+    return met.filter(F.col("many") | enough).select("near", F.explode(F.array("near", "set_id")).alias("set_id")).distinct()
 
 
 def with_possible_partner(members: DataFrame, nears: DataFrame) -> DataFrame:
@@ -180,15 +203,15 @@ def with_possible_partner(members: DataFrame, nears: DataFrame) -> DataFrame:
 def links(members: DataFrame, nears: DataFrame) -> DataFrame:
     """(a, b): enough similar pairs to connect all sets of a neighbourhood that similar pairs connect.
 
-    ``members``: (near, set_id, members); ``nears``: the same without the sets. Each set is first compared with the earliest one that its
-    counts allow; sets that are connected already aren't compared again.
+    ``members``: (near, set_id, text), as a text takes fewer bytes than its shingles; ``nears``: the same without the texts. Each
+    set is first compared with the earliest one that its counts allow; sets that are connected already aren't compared again.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
         for sets in batch["sets"]:
             ids = sets.values.field("set_id").to_pylist()
-            full = [np.frombuffer(m, np.uint64) for m in sets.values.field("members").to_pylist()]
+            full = list(shingle_sets(sets.values.field("text"), WORDS))
             points, top = [counts(m) for m in full], np.arange(len(ids))
             for run, tree in trees(np.array([len(m) for m in full]), points):
                 for k in run.tolist():
@@ -202,7 +225,7 @@ def links(members: DataFrame, nears: DataFrame) -> DataFrame:
                             top[top == top[k]] = top[first]
         return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"]) if found else None
 
-    return mapped(_gathered(_in_blocks(members, nears), "members"), work, "a long, b long").distinct()
+    return mapped(_gathered(_in_blocks(members, nears), "text"), work, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -222,13 +245,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     possible = stored(with_possible_partner(chosen, members))
     wanted = possible.groupBy("set_id").agg(F.collect_list("near").alias("nears")).join(labels, "set_id")
 
-    def full(batch: pa.RecordBatch) -> pa.RecordBatch:
-        members = pa.array([s.tobytes() for s in shingle_sets(batch["text"], WORDS)], pa.binary())
-        return pa.record_batch([batch["set_id"], batch["nears"], members], ["set_id", "nears", "members"])
-
     # Few sets are left by now; while their number is small, no text is shuffled to find them.
-    texts = docs.join(broadcast_if_small(stored(wanted)), "doc_id").select("set_id", "nears", "text")
-    sets = mapped(texts, full, "set_id long, nears array<long>, members binary").withColumn("near", F.explode("nears")).drop("nears")
+    sets = docs.join(broadcast_if_small(stored(wanted)), "doc_id").select("set_id", F.explode("nears").alias("near"), "text")
     joined = connected_components(links(sets, possible), "a", "b")
     # A component is named by its smallest document, not its smallest set.
     named = joined.join(labels, joined.node == labels.set_id).select("component", "set_id", "doc_id")

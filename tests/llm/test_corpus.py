@@ -270,6 +270,12 @@ def test_sets_too_far_apart_in_size_do_not_meet(spark):
     assert met == {(20, n) for n in range(20, 28)} | {(100, n) for n in (100, 125, 130)}
 
 
+def test_sets_that_share_a_few_first_shingles_by_chance_do_not_meet(spark):
+    rows = [(10, [1, 2, 3, 14]), (11, [1, 2, 3, 24]), (12, [31, 32, 33, 34]), (12, [31, 32, 33, 34]), (13, [31, 32, 33, 34, 35])]
+    held = spark.createDataFrame(rows, "set_id long, first array<long>")
+    assert sorted(map(tuple, similar.neighbourhoods(held).collect())) == [(12, 12), (12, 13)]
+
+
 def test_workers_keep_little_from_task_to_task(spark):
     memo = bpe.WordMemo(len, re.compile("(?!)"))
     memo.of(" ".join(f"w{k}" for k in range(400_000)))
