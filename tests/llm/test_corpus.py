@@ -319,6 +319,14 @@ def test_seeds_are_shuffled_once_to_find_the_first(spark):
     assert chains.with_firsts(found)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_all_lookups_of_word_lists_are_in_one_query(spark):
+    docs = spark.createDataFrame([(k, " ".join(f"w{n}" for n in range(60))) for k in range(3)], "doc_id long, text string")
+    found = chains.repeated_passages(docs)
+    assert sorted(tuple(r)[:6] for r in found.collect()) == [(1, 0, 60, 0, 0, 60), (2, 0, 60, 0, 0, 60)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert sum(plan.count(join) for join in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin")) == 3
+
+
 def test_every_run_of_fifty_words_seen_before_is_in_a_passage(spark):
     draw = random.Random(4)
     lines = [[f"w{draw.randrange(10**6)}" for _ in range(draw.randint(6, 45))] for _ in range(14)]
