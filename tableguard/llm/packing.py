@@ -7,18 +7,20 @@ used for as many sequences as the counts allow. Spark then deals the pieces to t
 
 from __future__ import annotations
 
+import json
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tableguard.llm.bpe import WordMemo
+from tableguard.llm.bpe import WORD_PATTERN, byte_letters
 from tableguard.llm.frames import mapped, stored, table, tokenizer_definition
 
 SEQUENCE_TOKENS = 2048
@@ -26,13 +28,44 @@ END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def ranked_encoding(definition: str, library: Tokenizer) -> tiktoken.Encoding | None:
+    """The vocabulary of a ``tokenizers`` file for tiktoken, which merges several times faster; None if ids could differ.
+
+    tiktoken joins neighbours whose bytes together are a token, lowest id first. That is the same if
+    merges make tokens in the order of their ids and each token's own bytes merge into it.
+    """
+    parts = json.loads(definition)
+    model, split, added = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    options = [parts["normalizer"], parts["truncation"], parts["padding"], split.get("add_prefix_space"),
+               *(v for k, v in model.items() if k not in ("type", "vocab", "merges")),
+               *(t[k] for t in added for k in ("single_word", "lstrip", "rstrip", "normalized"))]
+    if model["type"] != "BPE" or split.get("type") != "ByteLevel" or not split.get("use_regex", True) or any(options) or len(added) > 1:
+        return None
+    special, letters = {t["content"]: t["id"] for t in added}, byte_letters()
+    vocabulary = {t: k for t, k in model["vocab"].items() if t not in special}
+    made = [vocabulary.get("".join(m if isinstance(m, list) else m.split(" ")), -1) for m in model["merges"]]
+    merge = library.model.tokenize
+    if made != sorted(set(made)) or not letters.keys() <= vocabulary.keys() or any(len(merge(t)) != 1 for t in vocabulary):
+        return None
+    ranks = {bytes(letters[c] for c in t): k for t, k in vocabulary.items()}
+    return tiktoken.Encoding("ranked", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
 @lru_cache(maxsize=1)
-def _ids_memo(definition: str) -> WordMemo:
-    """Token ids of words as little-endian unsigned 32-bit numbers."""
-    tokenizer = Tokenizer.from_str(definition)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    pattern = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
-    return WordMemo(lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes(), pattern)
+def encoder_for(definition: str) -> Callable[[str], bytes]:
+    """Gives a text's ids in ``tokenizers`` as little-endian unsigned 32-bit numbers; a Python worker keeps it from task to task."""
+    library = Tokenizer.from_str(definition)
+    ranked = ranked_encoding(definition, library)
+
+    def encode(text: str) -> bytes:
+        if ranked:
+            try:
+                return ranked.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+            except ValueError:  # white space too long for tiktoken's pattern matching
+                pass
+        return np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -42,9 +75,9 @@ def token_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS)
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        memo, rows = _ids_memo(definition), []
+        encode, rows = encoder_for(definition), []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-            ids = b"".join(memo.of(text.as_py() or "")) + END_ID.to_bytes(4, "little")
+            ids = encode(text.as_py() or "") + END_ID.to_bytes(4, "little")
             length = len(ids) // 4
             edges = [0, *range((length - 1) % size + 1, length + 1, size)]
             rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b]))

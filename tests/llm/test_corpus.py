@@ -1,8 +1,10 @@
 """Corpus operators against brute force on small rows, odd ones among them. All texts are made up."""
 
+import json
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -366,6 +368,37 @@ def test_packing_round_trip(docs, texts, library):
     assert packing.pack_documents(docs.limit(0), tokenizer_definition()).count() == 0
 
 
+def test_packed_ids_equal_the_library(texts, library):
+    draw = random.Random(7)
+    letters = ["a", "th", "É", "ß", "水", "й", "क्", "7", "²", "'ll", "'", "!", "\n", "\t", " ", " ", "  ", "\x1c", "\x85", "\u3000", "😀", "\0", "<|endoftext|>"]
+    made = ["".join(draw.choices(letters, k=draw.randint(1, 60))) for _ in range(500)]
+    encode = packing.encoder_for(tokenizer_definition())
+    for t in [*filter(None, texts), *made, " " * 1_000_000 + "a", "ab" * 900 + "aab" * 301]:
+        assert encode(t) == np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes(), repr(t)[:200]
+
+
+def test_packing_takes_other_vocabularies(library):
+    lower = json.loads(tokenizer_definition()) | {"normalizer": {"type": "Lowercase"}}
+    swapped = json.loads(tokenizer_definition())
+    swapped["model"]["merges"].reverse()
+    for parts in (lower, swapped):
+        other, text = Tokenizer.from_str(json.dumps(parts)), "The Other THING, then"
+        ids = other.encode(text, add_special_tokens=False).ids
+        assert ids != library.encode(text, add_special_tokens=False).ids
+        assert packing.encoder_for(json.dumps(parts))(text) == np.array(ids, "<u4").tobytes()
+
+
+def test_packing_encodes_new_words_faster_than_the_library(library):
+    draw = random.Random(9)
+    text = " ".join("".join(draw.choices(["th", "er", "on", "in", "ea", "st"], k=6)) for _ in range(40_000))
+    encode, seconds = packing.encoder_for(tokenizer_definition()), []
+    for work in (encode, lambda t: library.encode(t, add_special_tokens=False).ids):
+        start = time.process_time()
+        work(text)
+        seconds.append(time.process_time() - start)
+    assert seconds[0] < seconds[1] / 2
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark):
     import corpus_pipeline
 
